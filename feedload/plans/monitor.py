@@ -86,3 +86,24 @@ def unrouted_with_lines(files: DataFrame, lines: DataFrame, routes: DataFrame) -
     return lost.join(counts, "file_id", "left").select(
         "file_id", "path", "arrived_at", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
     )
+
+
+# Reference SQL of volume_by_route_day: files, lines and bytes per table and UTC arrival day.
+VOLUME_BY_ROUTE_DAY_SQL = """
+WITH lc AS (SELECT file_id, count(*) AS n FROM feed_lines GROUP BY file_id),
+routed AS (
+  SELECT r.target_table, f.file_id, f.size_bytes, CAST(timezone('UTC', f.arrived_at) AS DATE) AS arrival_day
+  FROM feed_files f JOIN feed_routes r ON strpos(f.path, r.dir) > 0)
+SELECT target_table, arrival_day, count(*) AS files, CAST(coalesce(sum(lc.n), 0) AS BIGINT) AS lines,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM routed LEFT JOIN lc USING (file_id)
+GROUP BY target_table, arrival_day
+"""
+
+# Reference SQL of list_unrouted_files: files no route folder occurs in, with their line counts.
+LIST_UNROUTED_FILES_SQL = """
+SELECT f.file_id, f.path, f.arrived_at,
+       (SELECT count(*) FROM feed_lines l WHERE l.file_id = f.file_id) AS lines
+FROM feed_files f
+WHERE NOT EXISTS (SELECT 1 FROM feed_routes r WHERE strpos(f.path, r.dir) > 0)
+"""
