@@ -132,9 +132,9 @@ def file_load_latency(files: DataFrame, ledger: DataFrame) -> DataFrame:
 # Reference SQL of pending_replays: pairs with a failed or started row and no loaded row.
 PENDING_REPLAYS_SQL = """
 SELECT path, target_table,
-       arg_max(status, (at, entry_id)) AS last_status,
+       arg_max(status, ("at", entry_id)) AS last_status,
        count(DISTINCT load_id) AS attempts,
-       arg_max(load_id, (at, entry_id)) AS last_load_id
+       arg_max(load_id, ("at", entry_id)) AS last_load_id
 FROM load_ledger
 GROUP BY path, target_table
 HAVING bool_or(status IN ('failed', 'started')) AND NOT bool_or(status = 'loaded')
@@ -143,9 +143,9 @@ HAVING bool_or(status IN ('failed', 'started')) AND NOT bool_or(status = 'loaded
 # Reference SQL of stuck_loads: load ids that started and never ended.
 STUCK_LOADS_SQL = """
 SELECT load_id,
-       arg_min(path, (at, entry_id)) FILTER (WHERE status = 'started') AS path,
-       arg_min(target_table, (at, entry_id)) FILTER (WHERE status = 'started') AS target_table,
-       min(at) FILTER (WHERE status = 'started') AS started_at
+       arg_min(path, ("at", entry_id)) FILTER (WHERE status = 'started') AS path,
+       arg_min(target_table, ("at", entry_id)) FILTER (WHERE status = 'started') AS target_table,
+       min("at") FILTER (WHERE status = 'started') AS started_at
 FROM load_ledger
 GROUP BY load_id
 HAVING bool_or(status = 'started') AND NOT bool_or(status IN ('loaded', 'failed'))
@@ -154,8 +154,8 @@ HAVING bool_or(status = 'started') AND NOT bool_or(status IN ('loaded', 'failed'
 # Reference SQL of ledger_current_status: latest state of every (path, table).
 LEDGER_CURRENT_STATUS_SQL = """
 SELECT path, target_table,
-       CASE WHEN bool_or(status = 'loaded') THEN 'loaded' ELSE arg_max(status, (at, entry_id)) END AS status,
-       count(DISTINCT load_id) AS attempts, min(at) AS first_at, max(at) AS last_at
+       CASE WHEN bool_or(status = 'loaded') THEN 'loaded' ELSE arg_max(status, ("at", entry_id)) END AS status,
+       count(DISTINCT load_id) AS attempts, min("at") AS first_at, max("at") AS last_at
 FROM load_ledger
 GROUP BY path, target_table
 """
