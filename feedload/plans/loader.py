@@ -274,7 +274,10 @@ class Loader:
             parsed = json_lines.parse_records(glines, merged, ["file_id"]).drop("pos", "_corrupt")
             normalized = self._normalize_keeping(parsed, chain, "file_id")
             normalized_parts.append((normalized, group))
-            checked_parts.append(self._data_checks(normalized, group, verdicts))
+            checks = self._data_checks(normalized, group, verdicts)
+            with_keys = checks.join(gfiles.select("file_id", "schema_key"), "file_id")
+            checked_parts.append(with_keys.select(
+                "file_id", "rows", F.coalesce(*self._pending_reasons, F.lit(None).cast("string")).alias("data_error")))
         data = None
         for p in checked_parts:
             data = p if data is None else data.unionByName(p)
@@ -306,6 +309,11 @@ class Loader:
         return out.withColumnRenamed(hidden, key)
 
     def _data_checks(self, normalized: DataFrame, group, verdicts) -> DataFrame:
+        """Per file: rows, widest string in bytes, and whether a non-fitting column holds values.
+
+        A column that does not fit the target only fails the files whose own
+        schema has the conflict, so the test is keyed by each file's schema.
+        """
         strings = [f.name for f in normalized.schema.fields
                    if isinstance(f.dataType, T.StringType) and f.name != "file_id"]
         conflict_cols = sorted({c for k in group for c in verdicts[k].conflicts if c in normalized.columns})
@@ -315,12 +323,16 @@ class Loader:
         for i, c in enumerate(conflict_cols):
             aggs.append(F.count(F.col(quote_ident(c))).alias(f"nn{i}"))
         per = normalized.groupBy("file_id").agg(*aggs)
+        keyed = per
         reasons = [F.when(F.col("max_bytes") > evolve.STRING_WIDTH_BYTES,
-                          F.concat(F.lit("string value over "), F.lit(str(evolve.STRING_WIDTH_BYTES)),
-                                   F.lit(" bytes: "), F.col("max_bytes").cast("string"), F.lit(" bytes")))]
+                          F.concat(F.lit(f"string value over {evolve.STRING_WIDTH_BYTES} bytes: "),
+                                   F.col("max_bytes").cast("string"), F.lit(" bytes")))]
         for i, c in enumerate(conflict_cols):
-            reasons.append(F.when(F.col(f"nn{i}") > 0, F.lit(f"column {c!r} does not fit the target type")))
-        return per.select("file_id", "rows", F.coalesce(*reasons, F.lit(None).cast("string")).alias("data_error"))
+            owners = [k for k in group if c in verdicts[k].conflicts]
+            reasons.append(F.when(F.col("schema_key").isin(owners) & (F.col(f"nn{i}") > 0),
+                                  F.lit(f"column {c!r} does not fit the target type")))
+        self._pending_reasons = reasons
+        return keyed.select("file_id", "rows", "max_bytes", *[f"nn{i}" for i in range(len(conflict_cols))])
 
     def _compatible_groups(self, keys: list[str]) -> list[list[str]]:
         """Split schemas into groups whose merge has no case-only key clash."""
@@ -368,7 +380,9 @@ class Loader:
         )
 
     def _write(self, table, normalized_parts, judged) -> None:
-        ok_files = judged.where("ok").select("file_id", "path", "load_id")
+        ok_files = judged.where("ok AND rows > 0").select("file_id", "path", "load_id")
+        if ok_files.isEmpty():
+            return
         batch = None
         for normalized, _ in normalized_parts:
             part = normalized.join(ok_files, "file_id").drop("file_id")
@@ -390,7 +404,9 @@ class Loader:
         v.normalized = T.StructType([f for f in normalized.schema.fields if f.name != "file_id"])
         v.conflicts = [bf.name for bf, tc in evolve.matched_columns(v.normalized, layout) if not evolve.fits(bf.dataType, tc.ddl)]
         verdicts = {"csv": v}
-        data = self._data_checks(normalized, ["csv"], verdicts)
+        checks = self._data_checks(normalized, ["csv"], verdicts)
+        data = checks.withColumn("schema_key", F.lit("csv")).select(
+            "file_id", "rows", F.coalesce(*self._pending_reasons, F.lit(None).cast("string")).alias("data_error"))
         judged = stage(
             items.select("path", "file_id", "target_table", "load_id", F.lit("csv").alias("schema_key"))
             .join(data, "file_id", "left")

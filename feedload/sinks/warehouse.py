@@ -109,12 +109,16 @@ class Warehouse:
             src = by_lower.get(f.name.lower())
             c = F.col(quote_ident(src)) if src is not None else F.lit(None)
             out.append(c.cast(f.dataType).alias(f.name))
-        (
-            batch.select(*out)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified(table))
-        )
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            batch.select(*out).write.mode("overwrite").insertInto(self.qualified(table))
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
 
     # -- ledger and audit ------------------------------------------------
 
