@@ -1,6 +1,7 @@
 """Column functions: arrays as JSON text, URL ids, timestamps, URIs."""
 
 from feedload.functions.arrays import array_to_json_string
+from feedload.functions.sketches import approx_distinct
 from feedload.functions.text import (
     canonical_uri,
     extract_article_id,
@@ -12,9 +13,11 @@ from feedload.functions.time import (
     parse_iso_millis,
     parse_iso_seconds,
     utc_date,
+    utc_hour,
 )
 
 __all__ = [
+    "approx_distinct",
     "array_to_json_string",
     "canonical_uri",
     "epoch_to_timestamp",
@@ -23,5 +26,6 @@ __all__ = [
     "parse_iso_millis",
     "parse_iso_seconds",
     "utc_date",
+    "utc_hour",
     "utf8_bytes",
 ]

@@ -54,3 +54,10 @@ def utc_date(c: Column) -> Column:
     micros_per_day = F.lit(86_400_000_000)
     days = F.floor(F.unix_micros(c.cast("timestamp")) / micros_per_day).cast("int")
     return F.date_from_unix_date(days)
+
+
+def utc_hour(c: Column) -> Column:
+    """A timestamp cut to its UTC hour, independent of the session zone."""
+    micros_per_hour = F.lit(3_600_000_000)
+    micros = F.unix_micros(c.cast("timestamp"))
+    return F.timestamp_micros(micros - F.pmod(micros, micros_per_hour))

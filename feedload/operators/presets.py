@@ -10,20 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedload.functions.text import extract_article_id, extract_video_id
 from feedload.functions.time import epoch_to_timestamp, parse_iso_millis, parse_iso_seconds
-from feedload.operators.reshape import (
-    Transformer,
-    drop_columns,
-    explode_records,
-    fill_null_strings,
-    flatten_leaf,
-    flatten_prefixed,
-    stringify_arrays,
-)
-from feedload.session import quote_ident
+from feedload.operators.projection import MissingColumnError, Projection, leaf_name, prefixed_name
+from feedload.operators.reshape import Transformer, explode_records
 
 # Tracking fields replaced by the parsed event time.
 KEEN_FIELDS = ("keen__created_at", "keen__id", "keen__timestamp")
@@ -40,15 +32,16 @@ def normalize_tracking_events(df: DataFrame) -> DataFrame:
     ``keen__timestamp`` column exists (exact name): parse it with
     millisecond precision into ``timestamp`` and drop the keen fields. Then
     every null string becomes ``""`` and the mock-test flag is dropped.
+    Planned on the schema and applied as one projection.
     """
-    out = stringify_arrays(flatten_prefixed(df))
-    if "keen__timestamp" in out.columns:
-        out = out.withColumn("timestamp", parse_iso_millis(F.col("keen__timestamp")))
-        out = drop_columns(out, KEEN_FIELDS)
-    out = fill_null_strings(out)
-    if MOCK_TEST_FIELD in out.columns:
-        out = drop_columns(out, [MOCK_TEST_FIELD])
-    return out
+    p = Projection.of(df).flatten(prefixed_name).stringify()
+    keen = p.find("keen__timestamp", exact=True)
+    if keen is not None:
+        p = p.with_column("timestamp", parse_iso_millis(keen.expr), T.TimestampType()).drop(KEEN_FIELDS)
+    p = p.fill_strings()
+    if p.find(MOCK_TEST_FIELD, exact=True) is not None:
+        p = p.drop([MOCK_TEST_FIELD])
+    return p.apply(df)
 
 
 def normalize_email_events(df: DataFrame) -> DataFrame:
@@ -58,9 +51,10 @@ def normalize_email_events(df: DataFrame) -> DataFrame:
     ``timestamp`` into a timestamp in place and drop the relay id. Nulls
     are kept. A batch without ``timestamp`` fails.
     """
-    out = stringify_arrays(flatten_prefixed(df))
-    out = out.withColumn("timestamp", epoch_to_timestamp(F.col("timestamp")))
-    return drop_columns(out, SMTP_ID_FIELDS)
+    p = Projection.of(df).flatten(prefixed_name).stringify()
+    ts = p.require("timestamp")
+    p = p.with_column(ts.name, epoch_to_timestamp(ts.expr), T.TimestampType())
+    return p.drop(SMTP_ID_FIELDS).apply(df)
 
 
 def normalize_reader_events(df: DataFrame) -> DataFrame:
@@ -72,22 +66,21 @@ def normalize_reader_events(df: DataFrame) -> DataFrame:
     ``timestamp`` parsed from ``openedAt`` (kept). No null filling, no drops.
     A batch lacking any of these fields fails.
     """
-    out = explode_records(df, "events")
-    article = F.col("events").getField("articleId")
-    out = out.withColumns(
-        {"article_id": extract_article_id(article), "video_id": extract_video_id(article)}
-    )
-    out = flatten_leaf(out)
-    out = stringify_arrays(out, ["authors", "sections"])
-    opened = _resolve(out, "openedat")
-    return out.withColumn("timestamp", parse_iso_seconds(F.col(quote_ident(opened))))
-
-
-def _resolve(df: DataFrame, name: str) -> str:
-    for c in df.columns:
-        if c.lower() == name.lower():
-            return c
-    raise ValueError(f"required column {name!r} is missing")
+    exploded = explode_records(df, "events")
+    p = Projection.of(exploded)
+    events = p.require("events")
+    if not isinstance(events.dtype, T.StructType) or "articleid" not in {
+        f.name.lower() for f in events.dtype.fields
+    }:
+        raise MissingColumnError("reader events need an articleId field")
+    article = events.expr.getField(
+        next(f.name for f in events.dtype.fields if f.name.lower() == "articleid"))
+    p = p.with_column("article_id", extract_article_id(article), T.StringType())
+    p = p.with_column("video_id", extract_video_id(article), T.StringType())
+    p = p.flatten(leaf_name).stringify(["authors", "sections"])
+    opened = p.require("openedat")
+    p = p.with_column("timestamp", parse_iso_seconds(opened.expr), T.TimestampType())
+    return p.apply(exploded)
 
 
 PRESETS: dict[str, Transformer] = {

@@ -11,80 +11,54 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-
-from feedload.functions.arrays import array_to_json_string
+from pyspark.sql.types import StructField, StructType
+
+from feedload.operators.projection import (
+    FlattenCollisionError,
+    MissingColumnError,
+    Projection,
+    leaf_name,
+    prefixed_name,
+)
 from feedload.session import quote_ident
 
 Transformer = Callable[[DataFrame], DataFrame]
 
 
-class FlattenCollisionError(ValueError):
-    """Two struct leaves would get the same flat name (ignoring case)."""
-
-
 def _leaves(schema: StructType, path: tuple[str, ...] = ()):
     """Struct leaves depth-first in schema order, as (path, field)."""
-    for field in schema.fields:
-        here = path + (field.name,)
-        if isinstance(field.dataType, StructType) and field.dataType.fields:
-            yield from _leaves(field.dataType, here)
-        elif isinstance(field.dataType, StructType):
+    for f in schema.fields:
+        here = path + (f.name,)
+        if isinstance(f.dataType, StructType) and f.dataType.fields:
+            yield from _leaves(f.dataType, here)
+        elif isinstance(f.dataType, StructType):
             continue
         else:
-            yield here, field
+            yield here, f
 
 
-def _leaf_column(path: tuple[str, ...]) -> Column:
+def leaf_column(path: tuple[str, ...]) -> Column:
+    """The column expression of a struct leaf given its key path."""
     c = F.col(quote_ident(path[0]))
     for key in path[1:]:
         c = c.getField(key)
     return c
 
 
-def prefixed_name(path: Sequence[str]) -> str:
-    """Flat name of a leaf: keys joined by ``__``; a ``.`` inside a key also becomes ``__``."""
-    return "__".join(key.replace(".", "__") for key in path)
-
-
-def leaf_name(path: Sequence[str]) -> str:
-    """Flat name of a leaf keeping only its last key."""
-    return path[-1]
-
-
 def flat_names(schema: StructType, naming: Callable[[Sequence[str]], str]) -> list[tuple[str, tuple]]:
     """(flat name, path) of every leaf of a schema, in flatten order."""
     return [(naming(path), path) for path, _ in _leaves(schema)]
 
 
-def find_collisions(named: Iterable[tuple[str, tuple]]) -> dict[str, list[tuple[str, tuple]]]:
-    """Flat names that clash ignoring case, keyed by the lower-cased name."""
-    groups: dict[str, list[tuple[str, tuple]]] = {}
-    for name, path in named:
-        groups.setdefault(name.lower(), []).append((name, path))
-    return {k: v for k, v in groups.items() if len(v) > 1}
-
-
-def _flatten(df: DataFrame, naming: Callable[[Sequence[str]], str]) -> DataFrame:
-    named = flat_names(df.schema, naming)
-    clashes = find_collisions(named)
-    if clashes:
-        described = "; ".join(
-            " and ".join(".".join(p) for _, p in group) + f" both flatten to {key!r}"
-            for key, group in sorted(clashes.items())
-        )
-        raise FlattenCollisionError(f"flattened column names collide: {described}")
-    return df.select(*[_leaf_column(path).alias(name) for name, path in named])
-
-
 def flatten_prefixed(df: DataFrame) -> DataFrame:
     """Each struct leaf ``a.b.c`` becomes column ``a__b__c``.
 
     Depth-first in schema order; arrays are leaves and are not entered; a
-    null parent gives null leaves. Raises ``FlattenCollisionError`` naming
-    both paths when two names are equal ignoring case.
+    null parent gives null leaves; a ``.`` inside a key also becomes ``__``.
+    Raises ``FlattenCollisionError`` naming both paths when two names are
+    equal ignoring case.
     """
-    return _flatten(df, prefixed_name)
+    return Projection.of(df).flatten(prefixed_name).apply(df)
 
 
 def flatten_leaf(df: DataFrame) -> DataFrame:
@@ -92,7 +66,7 @@ def flatten_leaf(df: DataFrame) -> DataFrame:
 
     Same walk as ``flatten_prefixed``; raises on a case-insensitive clash.
     """
-    return _flatten(df, leaf_name)
+    return Projection.of(df).flatten(leaf_name).apply(df)
 
 
 def explode_records(df: DataFrame, column: str = "events", pos: str | None = None) -> DataFrame:
@@ -122,13 +96,7 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def fill_null_strings(df: DataFrame) -> DataFrame:
     """Null becomes ``""`` in top-level string columns; other types keep their nulls."""
-    out = []
-    for field in df.schema.fields:
-        c = F.col(quote_ident(field.name))
-        if isinstance(field.dataType, StringType):
-            c = F.coalesce(c, F.lit("")).alias(field.name, metadata=field.metadata)
-        out.append(c)
-    return df.select(*out)
+    return Projection.of(df).fill_strings().apply(df)
 
 
 def stringify_arrays(df: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
@@ -137,20 +105,7 @@ def stringify_arrays(df: DataFrame, names: Iterable[str] | None = None) -> DataF
     All top-level arrays by default, or only the named ones (matched
     ignoring case, as Spark resolves names). See ``array_to_json_string``.
     """
-    wanted = None if names is None else {n.lower() for n in names}
-    out = []
-    for field in df.schema.fields:
-        c = F.col(quote_ident(field.name))
-        chosen = wanted is None or field.name.lower() in wanted
-        if chosen and isinstance(field.dataType, ArrayType):
-            c = array_to_json_string(c, field.dataType.elementType).alias(field.name)
-        out.append(c)
-    if wanted is not None:
-        have = {f.name.lower() for f in df.schema.fields}
-        missing = sorted(wanted - have)
-        if missing:
-            raise ValueError(f"columns to stringify are missing: {missing}")
-    return df.select(*out)
+    return Projection.of(df).stringify(names).apply(df)
 
 
 def relax_nullability(df: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """The load engine: route files, read them, normalize, judge, widen the target and append.
 
 Work items are (path, target table) pairs with the listing's ``file_id``
-and the route's format and transformers. Each route's items are loaded as
-one multi-file Spark job:
+and the route's format and transformers. All routes of one call are loaded
+together in a fixed number of Spark passes, whatever the number of files:
 
-1. One pass over the lines computes every file's own inferred JSON schema
+1. One pass over the lines computes every JSON file's own inferred schema
    (``schema_of_variant_agg`` per file) and record counts.
-2. Each distinct file schema is judged once on the driver (schemas are
-   metadata): can it be read (no keys differing only in case), does the
-   route's chain accept it, are the resulting names allowed and unique,
-   do the types fit the target's columns, and do new columns have a
-   warehouse type.
-3. Files that pass are parsed together with the merge of their schemas,
-   normalized, and checked on the data in one aggregate per file: string
-   widths in UTF-8 bytes, and non-null counts of columns whose type does
-   not fit (a column null in every row is accepted).
-4. The new columns of the loadable files are added in one ``ALTER TABLE``
-   (or the table is created), the rows are written under the load id with
-   a dynamic partition overwrite, and ledger and audit rows are appended.
+2. Each distinct (route, file schema) pair is judged once on the driver
+   (schemas are metadata): can it be read (no keys differing only in
+   case), does the route's chain accept it, are the resulting names allowed
+   and unique ignoring case, do the types fit the target's columns, and do
+   new columns have a warehouse type.
+3. One pass parses each route's passing files with the merge of their
+   schemas, normalizes them and checks the data with one aggregate per
+   file: string widths in UTF-8 bytes, and non-null counts of columns whose
+   type does not fit (a column null in every row is accepted).
+4. Each table gets the new columns of its loadable files in one
+   ``ALTER TABLE`` (or is created), then the routes' rows are written
+   concurrently, each under its load id with a dynamic partition overwrite.
+5. ``started`` ledger rows are written before any table changes, and
+   ``loaded`` / ``failed`` ledger rows plus audit rows after.
 
 A file is judged alone, exactly as if it were loaded by itself, so one bad
 file never blocks the others and no bisection over file sets is needed.
@@ -25,7 +27,9 @@ file never blocks the others and no bisection over file sets is needed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +38,20 @@ from pyspark.sql import types as T
 from feedload.operators.presets import preset_chain
 from feedload.operators.reshape import apply_chain
 from feedload.plans import evolve
-from feedload.plans.ledger import LOADED, FAILED, STARTED
+from feedload.plans.ledger import FAILED, LOADED, STARTED
 from feedload.session import new_run_id, quote_ident, stage
 from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
-from feedload.sources.routing import latest_listing, route_files
+from feedload.sources.routing import latest_listing, route_files, unrouted_files
 
 SKIPPED, UNROUTED, MISSING = "skipped", "unrouted", "missing"
-READERS = ("json", "csv")
 OUTCOME_SCHEMA = (
     "path string, target_table string, status string, rows_loaded bigint, load_id string, error string"
 )
+# Concurrent table writes of one load call.
+MAX_PARALLEL_WRITES = 8
+FILE_KEY = "__feedload_file_id"
+CSV_KEY = "csv"
 
 
 @dataclass
@@ -52,11 +59,23 @@ class SchemaVerdict:
     """Judgment of one distinct file schema for one route."""
 
     key: str
-    reader: T.StructType | None = None
     normalized: T.StructType | None = None
     error: str | None = None
     conflicts: list[str] = field(default_factory=list)
-    new_columns: list[tuple[str, str]] = field(default_factory=list)
+
+
+@dataclass
+class RoutePlan:
+    """What one route loads: its items, chain and the normalized batches of its schema groups."""
+
+    route_key: str
+    table: str
+    file_format: str
+    chain: list
+    items: DataFrame
+    layout: list
+    verdicts: dict[str, SchemaVerdict] = field(default_factory=dict)
+    parts: list[tuple[DataFrame, list[str]]] = field(default_factory=list)
 
 
 def work_items(files: DataFrame, routes: DataFrame) -> DataFrame:
@@ -69,8 +88,6 @@ def work_items(files: DataFrame, routes: DataFrame) -> DataFrame:
 
 def unrouted_paths(files: DataFrame, routes: DataFrame) -> DataFrame:
     """Distinct listed paths no route picks up, as ``unrouted`` outcomes."""
-    from feedload.sources.routing import unrouted_files
-
     lost = unrouted_files(files.select("path"), routes).select("path").distinct()
     return lost.select(
         "path", F.lit(None).cast("string").alias("target_table"), F.lit(UNROUTED).alias("status"),
@@ -79,6 +96,12 @@ def unrouted_paths(files: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=4096)
+def _schema_parts(key: str) -> tuple[T.DataType | None, bool]:
+    variant_schema, corrupt = key.rsplit("|", 1)
+    return json_lines.parse_variant_schema(variant_schema or None), corrupt == "true"
+
+
 class Loader:
     """Loads work items into a warehouse, writing ledger and audit rows."""
 
@@ -92,329 +115,341 @@ class Loader:
     # -- public -----------------------------------------------------------
 
     def load(self, items: DataFrame, skip_loaded: bool = True) -> DataFrame:
-        """Load work items; returns one outcome row per (path, target_table).
+        """Load work items; returns one outcome row per (path, target_table[, load_id]).
 
         ``items`` needs path, file_id, target_table, file_format and
         transformers; an optional ``load_id`` column keeps given load ids
-        (used to finish interrupted loads), else one id per route batch.
-        A ``started`` ledger row is written for every item before any table
-        is touched, and a ``loaded`` or ``failed`` row after.
+        (used to finish interrupted loads), else one id per route and run.
         """
         if "load_id" not in items.columns:
             items = items.withColumn("load_id", F.concat_ws("-", F.lit(self.run_id), F.col("target_table")))
         route_key = F.concat_ws("|", "target_table", "file_format", F.to_json("transformers"))
-        items = stage(items.withColumn("_route_key", route_key))
+        items = stage(items.withColumn("route_key", route_key))
         outcomes = []
         if skip_loaded:
             done = self.wh.table("load_ledger").where(F.col("status") == LOADED).select("path", "target_table").distinct()
-            outcomes.append(self._outcome(items.join(done, ["path", "target_table"], "left_semi"), SKIPPED))
+            outcomes.append(self._skipped(items.join(done, ["path", "target_table"], "left_semi")))
             items = stage(items.join(done, ["path", "target_table"], "left_anti"))
         self._ledger(items.select("path", "target_table", "load_id", F.lit(STARTED).alias("status"),
                                   F.lit(None).cast("string").alias("error")))
-        json_items = items.where(F.col("file_format") == "json")
-        lines = self.lines.join(json_items.select("file_id").distinct(), "file_id", "left_semi")
-        self._file_schemas = stage(json_lines.infer_schemas(json_lines.variant_records(lines, ["file_id"]), ["file_id"]))
-        verdicts, added = [], []
-        routes = items.select("_route_key", "target_table", "file_format", "transformers").distinct().collect()
+
+        routes = items.select("route_key", "target_table", "file_format", "transformers").distinct().collect()
+        plans, unreadable = [], []
         for r in routes:
-            mine = items.where(F.col("_route_key") == r._route_key).drop("_route_key")
-            transformers = list(r.transformers or [])
-            if r.file_format == "json":
-                judged, new_cols = self._load_json(mine, r.target_table, transformers)
-            elif r.file_format == "csv":
-                judged, new_cols = self._load_csv(mine, r.target_table, transformers)
+            mine = items.where(F.col("route_key") == r.route_key)
+            if r.file_format in ("json", "csv"):
+                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format,
+                                       preset_chain(list(r.transformers or [])), mine, self.wh.layout(r.target_table)))
             else:
-                judged, new_cols = self._unreadable(mine, f"no reader for file format {r.file_format!r}"), None
-            verdicts.append(judged.select("path", "target_table", "load_id", "rows", "error", "ok"))
-            if new_cols is not None:
-                added.append(new_cols)
-        if verdicts:
-            outcomes.append(self._finish(verdicts, added))
+                unreadable.append(self._unreadable(mine, f"no reader for file format {r.file_format!r}"))
+
+        verdict_parts = list(unreadable)
+        added_parts = []
+        if plans:
+            judged = self._judge_routes(items, plans)
+            verdict_parts.append(judged)
+            added_parts = self._evolve_and_write(plans, judged)
+        if verdict_parts:
+            outcomes.append(self._finish(verdict_parts, added_parts))
         out = outcomes[0] if outcomes else self.spark.createDataFrame([], OUTCOME_SCHEMA)
         for o in outcomes[1:]:
             out = out.unionByName(o)
         return stage(out)
 
-    # -- helpers ------------------------------------------------------------
-
-    def _outcome(self, items: DataFrame, status: str, error: str | None = None) -> DataFrame:
-        lid = F.col("load_id") if "load_id" in items.columns else F.lit(None).cast("string")
-        return items.select(
-            "path", "target_table", F.lit(status).alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
-            lid.alias("load_id"), F.lit(error).cast("string").alias("error"),
-        )
-
-    def _unreadable(self, items: DataFrame, error: str) -> DataFrame:
-        """Fail every item of a route whose format has no reader."""
-        return items.select(
-            "path", "target_table", "load_id", F.lit(None).cast("long").alias("rows"),
-            F.lit(error).alias("error"), F.lit(False).alias("ok"),
-        )
-
-    def _ledger(self, rows: DataFrame, status_col: str = "status") -> None:
-        base = self.wh.table("load_ledger").agg(F.max("entry_id")).first()[0] or 0
-        ts = self.clock()
-        entries = rows.select(
-            (F.monotonically_increasing_id() + F.lit(base + 1)).alias("entry_id"),
-            "path", "target_table", "load_id", F.col(status_col).alias("status"), "error",
-            F.lit(ts).cast("timestamp").alias("at"),
-        )
-        self.wh.append_ledger(entries)
-
-    def _finish(self, verdict_parts: list[DataFrame], added_parts: list[DataFrame]) -> DataFrame:
-        """Append ended ledger rows and audit rows for all routes; return outcomes."""
-        verdicts = verdict_parts[0]
-        for v in verdict_parts[1:]:
-            verdicts = verdicts.unionByName(v)
-        verdicts = stage(verdicts)
-        ends = verdicts.select(
-            "path", "target_table", "load_id",
-            F.when(F.col("ok"), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),
-            F.when(~F.col("ok"), F.col("error")).alias("error"),
-        )
-        self._ledger(ends)
-        ts = self.clock()
-        audits = verdicts.select(
-            F.when(F.col("ok"), F.lit("load")).otherwise(F.lit("error")).alias("msg_type"),
-            F.lit(ts).cast("timestamp").alias("timestamp"),
-            F.when(F.col("ok"), F.col("rows")).alias("count"),
-            F.when(~F.col("ok"), F.col("error")).alias("error"),
-            F.col("path").alias("fileName"), F.col("target_table").alias("tableName"),
-        )
-        for added in added_parts:
-            audits = audits.unionByName(
-                added.select(
-                    F.lit("missing_column").alias("msg_type"), F.lit(ts).cast("timestamp").alias("timestamp"),
-                    F.col("column"), F.col("fileName"), F.col("tableName"),
-                ),
-                allowMissingColumns=True,
+    # -- judging ------------------------------------------------------------
+
+    def _judge_routes(self, items: DataFrame, plans: list[RoutePlan]) -> DataFrame:
+        """One row per item: rows, error and ok, for every JSON and CSV route."""
+        json_plans = [p for p in plans if p.file_format == "json"]
+        files = items.where(F.col("route_key").isin([p.route_key for p in plans])).select(
+            "route_key", "path", "file_id", "target_table", "load_id")
+        if json_plans:
+            json_ids = items.where(F.col("file_format") == "json").select("file_id").distinct()
+            recs = json_lines.variant_records(self.lines.join(json_ids, "file_id", "left_semi"), ["file_id"])
+            per_file = stage(json_lines.infer_schemas(recs, ["file_id"]))
+            corrupt = F.coalesce(F.col("corrupt_records"), F.lit(0)) > 0
+            files = files.join(per_file, "file_id", "left").select(
+                "route_key", "path", "file_id", "target_table", "load_id",
+                F.coalesce("records", F.lit(0)).alias("records"),
+                F.concat_ws("|", F.coalesce("variant_schema", F.lit("")), corrupt.cast("string")).alias("schema_key"),
             )
-        self.wh.append_audit(audits)
-        return verdicts.select(
-            "path", "target_table",
-            F.when(F.col("ok"), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),
-            F.when(F.col("ok"), F.col("rows")).cast("long").alias("rows_loaded"),
-            "load_id", F.when(~F.col("ok"), F.col("error")).alias("error"),
+        else:
+            files = files.withColumn("records", F.lit(0)).withColumn("schema_key", F.lit(""))
+        files = files.withColumn(
+            "schema_key",
+            F.when(F.col("route_key").isin([p.route_key for p in plans if p.file_format == "csv"]), F.lit(CSV_KEY))
+            .otherwise(F.col("schema_key")),
         )
+        files = stage(files)
+
+        pairs = files.where((F.col("records") > 0) | (F.col("schema_key") == CSV_KEY)).select(
+            "route_key", "schema_key").distinct().collect()
+        by_route: dict[str, list[str]] = {}
+        for row in pairs:
+            by_route.setdefault(row.route_key, []).append(row.schema_key)
+        errors, checks = [], []
+        jobs = [(plan, key) for plan in plans if plan.file_format == "json" for key in by_route.get(plan.route_key, [])]
+        # Judging only analyzes empty frames; the analyses are independent, so they run side by side.
+        with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
+            judged_keys = list(pool.map(lambda job: self._judge(job[1], job[0].chain, job[0].layout), jobs))
+        for (plan, key), verdict in zip(jobs, judged_keys):
+            plan.verdicts[key] = verdict
+        for plan in plans:
+            keys = by_route.get(plan.route_key, [])
+            if plan.file_format == "json":
+                ok_keys = [k for k, v in plan.verdicts.items() if v.error is None]
+                for group in self._compatible_groups(ok_keys):
+                    checks.append(self._json_group(plan, group, files))
+            elif keys:
+                checks.append(self._csv_batch(plan, files))
+            errors += [(plan.route_key, k, v.error) for k, v in plan.verdicts.items()]
+
+        schema_errors = self.spark.createDataFrame(errors, "route_key string, schema_key string, schema_error string")
+        judged = files.join(schema_errors, ["route_key", "schema_key"], "left")
+        data_schema = "route_key string, file_id bigint, rows bigint, data_error string"
+        data = checks[0] if checks else self.spark.createDataFrame([], data_schema)
+        for c in checks[1:]:
+            data = data.unionByName(c)
+        judged = judged.join(data, ["route_key", "file_id"], "left").select(
+            "route_key", "path", "file_id", "target_table", "load_id", "schema_key",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce("schema_error", "data_error").alias("error"),
+        ).withColumn("ok", F.col("error").isNull())
+        return stage(judged)
 
-    # -- JSON routes ----------------------------------------------------------
-
-    def _judge(self, key: str, raw: T.DataType | None, has_corrupt: bool, chain, layout) -> SchemaVerdict:
+    def _judge(self, key: str, chain, layout) -> SchemaVerdict:
         v = SchemaVerdict(key)
+        raw, has_corrupt = _schema_parts(key)
         reader = json_lines.reader_schema(raw, has_corrupt)
-        v.reader = reader
         clash = json_lines.case_conflicts(reader)
         if clash:
             v.error = f"keys differ only in case: {clash[0]}"
             return v
         try:
-            empty = self.spark.createDataFrame([], reader)
-            v.normalized = apply_chain(empty, chain).schema
-        except Exception as e:  # the chain rejects this schema (missing fields, collisions)
+            v.normalized = apply_chain(self.spark.createDataFrame([], reader), chain).schema
+        except Exception as e:  # the chain rejects this schema (missing fields, name collisions)
             v.error = f"transformation failed: {str(e).splitlines()[0][:300]}"
             return v
+        self._judge_columns(v, layout)
+        return v
+
+    def _judge_columns(self, v: SchemaVerdict, layout) -> None:
         seen: dict[str, str] = {}
         for f in v.normalized.fields:
             low = f.name.lower()
             if low in seen:
                 v.error = f"columns {seen[low]!r} and {f.name!r} collide ignoring case"
-                return v
+                return
             seen[low] = f.name
             if not evolve.sink_name_ok(f.name):
                 v.error = f"column name not allowed by the sink: {f.name!r}"
-                return v
+                return
         for bf, tc in evolve.matched_columns(v.normalized, layout):
             if not evolve.fits(bf.dataType, tc.ddl):
                 v.conflicts.append(bf.name)
-        try:
-            v.new_columns = evolve.planned_additions(v.normalized, layout) if layout else [
-                (f.name, evolve.ddl_type(f.dataType)) for f in v.normalized.fields
-            ]
-            if any(d is None for _, d in v.new_columns):
-                raise evolve.UnsupportedTypeError("a column has no warehouse type")
-        except evolve.UnsupportedTypeError as e:
-            v.error = str(e)
-        return v
+        fresh = evolve.new_columns(v.normalized, layout) if layout else list(v.normalized.fields)
+        for f in fresh:
+            if evolve.ddl_type(f.dataType) is None:
+                v.error = f"column {f.name!r} of type {f.dataType.simpleString()} has no warehouse type"
+                return
 
-    def _load_json(self, items: DataFrame, table: str, transformers: list[str]) -> DataFrame:
-        chain = preset_chain(transformers)
-        layout = self.wh.layout(table)
-        files = (
-            items.join(self._file_schemas, "file_id", "left").select(
-                "path", "file_id", "target_table", "load_id",
-                F.coalesce("records", F.lit(0)).alias("records"),
-                F.coalesce("corrupt_records", F.lit(0)).alias("corrupt_records"),
-                F.concat_ws("|", F.coalesce("variant_schema", F.lit("")),
-                            (F.coalesce("corrupt_records", F.lit(0)) > 0).cast("string")).alias("schema_key"),
-            )
-        )
-        keys = files.where(F.col("records") > 0).select("schema_key").distinct().collect()
-        verdicts: dict[str, SchemaVerdict] = {}
-        for k in keys:
-            vs, corrupt = k.schema_key.rsplit("|", 1)
-            verdicts[k.schema_key] = self._judge(
-                k.schema_key, json_lines.parse_variant_schema(vs or None), corrupt == "true", chain, layout
-            )
-        ok_keys = [k for k, v in verdicts.items() if v.error is None]
-        schema_rows = [(k, v.error) for k, v in verdicts.items()]
-        schema_df = self.spark.createDataFrame(schema_rows, "schema_key string, schema_error string")
-
-        groups = self._compatible_groups(ok_keys)
-        checked_parts, normalized_parts = [], []
-        for group in groups:
-            raw = None
-            corrupt = False
-            for k in group:
-                vs, c = k.rsplit("|", 1)
-                raw = json_lines.merge_variant_types(raw, json_lines.parse_variant_schema(vs or None))
-                corrupt = corrupt or c == "true"
-            merged = json_lines.reader_schema(raw, corrupt)
-            gfiles = files.where(F.col("schema_key").isin(group)).select("file_id", "path", "load_id", "schema_key")
-            glines = self.lines.join(gfiles.select("file_id"), "file_id", "left_semi")
-            parsed = json_lines.parse_records(glines, merged, ["file_id"]).drop("pos", "_corrupt")
-            normalized = self._normalize_keeping(parsed, chain, "file_id")
-            normalized_parts.append((normalized, group))
-            checks = self._data_checks(normalized, group, verdicts)
-            with_keys = checks.join(gfiles.select("file_id", "schema_key"), "file_id")
-            checked_parts.append(with_keys.select(
-                "file_id", "rows", F.coalesce(*self._pending_reasons, F.lit(None).cast("string")).alias("data_error")))
-        data = None
-        for p in checked_parts:
-            data = p if data is None else data.unionByName(p)
-
-        judged = files.join(schema_df, "schema_key", "left")
-        if data is not None:
-            judged = judged.join(data, "file_id", "left")
-        else:
-            judged = judged.withColumn("rows", F.lit(None).cast("long")).withColumn("data_error", F.lit(None).cast("string"))
-        judged = judged.select(
-            "path", "file_id", "target_table", "load_id", "schema_key",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce("schema_error", "data_error").alias("error"),
-        ).withColumn("ok", F.col("error").isNull())
-        judged = stage(judged)
-
-        ok_schema_keys = [r.schema_key for r in judged.where("ok AND rows IS NOT NULL").select("schema_key").distinct().collect()
-                          if r.schema_key in verdicts]
-        added = self._evolve(table, layout, normalized_parts, ok_schema_keys, verdicts, judged)
-        self._write(table, normalized_parts, judged)
-        return judged, added
+    def _compatible_groups(self, keys: list[str]) -> list[list[str]]:
+        """Split schemas into groups whose merge has no case-only key clash."""
+        groups: list[list] = []
+        for k in sorted(keys):
+            raw, _ = _schema_parts(k)
+            for g in groups:
+                candidate = json_lines.merge_variant_types(g[1], raw)
+                if not json_lines.case_conflicts(json_lines.reader_schema(candidate, False)):
+                    g[0].append(k)
+                    g[1] = candidate
+                    break
+            else:
+                groups.append([[k], raw])
+        return [g[0] for g in groups]
 
-    def _normalize_keeping(self, parsed: DataFrame, chain, key: str) -> DataFrame:
+    def _normalize(self, parsed: DataFrame, chain) -> DataFrame:
         """Apply the chain while carrying the file key through as a plain top-level column."""
-        hidden = "__feedload_file_id"
-        out = apply_chain(parsed.withColumnRenamed(key, hidden), chain)
-        if hidden not in out.columns:
+        out = apply_chain(parsed.withColumnRenamed("file_id", FILE_KEY), chain)
+        if FILE_KEY not in out.columns:
             raise ValueError("the transformer chain dropped the file key")
-        return out.withColumnRenamed(hidden, key)
-
-    def _data_checks(self, normalized: DataFrame, group, verdicts) -> DataFrame:
-        """Per file: rows, widest string in bytes, and whether a non-fitting column holds values.
+        return out.withColumnRenamed(FILE_KEY, "file_id")
+
+    def _json_group(self, plan: RoutePlan, group: list[str], files: DataFrame) -> DataFrame:
+        """Parse, normalize and check one group of a route's passing file schemas."""
+        raw, corrupt = None, False
+        for k in group:
+            r, c = _schema_parts(k)
+            raw = json_lines.merge_variant_types(raw, r)
+            corrupt = corrupt or c
+        merged = json_lines.reader_schema(raw, corrupt)
+        gfiles = files.where((F.col("route_key") == plan.route_key) & F.col("schema_key").isin(group)).select(
+            "file_id", "schema_key")
+        glines = self.lines.join(gfiles.select("file_id"), "file_id", "left_semi")
+        parsed = json_lines.parse_records(glines, merged, ["file_id"]).drop("pos", "_corrupt")
+        normalized = self._normalize(parsed, plan.chain)
+        plan.parts.append((normalized, group))
+        return self._data_checks(plan, normalized, group, gfiles)
+
+    def _csv_batch(self, plan: RoutePlan, files: DataFrame) -> DataFrame:
+        """Parse, normalize and check a CSV route's files as one batch."""
+        ids = files.where(F.col("route_key") == plan.route_key).select("file_id", "schema_key")
+        lines = self.lines.join(ids.select("file_id"), "file_id", "left_semi")
+        width = csv_lines.csv_width(lines)
+        normalized = self._normalize(csv_lines.parse_csv_lines(lines, width, ["file_id"]), plan.chain)
+        v = SchemaVerdict(CSV_KEY, normalized=T.StructType([f for f in normalized.schema.fields if f.name != "file_id"]))
+        self._judge_columns(v, plan.layout)
+        plan.verdicts[CSV_KEY] = v
+        if v.error is not None:
+            return self.spark.createDataFrame([], "route_key string, file_id bigint, rows bigint, data_error string")
+        plan.parts.append((normalized, [CSV_KEY]))
+        return self._data_checks(plan, normalized, [CSV_KEY], ids)
+
+    def _data_checks(self, plan: RoutePlan, normalized: DataFrame, group, gfiles: DataFrame) -> DataFrame:
+        """Per file: rows, and the first broken data rule (over-wide string, non-null misfit).
 
         A column that does not fit the target only fails the files whose own
         schema has the conflict, so the test is keyed by each file's schema.
         """
         strings = [f.name for f in normalized.schema.fields
                    if isinstance(f.dataType, T.StringType) and f.name != "file_id"]
-        conflict_cols = sorted({c for k in group for c in verdicts[k].conflicts if c in normalized.columns})
+        conflict_cols = sorted({c for k in group for c in plan.verdicts[k].conflicts if c in normalized.columns})
         aggs = [F.count(F.lit(1)).alias("rows")]
-        wide = [F.max(F.octet_length(F.col(quote_ident(s)))) for s in strings]
-        aggs.append((F.greatest(*wide) if len(wide) > 1 else wide[0] if wide else F.lit(0)).alias("max_bytes"))
-        for i, c in enumerate(conflict_cols):
-            aggs.append(F.count(F.col(quote_ident(c))).alias(f"nn{i}"))
-        per = normalized.groupBy("file_id").agg(*aggs)
-        keyed = per
-        reasons = [F.when(F.col("max_bytes") > evolve.STRING_WIDTH_BYTES,
-                          F.concat(F.lit(f"string value over {evolve.STRING_WIDTH_BYTES} bytes: "),
-                                   F.col("max_bytes").cast("string"), F.lit(" bytes")))]
+        widths = [F.max(F.octet_length(F.col(quote_ident(s)))) for s in strings]
+        widest = F.greatest(*widths) if len(widths) > 1 else widths[0] if widths else F.lit(0)
+        aggs.append(widest.alias("max_bytes"))
+        aggs += [F.count(F.col(quote_ident(c))).alias(f"nn{i}") for i, c in enumerate(conflict_cols)]
+        per = normalized.groupBy("file_id").agg(*aggs).join(gfiles, "file_id")
+        limit = evolve.STRING_WIDTH_BYTES
+        reasons = [F.when(F.col("max_bytes") > limit, F.concat(
+            F.lit(f"string value over {limit} bytes: "), F.col("max_bytes").cast("string"), F.lit(" bytes")))]
         for i, c in enumerate(conflict_cols):
-            owners = [k for k in group if c in verdicts[k].conflicts]
+            owners = [k for k in group if c in plan.verdicts[k].conflicts]
             reasons.append(F.when(F.col("schema_key").isin(owners) & (F.col(f"nn{i}") > 0),
                                   F.lit(f"column {c!r} does not fit the target type")))
-        self._pending_reasons = reasons
-        return keyed.select("file_id", "rows", "max_bytes", *[f"nn{i}" for i in range(len(conflict_cols))])
-
-    def _compatible_groups(self, keys: list[str]) -> list[list[str]]:
-        """Split schemas into groups whose merge has no case-only key clash."""
-        groups: list[tuple[list[str], T.DataType | None]] = []
-        for k in sorted(keys):
-            raw = json_lines.parse_variant_schema(k.rsplit("|", 1)[0] or None)
-            for members, merged in groups:
-                candidate = json_lines.merge_variant_types(merged, raw)
-                if not json_lines.case_conflicts(json_lines.reader_schema(candidate, False)):
-                    members.append(k)
-                    groups[groups.index((members, merged))] = (members, candidate)
-                    break
-            else:
-                groups.append(([k], raw))
-        return [m for m, _ in groups]
+        return per.select(
+            F.lit(plan.route_key).alias("route_key"), "file_id", F.col("rows").cast("long").alias("rows"),
+            F.coalesce(*reasons, F.lit(None).cast("string")).alias("data_error"),
+        )
 
-    def _evolve(self, table, layout, normalized_parts, ok_keys, verdicts, judged) -> DataFrame | None:
-        """Add the new columns of loadable files in one change; return (column, fileName) audit rows."""
-        if not ok_keys:
-            return None
+    # -- widening and writing -------------------------------------------------
+
+    def _evolve_and_write(self, plans: list[RoutePlan], judged: DataFrame) -> list[DataFrame]:
+        """Change each table once, then write all routes' loadable rows concurrently."""
+        ok = judged.where("ok").select("route_key", "schema_key", "rows").distinct().collect()
+        ok_keys: dict[str, set[str]] = {}
+        has_rows: set[str] = set()
+        for r in ok:
+            ok_keys.setdefault(r.route_key, set()).add(r.schema_key)
+            if r.rows and r.rows > 0:
+                has_rows.add(r.route_key)
+        added = []
+        writes = []
+        for plan in plans:
+            keys = ok_keys.get(plan.route_key, set()) & set(plan.verdicts)
+            if not keys:
+                continue
+            audit = self._evolve(plan, keys, judged)
+            if audit is not None:
+                added.append(audit)
+            if plan.route_key in has_rows:
+                writes.append(plan)
+        with self.wh.dynamic_overwrite(), ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
+            for f in [pool.submit(self._write, p, judged) for p in writes]:
+                f.result()
+        return added
+
+    def _evolve(self, plan: RoutePlan, keys: set[str], judged: DataFrame) -> DataFrame | None:
+        """Add the new columns of a route's loadable files in one change; return (column, file) audit rows."""
         types: dict[str, tuple[str, T.DataType]] = {}
-        for normalized, group in normalized_parts:
+        for normalized, group in plan.parts:
+            members = [k for k in group if k in keys]
             for f in normalized.schema.fields:
-                if f.name == "file_id":
-                    continue
-                if any(k in ok_keys and f.name in verdicts[k].normalized.fieldNames() for k in group):
+                if f.name != "file_id" and any(f.name in plan.verdicts[k].normalized.fieldNames() for k in members):
                     types.setdefault(f.name.lower(), (f.name, f.dataType))
-        if not self.wh.exists(table) or not layout:
-            cols = [(n, evolve.ddl_type(t)) for n, t in types.values()]
-            self.wh.create_table(table, [(n, d) for n, d in cols if d is not None])
+        if not self.wh.exists(plan.table) or not plan.layout:
+            if not self.wh.exists(plan.table):
+                self.wh.create_table(plan.table, [(n, evolve.ddl_type(t)) for n, t in types.values()])
+                plan.layout = self.wh.layout(plan.table)
             return None
-        have = {c.name.lower() for c in layout}
-        new = [(n, evolve.ddl_type(t)) for low, (n, t) in types.items() if low not in have]
-        new = [(n, d) for n, d in new if d is not None]
+        current = {c.name.lower() for c in self.wh.layout(plan.table)}
+        new = [(n, evolve.ddl_type(t)) for low, (n, t) in types.items() if low not in current]
         if not new:
             return None
-        self.wh.add_columns(table, new)
-        pairs = [(k, n.lower()) for k in ok_keys for n, _ in new
-                 if n.lower() in {f.name.lower() for f in verdicts[k].normalized.fields}]
+        self.wh.add_columns(plan.table, new)
+        pairs = [(k, n.lower()) for k in keys for n, _ in new
+                 if n.lower() in {f.name.lower() for f in plan.verdicts[k].normalized.fields}]
         pair_df = self.spark.createDataFrame(pairs, "schema_key string, column string")
         return (
-            judged.where("ok").join(pair_df, "schema_key")
+            judged.where(F.col("ok") & (F.col("route_key") == plan.route_key)).join(pair_df, "schema_key")
             .groupBy("column").agg(F.min("path").alias("fileName"))
-            .withColumn("tableName", F.lit(table))
+            .withColumn("tableName", F.lit(plan.table))
         )
 
-    def _write(self, table, normalized_parts, judged) -> None:
-        ok_files = judged.where("ok AND rows > 0").select("file_id", "path", "load_id")
-        if ok_files.isEmpty():
-            return
+    def _write(self, plan: RoutePlan, judged: DataFrame) -> None:
+        ok_files = judged.where(F.col("ok") & (F.col("route_key") == plan.route_key)).select(
+            "file_id", F.col("path").alias(SOURCE_FILE), F.col("load_id").alias(LOAD_ID))
         batch = None
-        for normalized, _ in normalized_parts:
+        for normalized, _ in plan.parts:
             part = normalized.join(ok_files, "file_id").drop("file_id")
-            part = part.withColumnRenamed("path", SOURCE_FILE).withColumnRenamed("load_id", LOAD_ID)
             batch = part if batch is None else batch.unionByName(part, allowMissingColumns=True)
-        if batch is not None and self.wh.exists(table):
-            self.wh.write_load(table, batch)
-
-    # -- CSV routes -------------------------------------------------------------
-
-    def _load_csv(self, items: DataFrame, table: str, transformers: list[str]) -> DataFrame:
-        chain = preset_chain(transformers)
-        layout = self.wh.layout(table)
-        lines = stage(self.lines.join(items.select("file_id"), "file_id", "left_semi"))
-        width = csv_lines.csv_width(lines) if not lines.isEmpty() else 1
-        parsed = csv_lines.parse_csv_lines(lines, width, ["file_id"])
-        normalized = self._normalize_keeping(parsed, chain, "file_id")
-        v = SchemaVerdict("csv")
-        v.normalized = T.StructType([f for f in normalized.schema.fields if f.name != "file_id"])
-        v.conflicts = [bf.name for bf, tc in evolve.matched_columns(v.normalized, layout) if not evolve.fits(bf.dataType, tc.ddl)]
-        verdicts = {"csv": v}
-        checks = self._data_checks(normalized, ["csv"], verdicts)
-        data = checks.withColumn("schema_key", F.lit("csv")).select(
-            "file_id", "rows", F.coalesce(*self._pending_reasons, F.lit(None).cast("string")).alias("data_error"))
-        judged = stage(
-            items.select("path", "file_id", "target_table", "load_id", F.lit("csv").alias("schema_key"))
-            .join(data, "file_id", "left")
-            .select("path", "file_id", "target_table", "load_id", "schema_key",
-                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), F.col("data_error").alias("error"))
-            .withColumn("ok", F.col("error").isNull())
+        if batch is not None:
+            self.wh.write_load(plan.table, batch)
+
+    # -- outcomes, ledger and audit ---------------------------------------------
+
+    def _skipped(self, items: DataFrame) -> DataFrame:
+        return items.select(
+            "path", "target_table", F.lit(SKIPPED).alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
+            "load_id", F.lit(None).cast("string").alias("error"),
+        )
+
+    def _unreadable(self, items: DataFrame, error: str) -> DataFrame:
+        """Fail every item of a route whose format has no reader."""
+        return items.select(
+            "path", "target_table", "load_id", F.lit(None).cast("long").alias("rows"),
+            F.lit(error).alias("error"), F.lit(False).alias("ok"),
+        )
+
+    def _ledger(self, rows: DataFrame) -> None:
+        base = self.wh.table("load_ledger").agg(F.max("entry_id")).first()[0] or 0
+        entries = rows.select(
+            (F.monotonically_increasing_id() + F.lit(base + 1)).alias("entry_id"),
+            "path", "target_table", "load_id", "status", "error",
+            F.lit(self.clock()).cast("timestamp").alias("at"),
+        )
+        self.wh.append_ledger(entries)
+
+    def _finish(self, verdict_parts: list[DataFrame], added_parts: list[DataFrame]) -> DataFrame:
+        """Append ended ledger rows and audit rows; return outcomes."""
+        cols = ["path", "target_table", "load_id", "rows", "error", "ok"]
+        verdicts = verdict_parts[0].select(*cols)
+        for v in verdict_parts[1:]:
+            verdicts = verdicts.unionByName(v.select(*cols))
+        verdicts = stage(verdicts)
+        self._ledger(verdicts.select(
+            "path", "target_table", "load_id",
+            F.when(F.col("ok"), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),
+            F.when(~F.col("ok"), F.col("error")).alias("error"),
+        ))
+        ts = F.lit(self.clock()).cast("timestamp")
+        audits = verdicts.select(
+            F.when(F.col("ok"), F.lit("load")).otherwise(F.lit("error")).alias("msg_type"),
+            ts.alias("timestamp"),
+            F.when(F.col("ok"), F.col("rows")).alias("count"),
+            F.when(~F.col("ok"), F.col("error")).alias("error"),
+            F.col("path").alias("fileName"), F.col("target_table").alias("tableName"),
+        )
+        for added in added_parts:
+            audits = audits.unionByName(
+                added.select(F.lit("missing_column").alias("msg_type"), ts.alias("timestamp"),
+                             "column", "fileName", "tableName"),
+                allowMissingColumns=True,
+            )
+        self.wh.append_audit(audits)
+        return verdicts.select(
+            "path", "target_table",
+            F.when(F.col("ok"), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),
+            F.when(F.col("ok"), F.col("rows")).cast("long").alias("rows_loaded"),
+            "load_id", F.when(~F.col("ok"), F.col("error")).alias("error"),
         )
-        parts = [(normalized, ["csv"])]
-        added = self._evolve(table, layout, parts, ["csv"], verdicts, judged)
-        self._write(table, parts, judged)
-        return judged, added

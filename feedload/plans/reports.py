@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import ArrayType, StringType
 
 from feedload.functions.arrays import array_to_json_string
+from feedload.functions.sketches import approx_distinct
 from feedload.functions.time import parse_iso_millis, utc_date
 from feedload.operators.presets import (
     normalize_email_events,
@@ -53,6 +55,7 @@ def dedupe_email_events(email: DataFrame) -> DataFrame:
     rest = [c for c in n.columns if c != "sg_event_id"]
     key = F.struct(
         F.col("timestamp").isNull().alias("_ts_null"),
+        F.col("timestamp").alias("_ts"),
         *[F.col(quote_ident(c)).alias(c) for c in rest],
     )
     return n.groupBy("sg_event_id").agg(F.min(key).alias("k")).select(
@@ -83,15 +86,15 @@ def top_articles(reader: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "article_id", "opens")
 
 
-def approx_distinct_users_per_day(tracking: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per collection and UTC event day."""
+def approx_distinct_users_per_day(tracking: DataFrame) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct users per collection and UTC event day."""
     day = utc_date(parse_iso_millis(F.col("keen").getField("timestamp")))
     user = F.col("user").getField("id")
     return (
         tracking.select("collection", day.alias("day"), user.alias("uid"))
         .where(F.col("day").isNotNull() & F.col("uid").isNotNull())
         .groupBy("collection", "day")
-        .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("users"))
+        .agg(approx_distinct(F.col("uid"), T.LongType()).alias("users"))
     )
 
 
@@ -104,7 +107,7 @@ def _unpivot(agg_row: DataFrame, id_cols: list[str], names: list[str], fields: l
     return agg_row.select(*id_cols, F.explode(F.array(*entries)).alias("e")).select(*id_cols, "e.*")
 
 
-def approx_column_cardinality(tracking: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_column_cardinality(tracking: DataFrame) -> DataFrame:
     """Estimated distinct non-null values and exact nulls of every flattened column.
 
     Arrays are compared by their JSON text. One aggregate pass over the
@@ -114,10 +117,10 @@ def approx_column_cardinality(tracking: DataFrame, rsd: float = 0.01) -> DataFra
     aggs = []
     for i, field in enumerate(flat.schema.fields):
         c = F.col(quote_ident(field.name))
-        value = c
+        value, dt = c, field.dataType
         if isinstance(field.dataType, ArrayType):
-            value = F.when(c.isNotNull(), array_to_json_string(c, field.dataType.elementType))
-        aggs.append(F.approx_count_distinct(value, rsd).cast("double").alias(f"c{i}_distinct"))
+            value, dt = F.when(c.isNotNull(), array_to_json_string(c, field.dataType.elementType)), StringType()
+        aggs.append(F.coalesce(approx_distinct(value, dt), F.lit(0.0)).alias(f"c{i}_distinct"))
         aggs.append(F.sum(c.isNull().cast("long")).alias(f"c{i}_nulls"))
     row = flat.agg(*aggs)
     out = _unpivot(row, [], flat.columns, ["distinct", "nulls"])

@@ -9,6 +9,8 @@ replaces what it wrote before instead of duplicating it.
 
 from __future__ import annotations
 
+import threading
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
+        self._dynamic_depth = 0
+        self._lock = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, prefix: str = "feedload") -> "Warehouse":
@@ -55,7 +59,7 @@ class Warehouse:
         return f"{quote_ident(self.database)}.{quote_ident(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{quote_ident(self.database)}.{quote_ident(table)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
@@ -109,16 +113,32 @@ class Warehouse:
             src = by_lower.get(f.name.lower())
             c = F.col(quote_ident(src)) if src is not None else F.lit(None)
             out.append(c.cast(f.dataType).alias(f.name))
+        with self.dynamic_overwrite():
+            batch.select(*out).write.mode("overwrite").insertInto(self.qualified(table))
+
+    @contextmanager
+    def dynamic_overwrite(self):
+        """Overwrite only the partitions a write produces, for the duration of the block.
+
+        Re-entrant and shared by concurrent writers: the session setting is
+        applied by the outermost block and restored when it ends.
+        """
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        with self._lock:
+            if self._dynamic_depth == 0:
+                self._previous_mode = self.spark.conf.get(key, None)
+                self.spark.conf.set(key, "dynamic")
+            self._dynamic_depth += 1
         try:
-            batch.select(*out).write.mode("overwrite").insertInto(self.qualified(table))
+            yield
         finally:
-            if previous is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, previous)
+            with self._lock:
+                self._dynamic_depth -= 1
+                if self._dynamic_depth == 0:
+                    if self._previous_mode is None:
+                        self.spark.conf.unset(key)
+                    else:
+                        self.spark.conf.set(key, self._previous_mode)
 
     # -- ledger and audit ------------------------------------------------
 

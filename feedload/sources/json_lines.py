@@ -230,18 +230,17 @@ def parse_records(lines: DataFrame, schema: T.StructType, keys: list[str], body:
     Parsing uses ``from_json`` (the JSON reader's own parser) with an array
     schema, so object lines give one record and array lines one per element.
     A line that does not parse gives one record whose ``_corrupt_record``
-    (present when the schema has it) is the line; blank lines give none.
+    (present when the schema has it) is the line; blank lines and empty
+    arrays give none.
     """
     data_fields = [f for f in schema.fields if f.name != CORRUPT]
     parse_fields = data_fields or [T.StructField("_none", T.StringType(), True)]
-    data_schema = T.StructType(parse_fields)
     b = F.col(body)
-    arr = F.from_json(b, T.ArrayType(data_schema, True))
-    null_rec = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in parse_fields])
-    bad = arr.isNull()
-    recs = F.when(bad, F.array(null_rec)).otherwise(arr)
-    rows = lines.where(_first_char(b) != "").select(
-        *keys, b.alias("_body"), bad.alias("_corrupt"), F.posexplode(recs).alias("pos", "_r")
+    parsed = lines.where(_first_char(b) != "").select(
+        *keys, b.alias("_body"), F.from_json(b, T.ArrayType(T.StructType(parse_fields), True)).alias("_arr")
+    ).where(F.col("_arr").isNull() | (F.size("_arr") > 0))
+    rows = parsed.select(
+        *keys, "_body", F.col("_arr").isNull().alias("_corrupt"), F.posexplode_outer("_arr").alias("pos", "_r")
     )
     out = [
         F.when(F.col("_corrupt"), F.col("_body")).alias(CORRUPT)
@@ -249,7 +248,7 @@ def parse_records(lines: DataFrame, schema: T.StructType, keys: list[str], body:
         else F.col("_r").getField(f.name).alias(f.name)
         for f in schema.fields
     ]
-    return rows.select(*keys, "pos", "_corrupt", *out)
+    return rows.select(*keys, F.coalesce("pos", F.lit(0)).alias("pos"), "_corrupt", *out)
 
 
 def _q(name: str) -> str:
