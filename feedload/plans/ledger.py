@@ -170,3 +170,24 @@ SELECT * FROM pairs p
 WHERE NOT EXISTS (SELECT 1 FROM load_ledger l
                   WHERE l.status = 'loaded' AND l.path = p.path AND l.target_table = p.target_table)
 """
+
+# Reference SQL of file_load_latency: arrival-to-first-load seconds per table and arrival day.
+FILE_LOAD_LATENCY_SQL = """
+WITH l AS (SELECT path, target_table, min("at") AS loaded_at FROM load_ledger WHERE status = 'loaded' GROUP BY ALL),
+a AS (SELECT path, min(arrived_at) AS arrived_at FROM feed_files GROUP BY path)
+SELECT target_table, CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day, count(*) AS loads,
+       avg((epoch_us(loaded_at) - epoch_us(arrived_at)) / 1000000.0) AS avg_latency_s,
+       max((epoch_us(loaded_at) - epoch_us(arrived_at)) / 1000000.0) AS max_latency_s
+FROM l JOIN a USING (path) GROUP BY ALL
+"""
+
+# Reference SQL of normalize_file_uris: canonical URI per file and the tables loaded under any scheme.
+NORMALIZE_FILE_URIS_SQL = """
+WITH c AS (
+  SELECT regexp_replace(path, '^s3[an]://', 's3://') AS canonical_path,
+         list_sort(list(DISTINCT target_table)) AS loaded_tables
+  FROM load_ledger WHERE status = 'loaded' GROUP BY 1)
+SELECT f.file_id, f.path, regexp_replace(f.path, '^s3[an]://', 's3://') AS canonical_path,
+       coalesce(c.loaded_tables, []::VARCHAR[]) AS loaded_tables
+FROM feed_files f LEFT JOIN c ON c.canonical_path = regexp_replace(f.path, '^s3[an]://', 's3://')
+"""

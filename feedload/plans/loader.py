@@ -336,7 +336,8 @@ class Loader:
 
     def _evolve_and_write(self, plans: list[RoutePlan], judged: DataFrame) -> list[DataFrame]:
         """Change each table once, then write all routes' loadable rows concurrently."""
-        ok = judged.where("ok").select("route_key", "schema_key", "rows").distinct().collect()
+        # One row per (route, file schema): bounded by schema variety, not by the number of files.
+        ok = judged.where("ok").groupBy("route_key", "schema_key").agg(F.max("rows").alias("rows")).collect()
         ok_keys: dict[str, set[str]] = {}
         has_rows: set[str] = set()
         for r in ok:

@@ -107,3 +107,15 @@ SELECT f.file_id, f.path, f.arrived_at,
 FROM feed_files f
 WHERE NOT EXISTS (SELECT 1 FROM feed_routes r WHERE strpos(f.path, r.dir) > 0)
 """
+
+# Reference SQL of feed_freshness: per route, files, newest arrival and largest lag behind the folder hour.
+FEED_FRESHNESS_SQL = r"""
+WITH m AS (
+  SELECT r.route_id, f.file_id, f.arrived_at,
+         try_strptime(regexp_extract(f.path, '/(\d{4}/\d{2}/\d{2}/\d{2})/', 1), '%Y/%m/%d/%H') AS hour
+  FROM feed_routes r JOIN feed_files f ON strpos(f.path, r.dir) > 0)
+SELECT r.route_id, r.target_table, count(m.file_id) AS files, max(m.arrived_at) AS last_arrival,
+       CAST(floor(max(epoch_us(timezone('UTC', m.arrived_at)) - epoch_us(m.hour)) / 1000000.0) AS BIGINT) AS max_lag_seconds
+FROM feed_routes r LEFT JOIN m USING (route_id)
+GROUP BY r.route_id, r.target_table
+"""

@@ -4,21 +4,30 @@ The statements live beside the code of each query; this module only
 collects them for comparison runs (DuckDB over the same tables).
 """
 
-from feedload.plans.ledger import (
-    LEDGER_CURRENT_STATUS_SQL,
-    PENDING_REPLAYS_SQL,
-    SELECT_NEW_FILES_SQL,
-    STUCK_LOADS_SQL,
-)
-from feedload.plans.monitor import LIST_UNROUTED_FILES_SQL, VOLUME_BY_ROUTE_DAY_SQL
-from feedload.sources.routing import ROUTE_FILES_SQL
+from feedload.plans import ledger, monitor, reports
+from feedload.sources import routing
 
 ORACLE_SQL = {
-    "route_files": ROUTE_FILES_SQL,
-    "volume_by_route_day": VOLUME_BY_ROUTE_DAY_SQL,
-    "list_unrouted_files": LIST_UNROUTED_FILES_SQL,
-    "pending_replays": PENDING_REPLAYS_SQL,
-    "stuck_loads": STUCK_LOADS_SQL,
-    "ledger_current_status": LEDGER_CURRENT_STATUS_SQL,
-    "select_new_files": SELECT_NEW_FILES_SQL,
+    "route_files": routing.ROUTE_FILES_SQL,
+    "volume_by_route_day": monitor.VOLUME_BY_ROUTE_DAY_SQL,
+    "list_unrouted_files": monitor.LIST_UNROUTED_FILES_SQL,
+    "feed_freshness": monitor.FEED_FRESHNESS_SQL,
+    "pending_replays": ledger.PENDING_REPLAYS_SQL,
+    "stuck_loads": ledger.STUCK_LOADS_SQL,
+    "ledger_current_status": ledger.LEDGER_CURRENT_STATUS_SQL,
+    "select_new_files": ledger.SELECT_NEW_FILES_SQL,
+    "file_load_latency": ledger.FILE_LOAD_LATENCY_SQL,
+    "normalize_file_uris": ledger.NORMALIZE_FILE_URIS_SQL,
+    "events_per_day_and_type": reports.EVENTS_PER_DAY_AND_TYPE_SQL,
+    "timestamp_parse_failures": reports.TIMESTAMP_PARSE_FAILURES_SQL,
+    "late_events": reports.LATE_EVENTS_SQL,
+    "parse_iso_millis": reports.PARSE_ISO_MILLIS_SQL,
+    "parse_iso_seconds": reports.PARSE_ISO_SECONDS_SQL,
+    "extract_article_id": reports.EXTRACT_ARTICLE_ID_SQL,
+    "extract_video_id": reports.EXTRACT_VIDEO_ID_SQL,
+    "reader_opens_per_article_day": reports.READER_OPENS_PER_ARTICLE_DAY_SQL,
+    "top_articles": reports.TOP_ARTICLES_SQL,
+    "find_duplicate_events": reports.FIND_DUPLICATE_EVENTS_SQL,
+    "email_events_per_day": reports.EMAIL_EVENTS_PER_DAY_SQL,
+    "epoch_to_timestamp": reports.EPOCH_TO_TIMESTAMP_SQL,
 }

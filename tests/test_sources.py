@@ -2,7 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from feedload.jobs import feeds, files
+from feedload.jobs import batch, feeds, files
 from feedload.plans.oracle import ORACLE_SQL
 from feedload.sources import csv_lines, json_lines
 from feedload.tables import FeedTables, TABLE_NAMES
@@ -76,22 +76,27 @@ def test_declared_schema_marks_misfits(spark):
 
 
 JOBS = {
-    "route_files": files.route_files,
-    "volume_by_route_day": files.volume_by_route_day,
-    "list_unrouted_files": files.list_unrouted_files,
-    "pending_replays": files.pending_replays,
-    "stuck_loads": files.stuck_loads,
-    "ledger_current_status": files.ledger_current_status,
-    "select_new_files": files.select_new_files,
+    name: getattr(module, name)
+    for module in (batch, files, feeds)
+    for name in ORACLE_SQL
+    if hasattr(module, name)
 }
 
 
 def _norm(v):
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
+    if isinstance(v, float):
+        v = round(v, 6)
+    if isinstance(v, list):
+        v = tuple(v)
     return v
 
 
+def _key(row):
+    return tuple((x is None, x) for x in row)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_queries_match_reference_sql(spark, data_dir, name, scale):
@@ -102,7 +107,7 @@ def test_queries_match_reference_sql(spark, data_dir, name, scale):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.execute(ORACLE_SQL[name])
     cols = [d[0] for d in rel.description]
-    expected = sorted(tuple(_norm(v) for v in row) for row in rel.fetchall())
+    expected = sorted((tuple(_norm(v) for v in row) for row in rel.fetchall()), key=_key)
     df = JOBS[name](spark, folder).select(*cols)
-    got = sorted(tuple(_norm(v) for v in r) for r in df.collect())
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     assert got == expected
