@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
+# A number token whose fraction digits are all zeros (12.0, -3.000), as a member or element value.
+WHOLE_FRACTION_PATTERN = r"(?<lead>[:\[,]\s*-?\d+\.\d*?)0+(?=\s*[,\]}])"
+
 _SHAPE_BLANK, _SHAPE_OBJECT, _SHAPE_ARRAY, _SHAPE_CORRUPT = "blank", "object", "array", "corrupt"
 
 
@@ -35,10 +38,23 @@ def _first_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^\s*(\S)", 1)
 
 
+def inference_text(body: Column) -> Column:
+    """The line text as seen by type inference.
+
+    The variant parser keeps ``12.0`` as an integral decimal, while the JSON
+    reader types any number written with a fraction as ``double``. Ending
+    an all-zero fraction with a 1 keeps the number's kind and changes
+    nothing else that inference looks at (inside strings it only changes
+    digits, and the value stays a string). Data is always parsed from the
+    original text.
+    """
+    return F.regexp_replace(body, WHOLE_FRACTION_PATTERN, "${lead}1")
+
+
 def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed variant ``_v`` and the line shape ``_shape``."""
+    """Add the parsed variant ``_v`` (for inference) and the line shape ``_shape``."""
     b = F.col(body)
-    v = F.from_json(b, "variant")
+    v = F.from_json(inference_text(b), "variant")
     elems = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     all_objects = F.forall(elems, lambda x: F.startswith(F.schema_of_variant(x), F.lit("OBJECT")))
     first = _first_char(b)

@@ -12,6 +12,7 @@ ODD_LINES = [
     '{"a":1,"b":{"c":"x"}}', '{"a":1.5}{"b":2}', '[{"a":2},{"z":true}]', "", "   ", '{"a":', "5", "null",
     '{"e":{}}', '{"f":[{}]}', '{"g":[]}', '{"h":null}', '{"i":12345678901234567890}', '{"j":1e5}',
     '{"k":[1,"x"]}', '{"b":"str"}', '{"l":[1,2.5]}', '[]', '[1,2]', '{"m":{"n":{"o":[{"p":1}]}}}',
+    '{"w":12.0}', '{"w":5}', '{"x":[1.0, 2]}', '{"y":-0.0}', '{"s":"t:1.0,"}', '{"big":9223372036854775808}',
 ]
 
 
