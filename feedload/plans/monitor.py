@@ -30,7 +30,9 @@ def volume_by_route_day(files: DataFrame, lines: DataFrame, routes: DataFrame) -
     are left out.
     """
     routed = route_files(files, routes, ["dir", "target_table"])
-    counts = line_counts(lines, routed)
+    # Nearly every file is routed, so count lines per file first: the partial aggregate
+    # shrinks the largest table to one row per file and task before anything shuffles.
+    counts = line_counts(lines)
     return (
         routed.join(counts, "file_id", "left")
         .groupBy("target_table", utc_date(F.col("arrived_at")).alias("arrival_day"))
