@@ -42,6 +42,7 @@ from feedload.plans.ledger import FAILED, LOADED, STARTED
 from feedload.session import new_run_id, quote_ident, stage
 from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
+from feedload.sources.feeds import spread
 from feedload.sources.routing import latest_listing, route_files, unrouted_files
 
 SKIPPED, UNROUTED, MISSING = "skipped", "unrouted", "missing"
@@ -165,7 +166,7 @@ class Loader:
             "route_key", "path", "file_id", "target_table", "load_id")
         if json_plans:
             json_ids = items.where(F.col("file_format") == "json").select("file_id").distinct()
-            recs = json_lines.variant_records(self.lines.join(json_ids, "file_id", "left_semi"), ["file_id"])
+            recs = json_lines.variant_records(spread(self.lines.join(json_ids, "file_id", "left_semi")), ["file_id"])
             per_file = stage(json_lines.infer_schemas(recs, ["file_id"]))
             corrupt = F.coalesce(F.col("corrupt_records"), F.lit(0)) > 0
             files = files.join(per_file, "file_id", "left").select(
@@ -285,7 +286,7 @@ class Loader:
         merged = json_lines.reader_schema(raw, corrupt)
         gfiles = files.where((F.col("route_key") == plan.route_key) & F.col("schema_key").isin(group)).select(
             "file_id", "schema_key")
-        glines = self.lines.join(gfiles.select("file_id"), "file_id", "left_semi")
+        glines = spread(self.lines.join(gfiles.select("file_id"), "file_id", "left_semi"))
         parsed = json_lines.parse_records(glines, merged, ["file_id"]).drop("pos", "_corrupt")
         normalized = self._normalize(parsed, plan.chain)
         plan.parts.append((normalized, group))

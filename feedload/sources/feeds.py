@@ -26,4 +26,17 @@ def file_routes(files: DataFrame, routes: DataFrame, formats=("json",), transfor
 
 def lines_of(lines: DataFrame, routed: DataFrame) -> DataFrame:
     """Lines of the routed files; a line of a file matched by several routes counts once."""
-    return lines.join(routed.select("file_id").distinct(), "file_id", "left_semi")
+    return spread(lines.join(routed.select("file_id").distinct(), "file_id", "left_semi"))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread CPU-heavy line parsing over all cores when the scan yields too few splits.
+
+    A large input already arrives in many splits and is left alone (no
+    shuffle); a small one read from a few row groups would otherwise parse
+    in a handful of tasks.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines

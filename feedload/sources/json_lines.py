@@ -51,10 +51,15 @@ def inference_text(body: Column) -> Column:
     return F.regexp_replace(body, WHOLE_FRACTION_PATTERN, "${lead}1")
 
 
-def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed variant ``_v`` (for inference) and the line shape ``_shape``."""
+def classify_lines(lines: DataFrame, body: str = "body", for_types: bool = True) -> DataFrame:
+    """Add the parsed variant ``_v`` and the line shape ``_shape``.
+
+    With ``for_types`` the variant is parsed from ``inference_text`` so its
+    number types follow the JSON reader; shapes and validity are the same
+    either way.
+    """
     b = F.col(body)
-    v = F.from_json(inference_text(b), "variant")
+    v = F.from_json(inference_text(b) if for_types else b, "variant")
     elems = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     all_objects = F.forall(elems, lambda x: F.startswith(F.schema_of_variant(x), F.lit("OBJECT")))
     first = _first_char(b)
@@ -68,12 +73,12 @@ def classify_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     return lines.withColumn("_v", v).withColumn("_shape", shape)
 
 
-def variant_records(lines: DataFrame, keys: list[str], body: str = "body") -> DataFrame:
+def variant_records(lines: DataFrame, keys: list[str], body: str = "body", for_types: bool = True) -> DataFrame:
     """One row per record: keys, ``pos``, ``corrupt`` and the record as a variant ``rec``.
 
     Corrupt lines give one record with a null ``rec``; blank lines give none.
     """
-    c = classify_lines(lines.select(*keys, body), body)
+    c = classify_lines(lines.select(*keys, body), body, for_types)
     elems = (
         F.when(F.col("_shape") == _SHAPE_OBJECT, F.array(F.col("_v")))
         .when(F.col("_shape") == _SHAPE_ARRAY, F.try_variant_get(F.col("_v"), "$", "array<variant>"))
@@ -88,7 +93,7 @@ def variant_records(lines: DataFrame, keys: list[str], body: str = "body") -> Da
 
 def record_frame(lines: DataFrame, keys: list[str], body: str = "body") -> DataFrame:
     """Records of JSON lines: keys, ``pos``, ``corrupt`` and ``corrupt_record`` (the line, if corrupt)."""
-    c = classify_lines(lines.select(*keys, body), body)
+    c = classify_lines(lines.select(*keys, body), body, for_types=False)
     n = (
         F.when(F.col("_shape") == _SHAPE_OBJECT, F.lit(1))
         .when(F.col("_shape") == _SHAPE_ARRAY, F.array_size(F.try_variant_get(F.col("_v"), "$", "array<variant>")))
@@ -279,7 +284,7 @@ def parse_with_declared_schema(lines: DataFrame, schema: T.StructType, keys: lis
     exactly, case included; undeclared keys are ignored, missing ones null.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    c = classify_lines(lines.select(*keys, body), body)
+    c = classify_lines(lines.select(*keys, body), body, for_types=False)
     elems = (
         F.when(F.col("_shape") == _SHAPE_OBJECT, F.array(F.col(body)))
         .when(
