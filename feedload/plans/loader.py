@@ -39,7 +39,7 @@ from feedload.operators.presets import preset_chain
 from feedload.operators.reshape import apply_chain
 from feedload.plans import evolve
 from feedload.plans.ledger import FAILED, LOADED, STARTED
-from feedload.session import new_run_id, quote_ident, stage
+from feedload.session import new_run_id, quote_ident, release, stage
 from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
 from feedload.sources.feeds import spread
@@ -112,6 +112,12 @@ class Loader:
         self.lines = lines
         self.clock = clock
         self.run_id = new_run_id()
+        self._staged: list[DataFrame] = []
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        staged = stage(df)
+        self._staged.append(staged)
+        return staged
 
     # -- public -----------------------------------------------------------
 
@@ -125,12 +131,12 @@ class Loader:
         if "load_id" not in items.columns:
             items = items.withColumn("load_id", F.concat_ws("-", F.lit(self.run_id), F.col("target_table")))
         route_key = F.concat_ws("|", "target_table", "file_format", F.to_json("transformers"))
-        items = stage(items.withColumn("route_key", route_key))
+        items = self._stage(items.withColumn("route_key", route_key))
         outcomes = []
         if skip_loaded:
             done = self.wh.table("load_ledger").where(F.col("status") == LOADED).select("path", "target_table").distinct()
             outcomes.append(self._skipped(items.join(done, ["path", "target_table"], "left_semi")))
-            items = stage(items.join(done, ["path", "target_table"], "left_anti"))
+            items = self._stage(items.join(done, ["path", "target_table"], "left_anti"))
         self._ledger(items.select("path", "target_table", "load_id", F.lit(STARTED).alias("status"),
                                   F.lit(None).cast("string").alias("error")))
 
@@ -155,7 +161,10 @@ class Loader:
         out = outcomes[0] if outcomes else self.spark.createDataFrame([], OUTCOME_SCHEMA)
         for o in outcomes[1:]:
             out = out.unionByName(o)
-        return stage(out)
+        out = stage(out)
+        release(*self._staged)
+        self._staged = []
+        return out
 
     # -- judging ------------------------------------------------------------
 
@@ -167,7 +176,7 @@ class Loader:
         if json_plans:
             json_ids = items.where(F.col("file_format") == "json").select("file_id").distinct()
             recs = json_lines.variant_records(spread(self.lines.join(json_ids, "file_id", "left_semi")), ["file_id"])
-            per_file = stage(json_lines.infer_schemas(recs, ["file_id"]))
+            per_file = self._stage(json_lines.infer_schemas(recs, ["file_id"]))
             corrupt = F.coalesce(F.col("corrupt_records"), F.lit(0)) > 0
             files = files.join(per_file, "file_id", "left").select(
                 "route_key", "path", "file_id", "target_table", "load_id",
@@ -181,7 +190,7 @@ class Loader:
             F.when(F.col("route_key").isin([p.route_key for p in plans if p.file_format == "csv"]), F.lit(CSV_KEY))
             .otherwise(F.col("schema_key")),
         )
-        files = stage(files)
+        files = self._stage(files)
 
         pairs = files.where((F.col("records") > 0) | (F.col("schema_key") == CSV_KEY)).select(
             "route_key", "schema_key").distinct().collect()
@@ -216,7 +225,7 @@ class Loader:
             F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
             F.coalesce("schema_error", "data_error").alias("error"),
         ).withColumn("ok", F.col("error").isNull())
-        return stage(judged)
+        return self._stage(judged)
 
     def _judge(self, key: str, chain, layout) -> SchemaVerdict:
         v = SchemaVerdict(key)
@@ -428,7 +437,7 @@ class Loader:
         verdicts = verdict_parts[0].select(*cols)
         for v in verdict_parts[1:]:
             verdicts = verdicts.unionByName(v.select(*cols))
-        verdicts = stage(verdicts)
+        verdicts = self._stage(verdicts)
         self._ledger(verdicts.select(
             "path", "target_table", "load_id",
             F.when(F.col("ok"), F.lit(LOADED)).otherwise(F.lit(FAILED)).alias("status"),

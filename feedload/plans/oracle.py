@@ -30,4 +30,6 @@ ORACLE_SQL = {
     "find_duplicate_events": reports.FIND_DUPLICATE_EVENTS_SQL,
     "email_events_per_day": reports.EMAIL_EVENTS_PER_DAY_SQL,
     "epoch_to_timestamp": reports.EPOCH_TO_TIMESTAMP_SQL,
+    "null_rate_profile": reports.NULL_RATE_PROFILE_SQL,
+    "bound_strings": reports.BOUND_STRINGS_SQL,
 }

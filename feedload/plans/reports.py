@@ -310,3 +310,47 @@ SELECT sg_event_id, CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
                          THEN to_timestamp("timestamp") END AS "timestamp"
 FROM email_events
 """
+
+# Flattened tracking leaves as DuckDB expressions: (column, expression, kind of value).
+_TRACKING_LEAVES = [
+    ("keen__id", "keen.id", "string"),
+    ("keen__timestamp", 'keen."timestamp"', "string"),
+    ("keen__created_at", "keen.created_at", "string"),
+    ("event_type", "event_type", "string"),
+    ("user__id", '"user".id', "number"),
+    ("user__geo__city", '"user".geo.city', "string"),
+    ("user__geo__country", '"user".geo.country', "string"),
+    ("page__url", "page.url", "string"),
+    ("page__title", "page.title", "string"),
+    ("page__referrer", "page.referrer", "string"),
+    ("tags", "tags", "array"),
+    ("active_ab_tests__layout", "active_ab_tests.layout", "string"),
+    ("active_ab_tests__mock-test", 'active_ab_tests."mock-test"', "string"),
+    ("value", '"value"', "number"),
+    ("received_at", "received_at", "time"),
+]
+
+
+def _null_rate_branch(name: str, expr: str, kind: str) -> str:
+    empty = {"string": f"trim({expr}) = ''", "array": f"len({expr}) = 0"}.get(kind, "false")
+    return (
+        f"SELECT collection, '{name}' AS \"column\", count(*) AS rows, count(*) - count({expr}) AS nulls, "
+        f"count(*) FILTER (WHERE {empty}) AS empties, (count(*) - count({expr})) / count(*) AS null_rate "
+        f"FROM tracking_events GROUP BY collection"
+    )
+
+
+# Reference SQL of null_rate_profile: nulls and empties per collection and flattened column.
+NULL_RATE_PROFILE_SQL = "\nUNION ALL\n".join(_null_rate_branch(*leaf) for leaf in _TRACKING_LEAVES)
+
+# Reference SQL of bound_strings: normalized tracking strings wider than 8192 UTF-8 bytes.
+BOUND_STRINGS_SQL = (
+    "SELECT event_id, \"column\", max(b) AS bytes FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT event_id, '{name}' AS \"column\", strlen({expr}) AS b FROM tracking_events"
+        for name, expr, kind in _TRACKING_LEAVES
+        if kind == "string" and not name.startswith("keen__") and name != "active_ab_tests__mock-test"
+    )
+    + "\nUNION ALL\nSELECT event_id, 'collection' AS \"column\", strlen(collection) AS b FROM tracking_events"
+    + "\n) WHERE b > 8192 GROUP BY ALL"
+)

@@ -41,6 +41,12 @@ def stage(df: DataFrame) -> DataFrame:
     return staged
 
 
+def release(*frames: DataFrame) -> None:
+    """Drop cached blocks of staged intermediates once their consumers are materialized."""
+    for df in frames:
+        df.unpersist(blocking=False)
+
+
 def new_run_id() -> str:
     """A fresh identifier for one load run (used in load ids and databases)."""
     return uuid.uuid4().hex[:12]

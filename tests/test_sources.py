@@ -2,7 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from feedload.jobs import batch, feeds, files
+from feedload.jobs import batch, evolution, feeds, files
 from feedload.plans.oracle import ORACLE_SQL
 from feedload.sources import csv_lines, json_lines
 from feedload.tables import FeedTables, TABLE_NAMES
@@ -78,7 +78,7 @@ def test_declared_schema_marks_misfits(spark):
 
 JOBS = {
     name: getattr(module, name)
-    for module in (batch, files, feeds)
+    for module in (batch, files, feeds, evolution)
     for name in ORACLE_SQL
     if hasattr(module, name)
 }
