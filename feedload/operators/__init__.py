@@ -3,6 +3,7 @@
 from feedload.operators.reshape import (
     FlattenCollisionError,
     apply_chain,
+    declare_string_width,
     drop_columns,
     explode_records,
     fill_null_strings,
@@ -23,6 +24,7 @@ __all__ = [
     "FlattenCollisionError",
     "PRESETS",
     "apply_chain",
+    "declare_string_width",
     "drop_columns",
     "explode_records",
     "fill_null_strings",

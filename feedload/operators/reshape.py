@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedload.operators.projection import (
     FlattenCollisionError,
@@ -128,3 +128,19 @@ def apply_chain(df: DataFrame, steps: Sequence[Transformer]) -> DataFrame:
 def nullable_schema(schema: StructType) -> StructType:
     """The same schema with every top-level field nullable."""
     return StructType([StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
+def declare_string_width(df: DataFrame, width: int = 8192) -> DataFrame:
+    """Declare every top-level string column ``width`` wide in its metadata (``maxlength``).
+
+    Warehouse connectors read this to size ``VARCHAR`` columns. Values are
+    not truncated: over-wide values are found by ``over_wide_strings`` and
+    fail their load instead.
+    """
+    out = []
+    for f in df.schema.fields:
+        c = F.col(quote_ident(f.name))
+        if isinstance(f.dataType, StringType):
+            c = c.alias(f.name, metadata={**(f.metadata or {}), "maxlength": width})
+        out.append(c)
+    return df.select(*out)

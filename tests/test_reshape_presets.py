@@ -96,3 +96,10 @@ def test_apply_chain_composes(spark):
     drop = lambda d: d.drop("b")
     assert reshape.apply_chain(df, []).collect() == df.collect()
     assert reshape.apply_chain(df, [add, drop]).collect() == drop(add(df)).collect()
+
+
+def test_declare_string_width_keeps_values(spark):
+    df = spark.createDataFrame([("x" * 9000, 1)], "s string, n int")
+    out = reshape.declare_string_width(df)
+    assert out.schema["s"].metadata == {"maxlength": 8192} and out.schema["n"].metadata == {}
+    assert len(out.first().s) == 9000
