@@ -32,4 +32,5 @@ ORACLE_SQL = {
     "epoch_to_timestamp": reports.EPOCH_TO_TIMESTAMP_SQL,
     "null_rate_profile": reports.NULL_RATE_PROFILE_SQL,
     "bound_strings": reports.BOUND_STRINGS_SQL,
+    "dedupe_email_events": reports.DEDUPE_EMAIL_EVENTS_SQL,
 }

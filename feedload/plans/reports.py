@@ -354,3 +354,25 @@ BOUND_STRINGS_SQL = (
     + "\nUNION ALL\nSELECT event_id, 'collection' AS \"column\", strlen(collection) AS b FROM tracking_events"
     + "\n) WHERE b > 8192 GROUP BY ALL"
 )
+
+# Reference SQL of dedupe_email_events: one normalized row per event id, first by time (nulls last), then by value.
+DEDUPE_EMAIL_EVENTS_SQL = """
+WITH n AS (
+  SELECT sg_event_id, event, email,
+    CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN to_timestamp("timestamp") END AS "timestamp",
+    CASE WHEN category IS NULL OR len(category) = 0 THEN '[]'
+         ELSE to_json(list_transform(category, lambda x: coalesce(x, 'null'))) END AS category,
+    url, url_offset."index" AS url_offset__index, url_offset."type" AS url_offset__type,
+    useragent, ip, reason, sg_message_id
+  FROM email_events),
+r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY sg_event_id
+    ORDER BY "timestamp" IS NULL, "timestamp", event NULLS FIRST, email NULLS FIRST, category NULLS FIRST,
+             url NULLS FIRST, url_offset__index NULLS FIRST, url_offset__type NULLS FIRST, useragent NULLS FIRST,
+             ip NULLS FIRST, reason NULLS FIRST, sg_message_id NULLS FIRST) AS rn
+  FROM n)
+SELECT sg_event_id, event, email, "timestamp", category, url, url_offset__index, url_offset__type,
+       useragent, ip, reason, sg_message_id
+FROM r WHERE rn = 1
+"""
