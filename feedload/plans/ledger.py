@@ -129,7 +129,7 @@ def file_load_latency(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL of pending_replays: pairs with a failed or started row and no loaded row.
+# Equivalent DuckDB SQL of pending_replays: pairs with a failed or started row and no loaded row.
 PENDING_REPLAYS_SQL = """
 SELECT path, target_table,
        arg_max(status, ("at", entry_id)) AS last_status,
@@ -140,7 +140,7 @@ GROUP BY path, target_table
 HAVING bool_or(status IN ('failed', 'started')) AND NOT bool_or(status = 'loaded')
 """
 
-# Reference SQL of stuck_loads: load ids that started and never ended.
+# Equivalent DuckDB SQL of stuck_loads: load ids that started and never ended.
 STUCK_LOADS_SQL = """
 SELECT load_id,
        arg_min(path, ("at", entry_id)) FILTER (WHERE status = 'started') AS path,
@@ -151,7 +151,7 @@ GROUP BY load_id
 HAVING bool_or(status = 'started') AND NOT bool_or(status IN ('loaded', 'failed'))
 """
 
-# Reference SQL of ledger_current_status: latest state of every (path, table).
+# Equivalent DuckDB SQL of ledger_current_status: latest state of every (path, table).
 LEDGER_CURRENT_STATUS_SQL = """
 SELECT path, target_table,
        CASE WHEN bool_or(status = 'loaded') THEN 'loaded' ELSE arg_max(status, ("at", entry_id)) END AS status,
@@ -160,7 +160,7 @@ FROM load_ledger
 GROUP BY path, target_table
 """
 
-# Reference SQL of select_new_files: routed pairs without a loaded ledger row.
+# Equivalent DuckDB SQL of select_new_files: routed pairs without a loaded ledger row.
 SELECT_NEW_FILES_SQL = """
 WITH pairs AS (
   SELECT f.path, r.target_table, max(f.arrived_at) AS arrived_at, count(*) AS files
@@ -171,7 +171,7 @@ WHERE NOT EXISTS (SELECT 1 FROM load_ledger l
                   WHERE l.status = 'loaded' AND l.path = p.path AND l.target_table = p.target_table)
 """
 
-# Reference SQL of file_load_latency: arrival-to-first-load seconds per table and arrival day.
+# Equivalent DuckDB SQL of file_load_latency: arrival-to-first-load seconds per table and arrival day.
 FILE_LOAD_LATENCY_SQL = """
 WITH l AS (SELECT path, target_table, min("at") AS loaded_at FROM load_ledger WHERE status = 'loaded' GROUP BY ALL),
 a AS (SELECT path, min(arrived_at) AS arrived_at FROM feed_files GROUP BY path)
@@ -181,7 +181,7 @@ SELECT target_table, CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day, c
 FROM l JOIN a USING (path) GROUP BY ALL
 """
 
-# Reference SQL of normalize_file_uris: canonical URI per file and the tables loaded under any scheme.
+# Equivalent DuckDB SQL of normalize_file_uris: canonical URI per file and the tables loaded under any scheme.
 NORMALIZE_FILE_URIS_SQL = """
 WITH c AS (
   SELECT regexp_replace(path, '^s3[an]://', 's3://') AS canonical_path,

@@ -90,7 +90,7 @@ def unrouted_with_lines(files: DataFrame, lines: DataFrame, routes: DataFrame) -
     )
 
 
-# Reference SQL of volume_by_route_day: files, lines and bytes per table and UTC arrival day.
+# Equivalent DuckDB SQL of volume_by_route_day: files, lines and bytes per table and UTC arrival day.
 VOLUME_BY_ROUTE_DAY_SQL = """
 WITH lc AS (SELECT file_id, count(*) AS n FROM feed_lines GROUP BY file_id),
 routed AS (
@@ -102,7 +102,7 @@ FROM routed LEFT JOIN lc USING (file_id)
 GROUP BY target_table, arrival_day
 """
 
-# Reference SQL of list_unrouted_files: files no route folder occurs in, with their line counts.
+# Equivalent DuckDB SQL of list_unrouted_files: files no route folder occurs in, with their line counts.
 LIST_UNROUTED_FILES_SQL = """
 SELECT f.file_id, f.path, f.arrived_at,
        (SELECT count(*) FROM feed_lines l WHERE l.file_id = f.file_id) AS lines
@@ -110,7 +110,7 @@ FROM feed_files f
 WHERE NOT EXISTS (SELECT 1 FROM feed_routes r WHERE strpos(f.path, r.dir) > 0)
 """
 
-# Reference SQL of feed_freshness: per route, files, newest arrival and largest lag behind the folder hour.
+# Equivalent DuckDB SQL of feed_freshness: per route, files, newest arrival and largest lag behind the folder hour.
 FEED_FRESHNESS_SQL = r"""
 WITH m AS (
   SELECT r.route_id, f.file_id, f.arrived_at,

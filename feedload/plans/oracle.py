@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result SQL states directly, by query name.
+"""Equivalent DuckDB SQL of the queries whose result plain SQL can state, by query name.
 
 The statements live beside the code of each query; this module only
 collects them for comparison runs (DuckDB over the same tables).

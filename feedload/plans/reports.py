@@ -194,7 +194,7 @@ def find_duplicate_events(tracking: DataFrame, key: str = "event_id", received:
 
 
 # DuckDB text of "ISO-8601 with a 1-3 digit fraction and an offset, as a UTC timestamp cut to seconds",
-# for a column written as {x}; used by the reference SQL below.
+# for a column written as {x}; used by the equivalent SQL below.
 _ISO_MILLIS_DUCKDB = r"""(CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,3}}(Z|[+-]\d{{2}}:\d{{2}})')
   THEN try_cast(replace(substr({x}, 1, 19), 'T', ' ') AS TIMESTAMP)
      - CASE WHEN {x} LIKE '%Z' THEN to_minutes(0)
@@ -206,7 +206,7 @@ _ISO_SECONDS_DUCKDB = r"""(CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{
             ELSE to_minutes((CASE WHEN substr({x}, -6, 1) = '-' THEN -1 ELSE 1 END)
                  * (CAST(substr({x}, -5, 2) AS INTEGER) * 60 + CAST(substr({x}, -2, 2) AS INTEGER))) END END)"""
 
-# Reference SQL of events_per_day_and_type: tracking events per UTC day and event type.
+# Equivalent DuckDB SQL of events_per_day_and_type: tracking events per UTC day and event type.
 EVENTS_PER_DAY_AND_TYPE_SQL = f"""
 WITH n AS (
   SELECT coalesce(event_type, '') AS event_type, "user".id AS uid,
@@ -216,7 +216,7 @@ SELECT CAST(ts AS DATE) AS day, event_type, count(*) AS events, count(DISTINCT u
 FROM n GROUP BY ALL
 """
 
-# Reference SQL of timestamp_parse_failures: unparsable keen timestamps per collection and received day.
+# Equivalent DuckDB SQL of timestamp_parse_failures: unparsable keen timestamps per collection and received day.
 TIMESTAMP_PARSE_FAILURES_SQL = f"""
 SELECT collection, CAST(timezone('UTC', received_at) AS DATE) AS received_day,
        count(*) AS failures, min(keen."timestamp") AS example
@@ -225,7 +225,7 @@ WHERE keen."timestamp" IS NOT NULL AND {_ISO_MILLIS_DUCKDB.format(x='keen."times
 GROUP BY ALL
 """
 
-# Reference SQL of late_events: rows received over 24 hours after their event time.
+# Equivalent DuckDB SQL of late_events: rows received over 24 hours after their event time.
 LATE_EVENTS_SQL = f"""
 WITH t AS (
   SELECT collection, timezone('UTC', received_at) AS r, {_ISO_MILLIS_DUCKDB.format(x='keen."timestamp"')} AS e
@@ -236,25 +236,25 @@ FROM t WHERE e IS NOT NULL AND epoch_us(r) - epoch_us(e) > 86400000000
 GROUP BY ALL
 """
 
-# Reference SQL of parse_iso_millis: keen timestamps parsed and cut to seconds, row by row.
+# Equivalent DuckDB SQL of parse_iso_millis: keen timestamps parsed and cut to seconds, row by row.
 PARSE_ISO_MILLIS_SQL = f"""
 SELECT event_id, keen."timestamp" AS keen_timestamp, {_ISO_MILLIS_DUCKDB.format(x='keen."timestamp"')} AS ts
 FROM tracking_events
 """
 
-# Reference SQL of parse_iso_seconds: reader opening times parsed, one row per event.
+# Equivalent DuckDB SQL of parse_iso_seconds: reader opening times parsed, one row per event.
 PARSE_ISO_SECONDS_SQL = f"""
 WITH e AS (SELECT batch_id, generate_subscripts(events, 1) - 1 AS pos, unnest(events) AS ev FROM reader_batches)
 SELECT batch_id, pos, ev.openedAt AS openedAt, {_ISO_SECONDS_DUCKDB.format(x='ev.openedAt')} AS ts FROM e
 """
 
-# Reference SQL of extract_article_id: the article id of every reader event's URL.
+# Equivalent DuckDB SQL of extract_article_id: the article id of every reader event's URL.
 EXTRACT_ARTICLE_ID_SQL = """
 WITH e AS (SELECT batch_id, generate_subscripts(events, 1) - 1 AS pos, unnest(events) AS ev FROM reader_batches)
 SELECT batch_id, pos, ev.articleId AS articleId, regexp_extract(ev.articleId, 'articles/([0-9]*)/', 1) AS article_id FROM e
 """
 
-# Reference SQL of extract_video_id: the preview id of every reader event's URL.
+# Equivalent DuckDB SQL of extract_video_id: the preview id of every reader event's URL.
 EXTRACT_VIDEO_ID_SQL = """
 WITH e AS (SELECT batch_id, generate_subscripts(events, 1) - 1 AS pos, unnest(events) AS ev FROM reader_batches)
 SELECT batch_id, pos, ev.articleId AS articleId, regexp_extract(ev.articleId, '(?s)previews/(.*)', 1) AS video_id FROM e
@@ -270,27 +270,27 @@ n AS (
 o AS (SELECT * FROM n WHERE article_id <> '' AND ts IS NOT NULL)
 """
 
-# Reference SQL of reader_opens_per_article_day: opens per article and UTC day of distinct batches.
+# Equivalent DuckDB SQL of reader_opens_per_article_day: opens per article and UTC day of distinct batches.
 READER_OPENS_PER_ARTICLE_DAY_SQL = _READER_OPENS_DUCKDB + """
 SELECT article_id, CAST(ts AS DATE) AS day, count(*) AS opens, count(DISTINCT batch_id) AS batches
 FROM o GROUP BY ALL
 """
 
-# Reference SQL of top_articles: the ten most opened articles, ties by id.
+# Equivalent DuckDB SQL of top_articles: the ten most opened articles, ties by id.
 TOP_ARTICLES_SQL = _READER_OPENS_DUCKDB + """
 SELECT CAST(row_number() OVER (ORDER BY opens DESC, article_id) AS INTEGER) AS rank, article_id, opens
 FROM (SELECT article_id, count(*) AS opens FROM o GROUP BY article_id)
 ORDER BY opens DESC, article_id LIMIT 10
 """
 
-# Reference SQL of find_duplicate_events: events delivered more than once.
+# Equivalent DuckDB SQL of find_duplicate_events: events delivered more than once.
 FIND_DUPLICATE_EVENTS_SQL = """
 SELECT event_id, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received,
        count(DISTINCT (collection, keen, event_type, "user", page, tags, active_ab_tests, "value")) = 1 AS same_payload
 FROM tracking_events GROUP BY event_id HAVING count(*) > 1
 """
 
-# Reference SQL of email_events_per_day: normalized email events per day and kind, exact repeats once.
+# Equivalent DuckDB SQL of email_events_per_day: normalized email events per day and kind, exact repeats once.
 EMAIL_EVENTS_PER_DAY_SQL = """
 WITH n AS (
   SELECT DISTINCT sg_event_id, event, email,
@@ -304,7 +304,7 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, lower(trim(event)) AS event, co
 FROM n GROUP BY ALL
 """
 
-# Reference SQL of epoch_to_timestamp: email epochs as instants; out-of-range values null.
+# Equivalent DuckDB SQL of epoch_to_timestamp: email epochs as instants; out-of-range values null.
 EPOCH_TO_TIMESTAMP_SQL = """
 SELECT sg_event_id, CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
                          THEN to_timestamp("timestamp") END AS "timestamp"
@@ -340,10 +340,10 @@ def _null_rate_branch(name: str, expr: str, kind: str) -> str:
     )
 
 
-# Reference SQL of null_rate_profile: nulls and empties per collection and flattened column.
+# Equivalent DuckDB SQL of null_rate_profile: nulls and empties per collection and flattened column.
 NULL_RATE_PROFILE_SQL = "\nUNION ALL\n".join(_null_rate_branch(*leaf) for leaf in _TRACKING_LEAVES)
 
-# Reference SQL of bound_strings: normalized tracking strings wider than 8192 UTF-8 bytes.
+# Equivalent DuckDB SQL of bound_strings: normalized tracking strings wider than 8192 UTF-8 bytes.
 BOUND_STRINGS_SQL = (
     "SELECT event_id, \"column\", max(b) AS bytes FROM (\n"
     + "\nUNION ALL\n".join(
@@ -355,7 +355,7 @@ BOUND_STRINGS_SQL = (
     + "\n) WHERE b > 8192 GROUP BY ALL"
 )
 
-# Reference SQL of dedupe_email_events: one normalized row per event id, first by time (nulls last), then by value.
+# Equivalent DuckDB SQL of dedupe_email_events: one normalized row per event id, first by time (nulls last), then by value.
 DEDUPE_EMAIL_EVENTS_SQL = """
 WITH n AS (
   SELECT sg_event_id, event, email,

@@ -65,7 +65,7 @@ def line_counts(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
-# Reference SQL of route_files: each (file, route) where the route folder occurs in the path.
+# Equivalent DuckDB SQL of route_files: each (file, route) where the route folder occurs in the path.
 ROUTE_FILES_SQL = """
 SELECT f.file_id, f.path, r.route_id, r.target_table, r.file_format
 FROM feed_files f JOIN feed_routes r ON strpos(f.path, r.dir) > 0
