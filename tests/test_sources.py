@@ -100,7 +100,7 @@ def _key(row):
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_queries_match_reference_sql(spark, data_dir, name, scale):
+def test_queries_match_equivalent_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
