@@ -25,6 +25,18 @@ MOCK_TEST_FIELD = "active_ab_tests__mock-test"
 SMTP_ID_FIELDS = ("smtp-id", "smtp_id")
 
 
+def tracking_plan(schema: T.StructType) -> Projection:
+    """The tracking preset planned on a batch schema (see ``normalize_tracking_events``)."""
+    p = Projection.of(schema).flatten(prefixed_name).stringify()
+    keen = p.find("keen__timestamp", exact=True)
+    if keen is not None:
+        p = p.with_column("timestamp", lambda: parse_iso_millis(keen.make()), T.TimestampType()).drop(KEEN_FIELDS)
+    p = p.fill_strings()
+    if p.find(MOCK_TEST_FIELD, exact=True) is not None:
+        p = p.drop([MOCK_TEST_FIELD])
+    return p
+
+
 def normalize_tracking_events(df: DataFrame) -> DataFrame:
     """Tracking preset.
 
@@ -34,14 +46,15 @@ def normalize_tracking_events(df: DataFrame) -> DataFrame:
     every null string becomes ``""`` and the mock-test flag is dropped.
     Planned on the schema and applied as one projection.
     """
-    p = Projection.of(df).flatten(prefixed_name).stringify()
-    keen = p.find("keen__timestamp", exact=True)
-    if keen is not None:
-        p = p.with_column("timestamp", parse_iso_millis(keen.expr), T.TimestampType()).drop(KEEN_FIELDS)
-    p = p.fill_strings()
-    if p.find(MOCK_TEST_FIELD, exact=True) is not None:
-        p = p.drop([MOCK_TEST_FIELD])
-    return p.apply(df)
+    return tracking_plan(df.schema).apply(df)
+
+
+def email_plan(schema: T.StructType) -> Projection:
+    """The email preset planned on a batch schema (see ``normalize_email_events``)."""
+    p = Projection.of(schema).flatten(prefixed_name).stringify()
+    ts = p.require("timestamp")
+    p = p.with_column(ts.name, lambda: epoch_to_timestamp(ts.make()), T.TimestampType())
+    return p.drop(SMTP_ID_FIELDS)
 
 
 def normalize_email_events(df: DataFrame) -> DataFrame:
@@ -51,10 +64,37 @@ def normalize_email_events(df: DataFrame) -> DataFrame:
     ``timestamp`` into a timestamp in place and drop the relay id. Nulls
     are kept. A batch without ``timestamp`` fails.
     """
-    p = Projection.of(df).flatten(prefixed_name).stringify()
-    ts = p.require("timestamp")
-    p = p.with_column(ts.name, epoch_to_timestamp(ts.expr), T.TimestampType())
-    return p.drop(SMTP_ID_FIELDS).apply(df)
+    return email_plan(df.schema).apply(df)
+
+
+def exploded_schema(schema: T.StructType, column: str = "events") -> T.StructType:
+    """The schema after ``explode_records`` on ``column``: the array replaced by its element."""
+    fields = []
+    for f in schema.fields:
+        if f.name == column:
+            if not isinstance(f.dataType, T.ArrayType):
+                raise MissingColumnError(f"{column!r} is not an array")
+            fields.append(T.StructField(column, f.dataType.elementType, True))
+        else:
+            fields.append(f)
+    if all(f.name != column for f in schema.fields):
+        raise MissingColumnError(f"required column {column!r} is missing")
+    return T.StructType(fields)
+
+
+def reader_plan(schema: T.StructType) -> Projection:
+    """The reader preset planned on an already exploded batch schema."""
+    p = Projection.of(schema)
+    events = p.require("events")
+    names = {f.name.lower(): f.name for f in events.dtype.fields} if isinstance(events.dtype, T.StructType) else {}
+    if "articleid" not in names:
+        raise MissingColumnError("reader events need an articleId field")
+    key = names["articleid"]
+    p = p.with_column("article_id", lambda: extract_article_id(events.make().getField(key)), T.StringType())
+    p = p.with_column("video_id", lambda: extract_video_id(events.make().getField(key)), T.StringType())
+    p = p.flatten(leaf_name).stringify(["authors", "sections"])
+    opened = p.require("openedat")
+    return p.with_column("timestamp", lambda: parse_iso_seconds(opened.make()), T.TimestampType())
 
 
 def normalize_reader_events(df: DataFrame) -> DataFrame:
@@ -66,21 +106,8 @@ def normalize_reader_events(df: DataFrame) -> DataFrame:
     ``timestamp`` parsed from ``openedAt`` (kept). No null filling, no drops.
     A batch lacking any of these fields fails.
     """
-    exploded = explode_records(df, "events")
-    p = Projection.of(exploded)
-    events = p.require("events")
-    if not isinstance(events.dtype, T.StructType) or "articleid" not in {
-        f.name.lower() for f in events.dtype.fields
-    }:
-        raise MissingColumnError("reader events need an articleId field")
-    article = events.expr.getField(
-        next(f.name for f in events.dtype.fields if f.name.lower() == "articleid"))
-    p = p.with_column("article_id", extract_article_id(article), T.StringType())
-    p = p.with_column("video_id", extract_video_id(article), T.StringType())
-    p = p.flatten(leaf_name).stringify(["authors", "sections"])
-    opened = p.require("openedat")
-    p = p.with_column("timestamp", parse_iso_seconds(opened.expr), T.TimestampType())
-    return p.apply(exploded)
+    plan = reader_plan(exploded_schema(df.schema))
+    return plan.apply(explode_records(df, "events"))
 
 
 PRESETS: dict[str, Transformer] = {
@@ -90,6 +117,23 @@ PRESETS: dict[str, Transformer] = {
 }
 
 
+# Output schema of each preset for a given input schema, computed without Spark.
+PRESET_SCHEMAS = {
+    "tracking": lambda schema: tracking_plan(schema).schema(),
+    "email": lambda schema: email_plan(schema).schema(),
+    "reader": lambda schema: reader_plan(exploded_schema(schema)).schema(),
+}
+
+
+def chain_schema(names: Sequence[str] | None, schema: T.StructType) -> T.StructType:
+    """The schema a named chain of presets produces from ``schema``; raises when a preset rejects it."""
+    for name in names or []:
+        if name not in PRESET_SCHEMAS:
+            raise ValueError(f"unknown transformer {name!r}")
+        schema = PRESET_SCHEMAS[name](schema)
+    return schema
+
+
 def preset_chain(names: Sequence[str] | None) -> list[Transformer]:
     """The transformer chain a route names, in order."""
     chain = []

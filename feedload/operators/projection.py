@@ -1,11 +1,12 @@
 """Column-wise reshaping planned on the schema and applied as one ``select``.
 
-A ``Projection`` is the list of output columns of a step: name, expression
-(over the input DataFrame's columns), type and metadata. Flattening,
-stringifying, filling, dropping and adding columns only rewrite that list,
-so a whole preset becomes a single projection: Catalyst analyzes one
-``Project`` instead of one per step, which keeps planning cheap on deep
-plans and wide schemas.
+A ``Projection`` is the list of output columns of a step: name, type,
+metadata and a recipe that builds the column expression over the input
+DataFrame. Flattening, stringifying, filling, dropping and adding columns
+only rewrite that list, so a whole preset becomes a single projection:
+Catalyst analyzes one ``Project`` instead of one per step. Because the
+expressions are only built by ``apply``, the output schema of a preset can
+be computed from an input schema alone, in plain Python.
 """
 
 from __future__ import annotations
@@ -32,11 +33,23 @@ class MissingColumnError(ValueError):
 @dataclass(frozen=True)
 class OutColumn:
     name: str
-    expr: Column
+    make: Callable[[], Column]
     dtype: DataType
     metadata: dict = field(default_factory=dict)
     path: tuple = ()
 
+    @property
+    def expr(self) -> Column:
+        return self.make()
+
+
+def _top(name: str) -> Callable[[], Column]:
+    return lambda: F.col(quote_ident(name))
+
+
+def _field(parent: Callable[[], Column], key: str) -> Callable[[], Column]:
+    return lambda: parent().getField(key)
+
 
 def prefixed_name(path: Sequence[str]) -> str:
     """Flat name of a leaf: keys joined by ``__``; a ``.`` inside a key also becomes ``__``."""
@@ -58,7 +71,7 @@ class Projection:
     def of(cls, df_or_schema) -> "Projection":
         schema = df_or_schema.schema if isinstance(df_or_schema, DataFrame) else df_or_schema
         return cls([
-            OutColumn(f.name, F.col(quote_ident(f.name)), f.dataType, dict(f.metadata or {}), (f.name,))
+            OutColumn(f.name, _top(f.name), f.dataType, dict(f.metadata or {}), (f.name,))
             for f in schema.fields
         ])
 
@@ -85,7 +98,7 @@ class Projection:
         def walk(c: OutColumn) -> None:
             if isinstance(c.dtype, StructType):
                 for f in c.dtype.fields:
-                    walk(OutColumn("", c.expr.getField(f.name), f.dataType, {}, c.path + (f.name,)))
+                    walk(OutColumn("", _field(c.make, f.name), f.dataType, {}, c.path + (f.name,)))
             else:
                 out.append(replace(c, name=naming(c.path)))
 
@@ -113,14 +126,18 @@ class Projection:
         out = []
         for c in self.columns:
             if isinstance(c.dtype, ArrayType) and (wanted is None or c.name.lower() in wanted):
-                c = replace(c, expr=array_to_json_string(c.expr, c.dtype.elementType), dtype=StringType(), metadata={})
+                make = (lambda m, et: lambda: array_to_json_string(m(), et))(c.make, c.dtype.elementType)
+                c = replace(c, make=make, dtype=StringType(), metadata={})
             out.append(c)
         return Projection(out)
 
     def fill_strings(self, value: str = "") -> "Projection":
         """Null becomes ``value`` in string columns."""
+        def filled(m):
+            return lambda: F.coalesce(m(), F.lit(value))
+
         return Projection([
-            replace(c, expr=F.coalesce(c.expr, F.lit(value))) if isinstance(c.dtype, StringType) else c
+            replace(c, make=filled(c.make)) if isinstance(c.dtype, StringType) else c
             for c in self.columns
         ])
 
@@ -129,22 +146,22 @@ class Projection:
         gone = {n.lower() for n in names}
         return Projection([c for c in self.columns if c.name.lower() not in gone])
 
-    def with_column(self, name: str, expr: Column, dtype: DataType) -> "Projection":
-        """Replace the column of that name in place, or append it."""
+    def with_column(self, name: str, make: Callable[[], Column], dtype: DataType) -> "Projection":
+        """Replace the column of that name in place, or append it; ``make`` builds its expression."""
         out, done = [], False
         for c in self.columns:
             if c.name.lower() == name.lower() and not done:
-                out.append(OutColumn(name, expr, dtype, {}, (name,)))
+                out.append(OutColumn(name, make, dtype, {}, (name,)))
                 done = True
             else:
                 out.append(c)
         if not done:
-            out.append(OutColumn(name, expr, dtype, {}, (name,)))
+            out.append(OutColumn(name, make, dtype, {}, (name,)))
         return Projection(out)
 
     def schema(self) -> StructType:
         return StructType([StructField(c.name, c.dtype, True, c.metadata) for c in self.columns])
 
     def apply(self, df: DataFrame) -> DataFrame:
-        return df.select(*[c.expr.alias(c.name, metadata=c.metadata) if c.metadata else c.expr.alias(c.name)
+        return df.select(*[c.make().alias(c.name, metadata=c.metadata) if c.metadata else c.make().alias(c.name)
                            for c in self.columns])

@@ -35,14 +35,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedload.operators.presets import preset_chain
+from feedload.operators.presets import chain_schema, preset_chain
+from feedload.operators.projection import FlattenCollisionError, MissingColumnError
 from feedload.operators.reshape import apply_chain
 from feedload.plans import evolve
 from feedload.plans.ledger import FAILED, LOADED, STARTED
 from feedload.session import new_run_id, quote_ident, release, stage
 from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
-from feedload.sources.feeds import spread
+from feedload.sources.feeds import needs_spread
 from feedload.sources.routing import latest_listing, route_files, unrouted_files
 
 SKIPPED, UNROUTED, MISSING = "skipped", "unrouted", "missing"
@@ -75,6 +76,7 @@ class RoutePlan:
     chain: list
     items: DataFrame
     layout: list
+    transformers: list = field(default_factory=list)
     verdicts: dict[str, SchemaVerdict] = field(default_factory=dict)
     parts: list[tuple[DataFrame, list[str]]] = field(default_factory=list)
 
@@ -140,13 +142,15 @@ class Loader:
         self._ledger(items.select("path", "target_table", "load_id", F.lit(STARTED).alias("status"),
                                   F.lit(None).cast("string").alias("error")))
 
+        self._work_lines = self._lines_of_load(items)
         routes = items.select("route_key", "target_table", "file_format", "transformers").distinct().collect()
         plans, unreadable = [], []
         for r in routes:
             mine = items.where(F.col("route_key") == r.route_key)
             if r.file_format in ("json", "csv"):
-                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format,
-                                       preset_chain(list(r.transformers or [])), mine, self.wh.layout(r.target_table)))
+                names = list(r.transformers or [])
+                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format, preset_chain(names), mine,
+                                       self.wh.layout(r.target_table), names))
             else:
                 unreadable.append(self._unreadable(mine, f"no reader for file format {r.file_format!r}"))
 
@@ -166,6 +170,20 @@ class Loader:
         self._staged = []
         return out
 
+    def _lines_of_load(self, items: DataFrame) -> DataFrame:
+        """Lines of the files this load reads.
+
+        When the lines scan yields fewer splits than there are cores (a small
+        input), they are spread over the cores once and staged, so each pass
+        below parses in parallel without shuffling again. A large input is
+        read straight from its scan in every pass.
+        """
+        readable = items.where(F.col("file_format").isin("json", "csv")).select("file_id").distinct()
+        lines = self.lines.join(readable, "file_id", "left_semi")
+        if needs_spread(self.lines):
+            return self._stage(lines.repartition(self.spark.sparkContext.defaultParallelism))
+        return lines
+
     # -- judging ------------------------------------------------------------
 
     def _judge_routes(self, items: DataFrame, plans: list[RoutePlan]) -> DataFrame:
@@ -175,7 +193,7 @@ class Loader:
             "route_key", "path", "file_id", "target_table", "load_id")
         if json_plans:
             json_ids = items.where(F.col("file_format") == "json").select("file_id").distinct()
-            recs = json_lines.variant_records(spread(self.lines.join(json_ids, "file_id", "left_semi")), ["file_id"])
+            recs = json_lines.variant_records(self._work_lines.join(json_ids, "file_id", "left_semi"), ["file_id"])
             per_file = self._stage(json_lines.infer_schemas(recs, ["file_id"]))
             corrupt = F.coalesce(F.col("corrupt_records"), F.lit(0)) > 0
             files = files.join(per_file, "file_id", "left").select(
@@ -198,12 +216,10 @@ class Loader:
         for row in pairs:
             by_route.setdefault(row.route_key, []).append(row.schema_key)
         errors, checks = [], []
-        jobs = [(plan, key) for plan in plans if plan.file_format == "json" for key in by_route.get(plan.route_key, [])]
-        # Judging only analyzes empty frames; the analyses are independent, so they run side by side.
-        with ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
-            judged_keys = list(pool.map(lambda job: self._judge(job[1], job[0].chain, job[0].layout), jobs))
-        for (plan, key), verdict in zip(jobs, judged_keys):
-            plan.verdicts[key] = verdict
+        for plan in plans:
+            if plan.file_format == "json":
+                for key in by_route.get(plan.route_key, []):
+                    plan.verdicts[key] = self._judge(key, plan.transformers, plan.layout)
         for plan in plans:
             keys = by_route.get(plan.route_key, [])
             if plan.file_format == "json":
@@ -227,7 +243,8 @@ class Loader:
         ).withColumn("ok", F.col("error").isNull())
         return self._stage(judged)
 
-    def _judge(self, key: str, chain, layout) -> SchemaVerdict:
+    def _judge(self, key: str, transformers: list[str], layout) -> SchemaVerdict:
+        """Judge one file schema for a route, on the schema alone (no Spark job or analysis)."""
         v = SchemaVerdict(key)
         raw, has_corrupt = _schema_parts(key)
         reader = json_lines.reader_schema(raw, has_corrupt)
@@ -236,9 +253,9 @@ class Loader:
             v.error = f"keys differ only in case: {clash[0]}"
             return v
         try:
-            v.normalized = apply_chain(self.spark.createDataFrame([], reader), chain).schema
-        except Exception as e:  # the chain rejects this schema (missing fields, name collisions)
-            v.error = f"transformation failed: {str(e).splitlines()[0][:300]}"
+            v.normalized = chain_schema(transformers, reader)
+        except (MissingColumnError, FlattenCollisionError) as e:
+            v.error = f"transformation failed: {e}"
             return v
         self._judge_columns(v, layout)
         return v
@@ -295,7 +312,7 @@ class Loader:
         merged = json_lines.reader_schema(raw, corrupt)
         gfiles = files.where((F.col("route_key") == plan.route_key) & F.col("schema_key").isin(group)).select(
             "file_id", "schema_key")
-        glines = spread(self.lines.join(gfiles.select("file_id"), "file_id", "left_semi"))
+        glines = self._work_lines.join(gfiles.select("file_id"), "file_id", "left_semi")
         parsed = json_lines.parse_records(glines, merged, ["file_id"]).drop("pos", "_corrupt")
         normalized = self._normalize(parsed, plan.chain)
         plan.parts.append((normalized, group))
@@ -304,7 +321,7 @@ class Loader:
     def _csv_batch(self, plan: RoutePlan, files: DataFrame) -> DataFrame:
         """Parse, normalize and check a CSV route's files as one batch."""
         ids = files.where(F.col("route_key") == plan.route_key).select("file_id", "schema_key")
-        lines = self.lines.join(ids.select("file_id"), "file_id", "left_semi")
+        lines = self._work_lines.join(ids.select("file_id"), "file_id", "left_semi")
         width = csv_lines.csv_width(lines)
         normalized = self._normalize(csv_lines.parse_csv_lines(lines, width, ["file_id"]), plan.chain)
         v = SchemaVerdict(CSV_KEY, normalized=T.StructType([f for f in normalized.schema.fields if f.name != "file_id"]))

@@ -26,17 +26,22 @@ def file_routes(files: DataFrame, routes: DataFrame, formats=("json",), transfor
 
 def lines_of(lines: DataFrame, routed: DataFrame) -> DataFrame:
     """Lines of the routed files; a line of a file matched by several routes counts once."""
-    return spread(lines.join(routed.select("file_id").distinct(), "file_id", "left_semi"))
+    return spread(lines.join(routed.select("file_id").distinct(), "file_id", "left_semi"), lines)
 
 
-def spread(lines: DataFrame) -> DataFrame:
+def needs_spread(lines: DataFrame) -> bool:
+    """Whether a scan yields fewer splits than the session has cores."""
+    return lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(lines: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread CPU-heavy line parsing over all cores when the scan yields too few splits.
 
-    A large input already arrives in many splits and is left alone (no
-    shuffle); a small one read from a few row groups would otherwise parse
-    in a handful of tasks.
+    The decision looks at ``scan`` (the plain table scan, cheap to plan) or
+    at ``lines`` itself. A large input already arrives in many splits and
+    is left alone (no shuffle); a small one read from a few row groups
+    would otherwise parse in a handful of tasks.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+    if needs_spread(scan if scan is not None else lines):
+        return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
     return lines

@@ -103,3 +103,39 @@ def test_declare_string_width_keeps_values(spark):
     out = reshape.declare_string_width(df)
     assert out.schema["s"].metadata == {"maxlength": 8192} and out.schema["n"].metadata == {}
     assert len(out.first().s) == 9000
+
+
+@pytest.mark.parametrize("table,preset", [("tracking_events", "tracking"), ("email_events", "email"),
+                                          ("reader_batches", "reader")])
+def test_preset_schema_plan_matches_spark(spark, data_dir, table, preset):
+    df = spark.read.parquet(f"{data_dir}/odd/{table}.parquet")
+    planned = presets.chain_schema([preset], df.schema)
+    actual = presets.PRESETS[preset](df).schema
+    assert [(f.name, f.dataType) for f in planned.fields] == [(f.name, f.dataType) for f in actual.fields]
+
+
+def test_preset_schema_plan_matches_spark_on_inferred_feed_schemas(spark, data_dir):
+    from feedload.tables import FeedTables
+
+    t = FeedTables(spark, f"{data_dir}/sf0.001")
+    routed = t.feed_files.join(t.feed_routes.where("file_format = 'json'"), F.instr(F.col("path"), F.col("dir")) > 0)
+    lines = t.feed_lines.join(routed.select("file_id", "transformers"), "file_id")
+    recs = json_lines.variant_records(lines, ["file_id"])
+    checked = 0
+    for r in json_lines.infer_schemas(recs, ["file_id"]).collect():
+        schema = json_lines.reader_schema(json_lines.parse_variant_schema(r.variant_schema), r.corrupt_records > 0)
+        for name in ("tracking", "email", "reader"):
+            try:
+                planned = presets.chain_schema([name], schema)
+            except (reshape.MissingColumnError, reshape.FlattenCollisionError):
+                planned = None
+            try:
+                actual = presets.PRESETS[name](spark.createDataFrame([], schema)).schema
+            except Exception:
+                actual = None
+            if planned is None or actual is None:
+                assert planned is None and actual is None, name
+            else:
+                assert [(f.name, f.dataType) for f in planned.fields] == [(f.name, f.dataType) for f in actual.fields]
+                checked += 1
+    assert checked > 0
