@@ -6,6 +6,7 @@ collects them for comparison runs (DuckDB over the same tables).
 
 from feedload.plans import ledger, monitor, reports
 from feedload.sources import routing
+from feedload.streaming import feeds as streaming
 
 ORACLE_SQL = {
     "route_files": routing.ROUTE_FILES_SQL,
@@ -33,4 +34,5 @@ ORACLE_SQL = {
     "null_rate_profile": reports.NULL_RATE_PROFILE_SQL,
     "bound_strings": reports.BOUND_STRINGS_SQL,
     "dedupe_email_events": reports.DEDUPE_EMAIL_EVENTS_SQL,
+    "stream_route_volume": streaming.ROUTE_VOLUME_SQL,
 }
