@@ -35,4 +35,15 @@ ORACLE_SQL = {
     "bound_strings": reports.BOUND_STRINGS_SQL,
     "dedupe_email_events": reports.DEDUPE_EMAIL_EVENTS_SQL,
     "stream_route_volume": streaming.ROUTE_VOLUME_SQL,
+    "normalize_tracking_events": reports.NORMALIZE_TRACKING_EVENTS_SQL,
+    "normalize_email_events": reports.NORMALIZE_EMAIL_EVENTS_SQL,
+    "normalize_reader_events": reports.NORMALIZE_READER_EVENTS_SQL,
+    "flatten_leaf": reports.FLATTEN_LEAF_SQL,
+    "explode_records": reports.EXPLODE_RECORDS_SQL,
+    "drop_columns": reports.DROP_COLUMNS_SQL,
+    "fill_null_strings": reports.FILL_NULL_STRINGS_SQL,
+    "array_to_json_string": reports.ARRAY_TO_JSON_STRING_SQL,
+    "stringify_arrays": reports.STRINGIFY_ARRAYS_SQL,
+    "apply_chain": reports.APPLY_CHAIN_SQL,
+    "relax_nullability": reports.RELAX_NULLABILITY_SQL,
 }

@@ -376,3 +376,90 @@ SELECT sg_event_id, event, email, "timestamp", category, url, url_offset__index,
        useragent, ip, reason, sg_message_id
 FROM r WHERE rn = 1
 """
+
+_JSON_TEXT_DUCKDB = (
+    "(CASE WHEN {x} IS NULL OR len({x}) = 0 THEN '[]' "
+    "ELSE to_json(list_transform({x}, lambda e: coalesce(CAST(e AS VARCHAR), 'null'))) END)"
+)
+
+# Equivalent DuckDB SQL of normalize_tracking_events: the tracking preset, row by row.
+NORMALIZE_TRACKING_EVENTS_SQL = f"""
+SELECT event_id, collection, coalesce(event_type, '') AS event_type, "user".id AS user__id,
+       coalesce("user".geo.city, '') AS user__geo__city, coalesce("user".geo.country, '') AS user__geo__country,
+       coalesce(page.url, '') AS page__url, coalesce(page.title, '') AS page__title,
+       coalesce(page.referrer, '') AS page__referrer, {_JSON_TEXT_DUCKDB.format(x='tags')} AS tags,
+       coalesce(active_ab_tests.layout, '') AS active_ab_tests__layout, "value", received_at,
+       {_ISO_MILLIS_DUCKDB.format(x='keen."timestamp"')} AS "timestamp"
+FROM tracking_events
+"""
+
+# Equivalent DuckDB SQL of normalize_email_events: the email preset, row by row.
+NORMALIZE_EMAIL_EVENTS_SQL = f"""
+SELECT sg_event_id, event, email,
+       CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN to_timestamp("timestamp") END AS "timestamp",
+       {_JSON_TEXT_DUCKDB.format(x='category')} AS category, url,
+       url_offset."index" AS url_offset__index, url_offset."type" AS url_offset__type,
+       useragent, ip, reason, sg_message_id
+FROM email_events
+"""
+
+# Equivalent DuckDB SQL of normalize_reader_events: one row per reader event, leaf-named.
+NORMALIZE_READER_EVENTS_SQL = f"""
+WITH e AS (SELECT batch_id, device, unnest(events) AS ev, received_at FROM reader_batches)
+SELECT batch_id, device.os AS os, device.app_version AS app_version, ev.articleId AS articleId,
+       {_JSON_TEXT_DUCKDB.format(x='ev.authors')} AS authors, {_JSON_TEXT_DUCKDB.format(x='ev.sections')} AS sections,
+       ev.openedAt AS openedAt, received_at,
+       regexp_extract(ev.articleId, 'articles/([0-9]*)/', 1) AS article_id,
+       regexp_extract(ev.articleId, '(?s)previews/(.*)', 1) AS video_id,
+       {_ISO_SECONDS_DUCKDB.format(x='ev.openedAt')} AS "timestamp"
+FROM e
+"""
+
+# Equivalent DuckDB SQL of flatten_leaf: reader batches with device leaves named by their last key.
+FLATTEN_LEAF_SQL = """
+SELECT batch_id, device.os AS os, device.app_version AS app_version, events, received_at FROM reader_batches
+"""
+
+# Equivalent DuckDB SQL of explode_records: one row per element of events, with its position.
+EXPLODE_RECORDS_SQL = """
+SELECT batch_id, device, CAST(generate_subscripts(events, 1) - 1 AS INTEGER) AS pos, unnest(events) AS event, received_at
+FROM reader_batches
+"""
+
+# Equivalent DuckDB SQL of drop_columns: email events without the relay id.
+DROP_COLUMNS_SQL = """
+SELECT sg_event_id, event, email, "timestamp", category, url, url_offset, useragent, ip, reason, sg_message_id
+FROM email_events
+"""
+
+# Equivalent DuckDB SQL of fill_null_strings: flattened tracking strings with nulls as "".
+FILL_NULL_STRINGS_SQL = """
+SELECT event_id, coalesce(event_type, '') AS event_type, "user".id AS user__id,
+       coalesce("user".geo.city, '') AS user__geo__city, coalesce(page.referrer, '') AS page__referrer,
+       tags, coalesce(active_ab_tests.layout, '') AS active_ab_tests__layout, "value"
+FROM tracking_events
+"""
+
+# Equivalent DuckDB SQL of array_to_json_string: tracking tags as a JSON array of strings.
+ARRAY_TO_JSON_STRING_SQL = f"""
+SELECT event_id, {_JSON_TEXT_DUCKDB.format(x='tags')} AS tags_json FROM tracking_events
+"""
+
+# Equivalent DuckDB SQL of stringify_arrays: email events with the category array as JSON text.
+STRINGIFY_ARRAYS_SQL = f"""
+SELECT sg_event_id, event, {_JSON_TEXT_DUCKDB.format(x='category')} AS category, "timestamp", url_offset
+FROM email_events
+"""
+
+# Equivalent DuckDB SQL of apply_chain: email events through drop, stringify and epoch conversion.
+APPLY_CHAIN_SQL = f"""
+SELECT sg_event_id, event, email,
+       CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN to_timestamp("timestamp") END AS "timestamp",
+       {_JSON_TEXT_DUCKDB.format(x='category')} AS category, url, url_offset, useragent, ip, reason, sg_message_id
+FROM email_events
+"""
+
+# Equivalent DuckDB SQL of relax_nullability: the routes, values unchanged.
+RELAX_NULLABILITY_SQL = """
+SELECT route_id, dir, target_table, file_format, transformers, db_name, schema_name FROM feed_routes
+"""

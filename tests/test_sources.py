@@ -80,7 +80,7 @@ JOBS = {
     name: getattr(module, name)
     for module in (batch, files, feeds, evolution)
     for name in ORACLE_SQL
-    if hasattr(module, name)
+    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
 }
 
 
@@ -89,13 +89,15 @@ def _norm(v):
         v = v.replace(tzinfo=None)
     if isinstance(v, float):
         v = round(v, 6)
-    if isinstance(v, list):
-        v = tuple(v)
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        v = tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, x) for x in row)
+    return repr(row)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
