@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedload.plans.ledger import interrupted_loads, pending_replays
 from feedload.plans.loader import MISSING, Loader, unrouted_paths, work_items
 from feedload.session import stage
-from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse
+from feedload.sinks.warehouse import SOURCE_FILE, Warehouse
 from feedload.sources.routing import latest_listing
 from feedload.tables import FeedTables
 

@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedload.plans.evolve import TargetColumn, ddl_type, spark_type_of_ddl, target_layouts
 from feedload.session import new_run_id, quote_ident
