@@ -145,3 +145,25 @@ def test_file_size_quantiles_within_rank_bound(spark, folder):
             target = max(1, -(-int(q * n * 1000) // 1000))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (r.target_table, q)
+
+
+def test_key_path_timeline_matches_python_walk(spark, folder):
+    routed, lines = _routed_lines(spark, folder)
+    paths = defaultdict(set)
+    for ln in lines:
+        recs, corrupt = _records(ln.body)
+        if corrupt:
+            continue
+        for rec in recs:
+            found = []
+            _walk(rec, (), found)
+            paths[ln.file_id] |= {p for p, _ in found}
+    expected = {}
+    for r in routed:
+        for p in paths.get(r.file_id, ()):
+            first, last, fids = expected.get((r.target_table, p), (r.arrived_at, r.arrived_at, set()))
+            expected[(r.target_table, p)] = (min(first, r.arrived_at), max(last, r.arrived_at), fids | {r.file_id})
+    expected = {k: (a, b, len(f)) for k, (a, b, f) in expected.items()}
+    got = {(r.target_table, r.key_path): (r.first_seen, r.last_seen, r.files)
+           for r in feeds.key_path_timeline(spark, folder).collect()}
+    assert got == expected
