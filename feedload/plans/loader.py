@@ -99,6 +99,22 @@ def unrouted_paths(files: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
+def _widens(own: T.DataType, merged: T.DataType) -> bool:
+    """Whether a file's own column type survives parsing with the merged type.
+
+    Same type, or a number read as a wider number (integers as long,
+    decimal or double; decimals as double).
+    """
+    if own == merged:
+        return True
+    if isinstance(own, _INTEGRAL):
+        return isinstance(merged, (T.LongType, T.DecimalType, T.DoubleType))
+    return isinstance(own, T.DecimalType) and isinstance(merged, T.DoubleType)
+
+
 @lru_cache(maxsize=4096)
 def _schema_parts(key: str) -> tuple[T.DataType | None, bool]:
     variant_schema, corrupt = key.rsplit("|", 1)
@@ -224,7 +240,7 @@ class Loader:
             keys = by_route.get(plan.route_key, [])
             if plan.file_format == "json":
                 ok_keys = [k for k, v in plan.verdicts.items() if v.error is None]
-                for group in self._compatible_groups(ok_keys):
+                for group in self._compatible_groups(ok_keys, plan):
                     checks.append(self._json_group(plan, group, files))
             elif keys:
                 checks.append(self._csv_batch(plan, files))
@@ -280,21 +296,44 @@ class Loader:
                 v.error = f"column {f.name!r} of type {f.dataType.simpleString()} has no warehouse type"
                 return
 
-    def _compatible_groups(self, keys: list[str]) -> list[list[str]]:
-        """Split schemas into groups whose merge has no case-only key clash."""
+    def _compatible_groups(self, keys: list[str], plan: RoutePlan) -> list[list[str]]:
+        """Split a route's passing file schemas into groups that can be parsed together.
+
+        Schemas join a group only if the merged schema is readable (no
+        case-only key clash) and keeps every member's own normalized columns
+        with the same type, or a wider numeric one. A file whose key holds
+        an object where another file's holds a scalar therefore gets its own
+        group, and is parsed and written exactly as it would be alone.
+        """
         groups: list[list] = []
         for k in sorted(keys):
-            raw, _ = _schema_parts(k)
+            raw, corrupt = _schema_parts(k)
             for g in groups:
                 candidate = json_lines.merge_variant_types(g[1], raw)
-                if not json_lines.case_conflicts(json_lines.reader_schema(candidate, False)):
+                if self._merge_keeps_members(g[0] + [k], candidate, g[2] or corrupt, plan):
                     g[0].append(k)
                     g[1] = candidate
+                    g[2] = g[2] or corrupt
                     break
             else:
-                groups.append([[k], raw])
+                groups.append([[k], raw, corrupt])
         return [g[0] for g in groups]
 
+    def _merge_keeps_members(self, members: list[str], merged_raw, corrupt: bool, plan: RoutePlan) -> bool:
+        reader = json_lines.reader_schema(merged_raw, corrupt)
+        if json_lines.case_conflicts(reader):
+            return False
+        try:
+            merged = {f.name: f.dataType for f in chain_schema(plan.transformers, reader).fields}
+        except (MissingColumnError, FlattenCollisionError):
+            return False
+        for k in members:
+            for f in plan.verdicts[k].normalized.fields:
+                have = merged.get(f.name)
+                if have is None or not _widens(f.dataType, have):
+                    return False
+        return True
+
     def _normalize(self, parsed: DataFrame, chain) -> DataFrame:
         """Apply the chain while carrying the file key through as a plain top-level column."""
         out = apply_chain(parsed.withColumnRenamed("file_id", FILE_KEY), chain)

@@ -11,6 +11,7 @@ ROUTES = [
     (3, "feeds/old", "old", "xml", [], "db", "s"),
 ]
 CATALOG = [
+    ("mail", "url_offset__index", "BIGINT", 1, True),
     ("wa", "event_type", "VARCHAR(8192)", 1, True),
     ("wa", "value", "BIGINT", 2, True),
     ("wa", "timestamp", "TIMESTAMP", 3, True),
@@ -33,6 +34,7 @@ FILES = [
     (7, "s3://b/feeds/wa/nulls.json", ['{"event_type":"x","value":null}', "{not json"]),
     (8, "s3://b/feeds/mail/m.json", ['{"event":"open","timestamp":1704483725,"smtp-id":"<x>"}']),
     (9, "s3://b/feeds/mail/nots.json", ['{"event":"open"}']),
+    (13, "s3://b/feeds/mail/noindex.json", ['{"event":"open","timestamp":1,"url_offset":{"index":null}}']),
     (10, "s3://b/feeds/old/x.xml", ["<a/>"]),
     (11, "s3://b/elsewhere/x.json", ["{}"]),
     (12, "s3://b/feeds/wa/done.json", [_ev("view", 1)]),
@@ -68,7 +70,10 @@ def test_files_are_judged_alone_and_loaded(spark):
     assert out[("case.json", "wa")][0] == "failed"
     assert out[("empty.json", "wa")] == ("loaded", 0)
     assert out[("name.json", "wa")][0] == "failed"
-    assert out[("nulls.json", "wa")] == ("loaded", 2)
+    # Judged alone, an always-null value infers as text and is filled with "", which BIGINT rejects.
+    assert out[("nulls.json", "wa")][0] == "failed"
+    # Without filling, a column null in every row fits any target type.
+    assert out[("noindex.json", "mail")] == ("loaded", 1)
     assert out[("m.json", "mail")] == ("loaded", 1)
     assert out[("nots.json", "mail")][0] == "failed"
     assert out[("x.xml", "old")][0] == "failed"
@@ -76,8 +81,8 @@ def test_files_are_judged_alone_and_loaded(spark):
     assert ("x.json", "wa") not in out
 
     wa = wh.table("wa")
-    assert wa.count() == 4
-    assert {"session__id", "_corrupt_record"} <= set(wa.columns)
+    assert wa.count() == 2
+    assert "session__id" in set(wa.columns)
     audit = wh.table("audit")
     added = {r.column for r in audit.where("msg_type = 'missing_column' AND tableName = 'wa'").collect()}
     assert "session__id" in added and "event_type" not in added
@@ -93,7 +98,7 @@ def test_files_are_judged_alone_and_loaded(spark):
     again = Loader(spark, wh, lines).load(work_items(files, routes))
     statuses = {(r.path.rsplit("/", 1)[1], r.status) for r in again.collect()}
     assert ("good.json", "skipped") in statuses and ("frac.json", "failed") in statuses
-    assert wh.table("wa").count() == 4
+    assert wh.table("wa").count() == 2
 
 
 def test_rerun_of_a_load_id_replaces_its_rows(spark):
@@ -102,3 +107,22 @@ def test_rerun_of_a_load_id_replaces_its_rows(spark):
     Loader(spark, wh, lines).load(items, skip_loaded=False)
     Loader(spark, wh, lines).load(items, skip_loaded=False)
     assert wh.table("wa").where("_load_id = 'L-retry'").count() == 2
+
+
+def test_object_and_scalar_at_one_key_load_as_if_alone(spark):
+    routes = spark.createDataFrame([(1, "feeds/wa", "wa", "json", ["tracking"], "db", "s")],
+                                   "route_id bigint, dir string, target_table string, file_format string, "
+                                   "transformers array<string>, db_name string, schema_name string")
+    # Made-up files: one holds "user" as an object, the other as plain text.
+    files = spark.createDataFrame([(1, "s3://b/feeds/wa/obj.json", 1, T0), (2, "s3://b/feeds/wa/text.json", 1, T0)],
+                                  "file_id bigint, path string, size_bytes bigint, arrived_at timestamp")
+    lines = spark.createDataFrame([(10, 1, 1, '{"event_type":"a","user":{"id":7}}'),
+                                   (20, 2, 1, '{"event_type":"b","user":"anonymous"}')],
+                                  "line_id bigint, file_id bigint, line_no int, body string")
+    wh = Warehouse.fresh(spark, "shapetest")
+    wh.ensure_ledger(None)
+    wh.ensure_audit()
+    out = {r.path.rsplit("/", 1)[1]: r.status for r in Loader(spark, wh, lines).load(work_items(files, routes)).collect()}
+    assert out == {"obj.json": "loaded", "text.json": "loaded"}
+    rows = {r.event_type: (r.user__id, r.user) for r in wh.table("wa").collect()}
+    assert rows == {"a": (7, None), "b": (None, "anonymous")}
