@@ -103,16 +103,28 @@ _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
 
 def _widens(own: T.DataType, merged: T.DataType) -> bool:
-    """Whether a file's own column type survives parsing with the merged type.
+    """Whether a file's own column values survive parsing with the merged type exactly.
 
-    Same type, or a number read as a wider number (integers as long,
-    decimal or double; decimals as double).
+    Same type, or integers read as a long or an integral decimal. An integer
+    column is never read through a double, which would round beyond 2^53.
     """
     if own == merged:
         return True
     if isinstance(own, _INTEGRAL):
-        return isinstance(merged, (T.LongType, T.DecimalType, T.DoubleType))
-    return isinstance(own, T.DecimalType) and isinstance(merged, T.DoubleType)
+        return isinstance(merged, T.LongType) or (isinstance(merged, T.DecimalType) and merged.scale == 0)
+    return False
+
+
+def _column_union(a: T.DataType, b: T.DataType) -> T.DataType:
+    """A column type holding the values of both: the wider number, else text."""
+    if a == b:
+        return a
+    numbers = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
+    if isinstance(a, numbers) and isinstance(b, numbers):
+        if isinstance(a, (T.DoubleType, T.FloatType, T.DecimalType)) or isinstance(b, (T.DoubleType, T.FloatType, T.DecimalType)):
+            return T.DoubleType()
+        return T.LongType()
+    return T.StringType()
 
 
 @lru_cache(maxsize=4096)
@@ -433,7 +445,9 @@ class Loader:
             members = [k for k in group if k in keys]
             for f in normalized.schema.fields:
                 if f.name != "file_id" and any(f.name in plan.verdicts[k].normalized.fieldNames() for k in members):
-                    types.setdefault(f.name.lower(), (f.name, f.dataType))
+                    low = f.name.lower()
+                    name, seen = types.get(low, (f.name, None))
+                    types[low] = (name, f.dataType if seen is None else _column_union(seen, f.dataType))
         if not self.wh.exists(plan.table) or not plan.layout:
             if not self.wh.exists(plan.table):
                 self.wh.create_table(plan.table, [(n, evolve.ddl_type(t)) for n, t in types.values()])

@@ -126,3 +126,25 @@ def test_object_and_scalar_at_one_key_load_as_if_alone(spark):
     assert out == {"obj.json": "loaded", "text.json": "loaded"}
     rows = {r.event_type: (r.user__id, r.user) for r in wh.table("wa").collect()}
     assert rows == {"a": (7, None), "b": (None, "anonymous")}
+
+
+def test_new_column_type_covers_every_loaded_file(spark):
+    routes = spark.createDataFrame([(1, "feeds/wa", "wa", "json", ["tracking"], "db", "s")],
+                                   "route_id bigint, dir string, target_table string, file_format string, "
+                                   "transformers array<string>, db_name string, schema_name string")
+    # Made-up files: the same new key holds integers in one file and fractions in the other.
+    files = spark.createDataFrame([(1, "s3://b/feeds/wa/ints.json", 1, T0), (2, "s3://b/feeds/wa/fracs.json", 1, T0)],
+                                  "file_id bigint, path string, size_bytes bigint, arrived_at timestamp")
+    lines = spark.createDataFrame([(10, 1, 1, '{"event_type":"a","score":3}'),
+                                   (20, 2, 1, '{"event_type":"b","score":2.5}')],
+                                  "line_id bigint, file_id bigint, line_no int, body string")
+    catalog = spark.createDataFrame([("wa", "event_type", "VARCHAR(8192)", 1, True)],
+                                    "target_table string, column_name string, data_type string, ordinal int, is_nullable boolean")
+    wh = Warehouse.fresh(spark, "typetest")
+    wh.create_from_catalog(catalog)
+    wh.ensure_ledger(None)
+    wh.ensure_audit()
+    out = {r.path.rsplit("/", 1)[1]: r.status for r in Loader(spark, wh, lines).load(work_items(files, routes)).collect()}
+    assert out == {"ints.json": "loaded", "fracs.json": "loaded"}
+    assert wh.table("wa").schema["score"].dataType.simpleString() == "double"
+    assert sorted(r.score for r in wh.table("wa").collect()) == [2.5, 3.0]
