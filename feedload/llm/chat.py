@@ -90,10 +90,10 @@ def read_conversations(formatted: DataFrame, id_col: str = "conv_id") -> DataFra
     turns = parts.select(
         "id", "at", parse_turn(F.col("part")).alias("turn"), start.alias("start"), (start + F.char_length("part") - heading).alias("end"),
     )
-    mask = whole.select(F.col("id").alias("of"), F.explode("loss_mask").alias("span"))
+    mask = whole.select(F.col("id").alias("of"), F.explode("loss_mask").alias("span"), F.lit(True).alias("told"))
     same = turns["id"].eqNullSafe(mask["of"]) & (turns["start"] == mask["span.start"]) & (turns["end"] == mask["span.end"])
     turns = turns.join(mask, same, "left")
-    rows = F.array_sort(F.collect_list(F.struct("at", "turn", F.col("of").isNotNull().alias("masked"))))
+    rows = F.array_sort(F.collect_list(F.struct("at", "turn", F.coalesce("told", F.lit(False)).alias("masked"))))
     return turns.groupBy("id").agg(rows.alias("rows")).select(
         F.col("id").alias(id_col),
         F.transform("rows", lambda r: F.struct(r.turn.role.alias("role"), r.turn.text.alias("text"), r.masked.alias("masked"))).alias("turns"),

@@ -77,7 +77,7 @@ def cluster(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray
             gain = (_entropy(table + after) - _entropy(table)).sum(1) + (_entropy(table + before[:, None]) - _entropy(table)).sum(0)
             cell = np.diag(table)
             gain += _entropy(cell + after + before + loop) - _entropy(cell + after) - _entropy(cell + before) + _entropy(cell)
-            for total, part in ((table.sum(1), after.sum() + loop), (table.sum(0), before.sum() + loop)):
+            for total, part in ((table.sum(1) + before, after.sum() + loop), (table.sum(0) + after, before.sum() + loop)):
                 gain -= _entropy(total + part) - _entropy(total)
             new = int(np.argmax(gain))
             own[word] = new
@@ -129,17 +129,12 @@ def fit(texts: DataFrame) -> ClassModel:
     """Fit on every row of ``texts`` (text). Null texts are an end alone; without rows every token is unknown."""
     words = texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = stage(words.select("word", F.xxhash64("word").alias("hash"), "n"))
-    head = words.orderBy(F.desc("n"), "word").limit(HEAD).collect()
-    names = [bytes(r["word"]) for r in head]
-    names = names if END in names else [*names[: HEAD - 1], END]
-    known = {bytes(r["word"]): r["n"] for r in head}
-    counts = np.array([known.get(name, 0) for name in names], np.int64)
+    head = words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HEAD).collect()
+    names, counts = [bytes(r["word"]) for r in head] or [END], np.array([r["n"] for r in head] or [0], np.int64)
     all_of = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     core = min(CORE, len(names))
     band = core + np.minimum(np.log2(np.arange(core, len(names)) / max(core, 1) + 1).astype(int), BANDS - 1)
     symbol = np.concatenate([np.arange(core), band])
-    if names.index(END) >= core:
-        symbol[names.index(END)] = core - 1
     symbols = dict(zip(names, symbol.tolist()))
     size = core + BANDS + 1
     cells = texts.mapInArrow(_pair_counts(symbols, size), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()

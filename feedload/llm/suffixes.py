@@ -153,7 +153,9 @@ def _shard_repeats(texts: list[bytes], places: np.ndarray, others: list[tuple[np
             met = np.repeat(np.where(strings[at] == own, at, -1), sizes)
             repeat |= (met >= 0) & _less(first[met], place)
         others.append((own, place[heads]))
-    return np.unique(place[repeat], axis=0)
+    found = place[repeat]
+    found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
+    return found[np.r_[True, (found[1:] != found[:-1]).any(1)][: len(found)]]
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
