@@ -31,6 +31,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +45,6 @@ from feedload.plans.ledger import FAILED, LOADED, STARTED
 from feedload.session import new_run_id, quote_ident, release, stage
 from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
-from feedload.sources.feeds import needs_spread
 from feedload.sources.routing import latest_listing, route_files, unrouted_files
 
 SKIPPED, UNROUTED, MISSING = "skipped", "unrouted", "missing"
@@ -84,9 +85,12 @@ class RoutePlan:
 def work_items(files: DataFrame, routes: DataFrame) -> DataFrame:
     """Routed (path, target_table) pairs, each path by its latest listing."""
     latest = latest_listing(files.select("file_id", "path", "arrived_at"))
-    return route_files(
+    routed = route_files(
         latest, routes, ["route_id", "dir", "target_table", "file_format", "transformers"]
     ).drop("dir")
+    # Where several routes bring a path to one table, the first of them does.
+    first = F.min_by(F.struct(*routed.columns), "route_id").alias("item")
+    return routed.groupBy("path", "target_table").agg(first).select("item.*")
 
 
 def unrouted_paths(files: DataFrame, routes: DataFrame) -> DataFrame:
@@ -158,15 +162,17 @@ class Loader:
         transformers; an optional ``load_id`` column keeps given load ids
         (used to finish interrupted loads), else one id per route and run.
         """
-        if "load_id" not in items.columns:
-            items = items.withColumn("load_id", F.concat_ws("-", F.lit(self.run_id), F.col("target_table")))
         route_key = F.concat_ws("|", "target_table", "file_format", F.to_json("transformers"))
+        if "load_id" not in items.columns:
+            own = F.lower(F.hex(F.xxhash64(route_key)))
+            items = items.withColumn("load_id", F.concat_ws("-", F.lit(self.run_id), F.col("target_table"), own))
         items = self._stage(items.withColumn("route_key", route_key))
         outcomes = []
         if skip_loaded:
             done = self.wh.table("load_ledger").where(F.col("status") == LOADED).select("path", "target_table").distinct()
             outcomes.append(self._skipped(items.join(done, ["path", "target_table"], "left_semi")))
             items = self._stage(items.join(done, ["path", "target_table"], "left_anti"))
+        self.wh.drop_unfinished(items)
         self._ledger(items.select("path", "target_table", "load_id", F.lit(STARTED).alias("status"),
                                   F.lit(None).cast("string").alias("error")))
 
@@ -186,8 +192,11 @@ class Loader:
         added_parts = []
         if plans:
             judged = self._judge_routes(items, plans)
+            added_parts, broken = self._evolve_and_write(plans, judged)
+            for route_key, error in broken.items():
+                hit = F.col("ok") & (F.col("route_key") == route_key)
+                judged = judged.withColumns({"error": F.when(hit, F.lit(error)).otherwise(F.col("error")), "ok": F.col("ok") & ~hit})
             verdict_parts.append(judged)
-            added_parts = self._evolve_and_write(plans, judged)
         if verdict_parts:
             outcomes.append(self._finish(verdict_parts, added_parts))
         out = outcomes[0] if outcomes else self.spark.createDataFrame([], OUTCOME_SCHEMA)
@@ -199,18 +208,13 @@ class Loader:
         return out
 
     def _lines_of_load(self, items: DataFrame) -> DataFrame:
-        """Lines of the files this load reads.
+        """Lines of the files this load reads, written once for all the passes below.
 
-        When the lines scan yields fewer splits than there are cores (a small
-        input), they are spread over the cores once and staged, so each pass
-        below parses in parallel without shuffling again. A large input is
-        read straight from its scan in every pass.
+        They are dealt out by line, so that a very large file is in many tasks.
         """
         readable = items.where(F.col("file_format").isin("json", "csv")).select("file_id").distinct()
         lines = self.lines.join(readable, "file_id", "left_semi")
-        if needs_spread(self.lines):
-            return self._stage(lines.repartition(self.spark.sparkContext.defaultParallelism))
-        return lines
+        return self._stage(lines.repartition("line_id"))
 
     # -- judging ------------------------------------------------------------
 
@@ -412,8 +416,12 @@ class Loader:
 
     # -- widening and writing -------------------------------------------------
 
-    def _evolve_and_write(self, plans: list[RoutePlan], judged: DataFrame) -> list[DataFrame]:
-        """Change each table once, then write all routes' loadable rows concurrently."""
+    def _evolve_and_write(self, plans: list[RoutePlan], judged: DataFrame) -> tuple[list[DataFrame], dict[str, str]]:
+        """Change each table once, then write all routes' loadable rows concurrently.
+
+        Returns audit rows of added columns, and the error of each route whose
+        table could not be changed or written; the other routes go on.
+        """
         # One row per (route, file schema): bounded by schema variety, not by the number of files.
         ok = judged.where("ok").groupBy("route_key", "schema_key").agg(F.max("rows").alias("rows")).collect()
         ok_keys: dict[str, set[str]] = {}
@@ -422,21 +430,28 @@ class Loader:
             ok_keys.setdefault(r.route_key, set()).add(r.schema_key)
             if r.rows and r.rows > 0:
                 has_rows.add(r.route_key)
-        added = []
-        writes = []
+        added, writes, broken = [], [], {}
         for plan in plans:
             keys = ok_keys.get(plan.route_key, set()) & set(plan.verdicts)
             if not keys:
                 continue
-            audit = self._evolve(plan, keys, judged)
+            try:
+                audit = self._evolve(plan, keys, judged)
+            except PySparkException as error:
+                broken[plan.route_key] = f"cannot change the table: {error}"
+                continue
             if audit is not None:
                 added.append(audit)
             if plan.route_key in has_rows:
                 writes.append(plan)
         with self.wh.dynamic_overwrite(), ThreadPoolExecutor(max_workers=MAX_PARALLEL_WRITES) as pool:
-            for f in [pool.submit(self._write, p, judged) for p in writes]:
-                f.result()
-        return added
+            for plan, done in [(p, pool.submit(self._write, p, judged)) for p in writes]:
+                error = done.exception()
+                if isinstance(error, (PySparkException, Py4JJavaError)):
+                    broken[plan.route_key] = f"cannot write the table: {error}"
+                elif error is not None:
+                    raise error
+        return added, broken
 
     def _evolve(self, plan: RoutePlan, keys: set[str], judged: DataFrame) -> DataFrame | None:
         """Add the new columns of a route's loadable files in one change; return (column, file) audit rows."""
@@ -448,10 +463,9 @@ class Loader:
                     low = f.name.lower()
                     name, seen = types.get(low, (f.name, None))
                     types[low] = (name, f.dataType if seen is None else _column_union(seen, f.dataType))
-        if not self.wh.exists(plan.table) or not plan.layout:
-            if not self.wh.exists(plan.table):
-                self.wh.create_table(plan.table, [(n, evolve.ddl_type(t)) for n, t in types.values()])
-                plan.layout = self.wh.layout(plan.table)
+        if not self.wh.exists(plan.table):
+            self.wh.create_table(plan.table, [(n, evolve.ddl_type(t)) for n, t in types.values()])
+            plan.layout = self.wh.layout(plan.table)
             return None
         current = {c.name.lower() for c in self.wh.layout(plan.table)}
         new = [(n, evolve.ddl_type(t)) for low, (n, t) in types.items() if low not in current]

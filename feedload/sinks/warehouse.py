@@ -115,6 +115,28 @@ class Warehouse:
         with self.dynamic_overwrite():
             batch.select(*out).write.mode("overwrite").insertInto(self.qualified(table))
 
+    def drop_unfinished(self, items: DataFrame) -> None:
+        """Remove the rows of loads of these (path, target_table) items that started and never ended.
+
+        Loading their files again then adds nothing twice.
+
+        Only partitions that exist are compared with the ledger: their number
+        is that of loads, not of files.
+        """
+        ended = F.max(F.col("status") != "started")
+        ledger = self.table("load_ledger")
+        again = ledger.join(items.select("path", "target_table"), ["path", "target_table"], "left_semi").select("target_table", "load_id").distinct()
+        open_loads = ledger.join(again, ["target_table", "load_id"], "left_semi")
+        open_loads = open_loads.groupBy("target_table", "load_id").agg(ended.alias("ended")).where("not ended")
+        for row in open_loads.select("target_table").distinct().collect():
+            table = row["target_table"]
+            if not self.exists(table) or LOAD_ID not in self.table(table).columns:
+                continue
+            left = self.table(table).select(F.col(LOAD_ID).alias("load_id")).distinct()
+            for load in left.join(open_loads.where(F.col("target_table") == table), "load_id", "left_semi").collect():
+                value = load["load_id"].replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({quote_ident(LOAD_ID)} = '{value}')")
+
     @contextmanager
     def dynamic_overwrite(self):
         """Overwrite only the partitions a write produces, for the duration of the block.

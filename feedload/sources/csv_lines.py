@@ -20,19 +20,9 @@ def field_count(lines: DataFrame, body: str = "body") -> DataFrame:
     return lines.withColumn("_fields", F.size(F.split(unquoted, ",", -1)))
 
 
-def csv_width(lines: DataFrame, body: str = "body", file_key: str = "file_id", order: str = "line_no") -> int:
-    """Number of columns of a CSV feed: the widest first line of its files.
-
-    As with Spark's CSV reader, a file's first line fixes its columns; later
-    lines with extra fields do not add columns. The result is one number
-    brought to the driver.
-    """
-    nonempty = lines.where(F.col(body) != "")
-    if file_key in lines.columns and order in lines.columns:
-        first = nonempty.groupBy(file_key).agg(F.min_by(F.col(body), F.col(order)).alias(body))
-    else:
-        first = nonempty
-    n = field_count(first, body).agg(F.max("_fields")).first()[0]
+def csv_width(lines: DataFrame, body: str = "body") -> int:
+    """Number of columns of a CSV feed: the most fields of any of its lines, so that no field is lost."""
+    n = field_count(lines.where(F.col(body) != ""), body).agg(F.max("_fields")).first()[0]
     return int(n or 1)
 
 
