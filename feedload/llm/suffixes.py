@@ -9,8 +9,9 @@ suffixes are compared only where repeats can be:
    around it. This takes two hashes for each anchor and no text.
 3. Where anchors agree but surroundings differ, which is at the edges of
    repeats, the surroundings are gathered in shards. Each shard sorts its
-   suffixes by Larsson-Sadakane refinement; where one anchor has more
-   surroundings than a shard holds, shards are merged by binary search.
+   suffixes by Larsson-Sadakane refinement. An anchor with more surroundings
+   than a shard holds has several shards, in any tasks; the first place of
+   each of their stretches then meets those of the others in a shuffle.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from feedload.session import stage
 LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 17
+SHARD_ROWS = 4096
+BLOCK = 1 << 16
 
-_MAX = np.iinfo(np.uint64).max
+_MAX = np.iinfo(np.uint32).max
 _BYTE_HASHES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 
 
@@ -54,16 +57,26 @@ def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(positions, hashes) of anchors: each is the least of some REACH + 1 grams in a row, all in one text."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    with np.errstate(over="ignore"):
-        grams = _gram_hashes(data)
-    for end in ends[1:]:
-        grams[max(end - GRAM + 1, 0) : end] = _MAX
-    least = _slide(np.minimum, grams, REACH + 1)
-    edge = np.zeros(REACH, np.uint64)
-    at = np.flatnonzero((_slide(np.maximum, np.concatenate([edge, least, edge]), REACH + 1) == grams) & (grams != _MAX))
-    return at, grams[at]
+    at, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    # Blocks overlap by what an anchor depends on, and are small enough for the processor's cache.
+    for first in range(0, len(data), BLOCK):
+        low, high = max(first - REACH, 0), first + BLOCK + REACH + GRAM
+        part = data[low:high]
+        if len(part) < LENGTH:
+            continue
+        with np.errstate(over="ignore"):
+            grams = _gram_hashes(part)
+        order = (grams >> np.uint64(32)).astype(np.uint32)
+        for end in (ends[np.searchsorted(ends, low, "right") : np.searchsorted(ends, low + len(part) + GRAM)] - low).tolist():
+            order[max(end - GRAM + 1, 0) : end] = _MAX
+        order[len(part) - GRAM + 1 :] = _MAX
+        least = _slide(np.minimum, order, REACH + 1)
+        edge = np.zeros(REACH, np.uint32)
+        found = np.flatnonzero((_slide(np.maximum, np.concatenate([edge, least, edge]), REACH + 1) == order) & (order != _MAX))
+        found = found[(found >= first - low) & (found < first - low + BLOCK)]
+        at.append(found + low)
+        hashes.append(grams[found])
+    return np.concatenate(at), np.concatenate(hashes)
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,110 +113,104 @@ def sort_suffixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     the position so much further on; only groups that still tie are sorted.
     """
     eight = packed_bytes(data).byteswap()
-    order = np.argsort(eight, kind="stable")
+    order = np.argsort(eight)
     rank = np.empty(len(data) + LENGTH, np.int64)
     rank[len(data) :] = -1
-    new = np.r_[True, eight[order[1:]] != eight[order[:-1]]][: len(data)]
+    eight = eight[order]
+    new = np.r_[True, eight[1:] != eight[:-1]][: len(data)]
     for step in (8, 16, 32, LENGTH - 64):
         starts = np.flatnonzero(new)
         rank[order] = np.repeat(starts, np.diff(np.r_[starts, len(data)]))
         tied = np.flatnonzero(~new | np.r_[~new[1:], False])
-        own, further = rank[order[tied]], rank[order[tied] + step]
-        inner = np.lexsort((further, own))
-        order[tied], own, further = order[tied][inner], own[inner], further[inner]
-        new[tied] = np.r_[True, (own[1:] != own[:-1]) | (further[1:] != further[:-1])][: len(tied)]
+        at = order[tied]
+        key = (rank[at] << 32) + rank[at + step] + 1
+        inner = np.argsort(key)
+        order[tied], key = at[inner], key[inner]
+        new[tied] = np.r_[True, key[1:] != key[:-1]][: len(tied)]
     return order, ~new
 
 
-def _less(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which rows of ``a`` come before those of ``b``, compared column by column."""
-    less, equal = np.zeros(len(a), bool), np.ones(len(a), bool)
-    for x, y in zip(a.T, b.T):
-        less |= equal & (x < y)
-        equal &= x == y
-    return less
+def shard_repeats(texts: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of LENGTH bytes in ``texts``, by their places, where ``places`` says where each text starts.
 
-
-def _shard_repeats(texts: list[bytes], places: np.ndarray, others: list[tuple[np.ndarray, np.ndarray]] | None) -> np.ndarray:
-    """Places (id, tag, offset) of the stretches in ``texts`` that equal one at an earlier place.
-
-    ``places`` says where each text starts. ``others`` has the sorted
-    stretches of shards before this one, with their first places, and gets
-    this shard's; it is None where no other shard has to be met. Shards come
-    in the order of places.
+    A place is a text's rank by document, times 2**32, plus an offset. Returns
+    the places of stretches that equal one at an earlier place, the first
+    place of every distinct stretch, and where that lies in the joined texts.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([0, *map(len, texts)])
+    data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+    ends = np.cumsum(np.r_[0, sizes])
     order, same = sort_suffixes(data)
-    text = np.searchsorted(ends, order, "right") - 1
+    text = np.repeat(np.arange(len(texts)), sizes)[order]
     whole = order + LENGTH <= ends[text + 1]
     group, order, text = np.cumsum(~same)[whole], order[whole], text[whole]
-    place = places[text]
-    place[:, 2] += order - ends[text]
-    by = np.lexsort((place[:, 2], place[:, 1], place[:, 0], group))
-    group, order, place = group[by], order[by], place[by]
+    place = places[text] + order - ends[text]
     heads = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(group)])
-    sizes = np.diff(np.r_[heads, len(group)])
+    if not len(heads):
+        return place, place, order
+    first = np.minimum.reduceat(place, heads)
     # A place can be in the surroundings of several anchors; it does not repeat itself.
-    repeat = _less(place[np.repeat(heads, sizes)], place)
-    if others is not None and len(heads):
-        own = np.ndarray((len(data) - LENGTH + 1,), f"S{LENGTH}", buffer=data.tobytes(), strides=(1,))[order[heads]]
-        for strings, first in others:
-            at = np.minimum(np.searchsorted(strings, own), len(strings) - 1)
-            met = np.repeat(np.where(strings[at] == own, at, -1), sizes)
-            repeat |= (met >= 0) & _less(first[met], place)
-        others.append((own, place[heads]))
-    found = place[repeat]
-    found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
-    return found[np.r_[True, (found[1:] != found[:-1]).any(1)][: len(found)]]
+    repeat = place > np.repeat(first, np.diff(np.r_[heads, len(group)]))
+    return np.unique(place[repeat]), first, order[heads]
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans (id, tag, start, end) from surroundings (gram, id, tag, start, bytes) sorted by gram and place."""
+    """Spans (id, tag, start, end) from surroundings (gram, shard, id, tag, start, bytes) sorted by gram and shard.
+
+    Shard 0 is the only one of its anchor, and several such are sorted at
+    once. Other shards are sorted alone and also give the first place of each
+    stretch, with ``gram`` and a hash of the stretch, for the other shards.
+    """
     held: list[tuple] = []
-    size, others = 0, None
+    size = 0
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
-            more = bool(held) and row[0] == held[-1][0]
-            if held and (size >= SHARD_BYTES or (others is not None and not more)):
-                others = others if others is not None else [] if more else None
-                yield _shard_spans(held, others)
-                held, size, others = [], 0, others if more else None
+            if held and row[:2] != held[-1][:2] and (size >= SHARD_BYTES or row[1] or held[-1][1]):
+                yield _shard_spans(held)
+                held, size = [], 0
             held.append(row)
-            size += len(row[4])
+            size += len(row[5])
     if held:
-        yield _shard_spans(held, others)
-
-
-def _shard_spans(rows: list[tuple], others: list | None) -> pa.RecordBatch:
-    found = _shard_repeats([r[4] for r in rows], np.array([r[1:4] for r in rows], np.int64), others)
-    apart = (found[1:, :2] != found[:-1, :2]).any(1) | (found[1:, 2] > found[:-1, 2] + LENGTH)
-    starts = np.flatnonzero(np.r_[True, apart][: len(found)])
-    lasts = np.r_[starts[1:], len(found)][: len(starts)] - 1
-    return _spans(found[starts, 0], found[starts, 1], found[starts, 2], found[lasts, 2] + LENGTH)
-
-
-def _spans(ids, tags, starts, ends) -> pa.RecordBatch:
+        yield _shard_spans(held)
+
+
+def _shard_spans(rows: list[tuple]) -> pa.RecordBatch:
+    texts, own = [r[5] for r in rows], np.array([r[2:5] for r in rows], np.int64)
+    docs, rank = np.unique(own[:, :2], axis=0, return_inverse=True)
+    found, first, at = shard_repeats(texts, (rank.ravel() << 32) + own[:, 2])
+    apart = np.diff(found) > LENGTH
+    starts, lasts = found[np.r_[True, apart][: len(found)]], found[np.r_[apart, True][: len(found)]]
+    gram, stretch = [None] * len(starts), [None] * len(starts)
+    if rows[0][1]:
+        joined, digest = b"".join(texts), xxhash.xxh3_64_intdigest
+        gram += [rows[0][0]] * len(at)
+        stretch += np.array([digest(joined[a : a + LENGTH]) for a in at.tolist()], np.uint64).view(np.int64).tolist()
+        starts, lasts = np.r_[starts, first], np.r_[lasts, first]
+    of, start = docs[starts >> 32], (starts & 0xFFFFFFFF).astype(np.int32)
     return pa.record_batch(
-        [pa.array(ids, pa.int64()), pa.array(tags, pa.int64()), pa.array(np.asarray(starts, np.int32)), pa.array(np.asarray(ends, np.int32))],
-        ["id", "tag", "start", "end"],
+        [pa.array(of[:, 0]), pa.array(of[:, 1]), pa.array(start), pa.array((lasts & 0xFFFFFFFF).astype(np.int32) + np.int32(LENGTH)),
+         pa.array(gram, pa.int64()), pa.array(stretch, pa.int64())],
+        ["id", "tag", "start", "end", "gram", "stretch"],
     )
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, id, tag, start, bytes) for the anchors listed with each text."""
+    """Rows (gram, shard, id, tag, start, bytes) for the anchors listed with each text."""
     for batch in batches:
         for first in range(0, batch.num_rows, 200):
             rows = []
             for own, tag, text, open_anchors in zip(*(c.to_pylist() for c in batch.slice(first, 200).columns)):
                 raw = text.encode()
-                rows += [(a["gram"], own, tag, max(a["at"] - REACH, 0), raw[max(a["at"] - REACH, 0) : a["at"] + LENGTH]) for a in open_anchors]
+                rows += [(a["gram"], a["shard"], own, tag, max(a["at"] - REACH, 0), raw[max(a["at"] - REACH, 0) : a["at"] + LENGTH]) for a in open_anchors]
             yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["gram", "id", "tag", "start", "bytes"])
+                (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["gram", "shard", "id", "tag", "start", "bytes"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, tag, spans) of the texts in ``docs`` (id, tag, text) that repeat something; spans may overlap."""
+def repeated_anchors(docs: DataFrame) -> DataFrame:
+    """(id, tag, settled, open) of the texts in ``docs`` (id, tag, text) with anchors that occur elsewhere.
+
+    ``settled`` holds the places of anchors whose surroundings occur earlier,
+    ``open`` those whose surroundings must be compared, with their shard.
+    """
     by_gram = Window.partitionBy("gram")
     rows = docs.mapInArrow(_anchor_rows, "gram long, around long, id long, tag long, at int, known boolean")
     rows = rows.withColumns({
@@ -211,11 +218,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "least": F.min("around").over(by_gram), "most": F.max("around").over(by_gram),
     })
     settled = F.col("known") | F.col("around").eqNullSafe(F.col("before"))
-    rows = rows.where(settled | (F.col("least") != F.col("most"))).groupBy("id", "tag").agg(
+    shards = F.ceil(F.count_if(~settled).over(by_gram) / SHARD_ROWS)
+    shard = F.when(shards > 1, F.pmod(F.xxhash64("id", "tag", "at"), shards) + 1).otherwise(0).cast("int")
+    return rows.where(settled | (F.col("least") != F.col("most"))).withColumn("shard", shard).groupBy("id", "tag").agg(
         F.collect_list(F.when(settled, F.col("at"))).alias("settled"),
-        F.collect_list(F.when(~settled, F.struct("gram", "at"))).alias("open"),
+        F.collect_list(F.when(~settled, F.struct("gram", "shard", "at"))).alias("open"),
     )
-    return rows
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,13 +238,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = [F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.crc32(text.cast("binary")).alias("tag")]
     texts = docs.select(*key, text.alias("text"))
-    found = stage(repeated_spans(texts))
+    found = stage(repeated_anchors(texts))
     open_anchors = found.where(F.size("open") > 0).select(F.col("id").alias("of"), F.col("tag").alias("of_tag"), "open")
     same = (F.col("id") == F.col("of")) & (F.col("tag") == F.col("of_tag"))
     around = texts.join(open_anchors, same).select("id", "tag", "text", "open")
-    around = around.mapInArrow(_cut_surroundings, "gram long, id long, tag long, start int, bytes binary")
-    edges = around.repartition("gram").sortWithinPartitions("gram", "id", "tag", "start").mapInArrow(
-        _repeats, "id long, tag long, start int, end int")
+    around = around.mapInArrow(_cut_surroundings, "gram long, shard int, id long, tag long, start int, bytes binary")
+    edges = stage(around.repartition("gram", "shard").sortWithinPartitions("gram", "shard").mapInArrow(
+        _repeats, "id long, tag long, start int, end int, gram long, stretch long"))
+    place = F.struct("id", "tag", "start")
+    first = F.first(place).over(Window.partitionBy("gram", "stretch").orderBy("id", "tag", "start"))
+    met = edges.where("stretch is not null").withColumn("first", first).where(F.col("first") != place)
+    edges = edges.where("stretch is null").unionByName(met.drop("first"))
     whole = found.where(F.size("settled") > 0).select("id", "tag", F.transform("settled", lambda at: F.struct(
         F.greatest(at - REACH, F.lit(0)).alias("start"), (at + LENGTH).alias("end"))).alias("spans"))
     edges = edges.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

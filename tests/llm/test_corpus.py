@@ -85,18 +85,17 @@ def test_repeats_equal_brute_force(spark, odd_docs):
     assert {r.doc_id: bytes(r.kept) for r in got.collect()} == expected
 
 
-def test_shards_merge_like_one_shard(monkeypatch):
-    import pyarrow as pa
+def test_shards_merge_like_one_shard(spark, monkeypatch):
+    """One passage in many documents, with differing text around it."""
+    texts = [prose(20, 100 + k % 7) + prose(25, 9) + prose(20, 200 + k % 5) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
-    texts = [(prose(20, 9) + prose(30, k % 4))[:168].encode() for k in range(60)]
-    rows = pa.record_batch([pa.array([1] * 60), pa.array(range(60)), pa.array([0] * 60), pa.array([0] * 60), pa.array(texts)], list("gitsb"))
+    def repeats():
+        return sorted((r.doc_id, r.repeats) for r in suffixes.remove_repeats(docs).select("doc_id", "repeats").collect())
 
-    def covered():
-        return {(r["id"], at) for b in suffixes._repeats(iter([rows])) for r in b.to_pylist() for at in range(r["start"], r["end"])}
-
-    whole = covered()
-    monkeypatch.setattr(suffixes, "SHARD_BYTES", 1000)
-    assert whole and covered() == whole
+    whole = repeats()
+    monkeypatch.setattr(suffixes, "SHARD_ROWS", 4)
+    assert sum(len(spans) for _, spans in whole) >= 59 and repeats() == whole
 
 
 def test_suffix_order_equals_sorting():
