@@ -51,20 +51,44 @@ def inference_text(body: Column) -> Column:
     return F.regexp_replace(body, WHOLE_FRACTION_PATTERN, "${lead}1")
 
 
+def _object(text: Column) -> Column:
+    """The variant of a JSON object's text; of members that repeat a key the last counts.
+
+    The variant parser rejects repeated keys, so such objects are put
+    together from their members. Null if the text is no object, or if an
+    object further in repeats a key.
+    """
+    members = F.map_entries(F.from_json(text, "map<string,variant>"))
+    last = F.filter(members, lambda m, i: ~F.exists(F.slice(members, i + 2, F.size(members)), lambda later: later.key == m.key))
+    return F.coalesce(F.from_json(text, "variant"), F.to_variant_object(F.map_from_entries(last)))
+
+
+def _elements(body: Column) -> Column:
+    """The texts of an array's elements, numbers as written."""
+    return F.from_json(body, "array<string>")
+
+
 def classify_lines(lines: DataFrame, body: str = "body", for_types: bool = True) -> DataFrame:
     """Add the parsed variant ``_v`` and the line shape ``_shape``.
 
     With ``for_types`` the variant is parsed from ``inference_text`` so its
     number types follow the JSON reader; shapes and validity are the same
-    either way.
+    either way. Lines whose objects repeat a key are valid; ``_v`` is null for
+    those that ``_object`` cannot put together, and for such arrays.
     """
     b = F.col(body)
-    v = F.from_json(inference_text(b) if for_types else b, "variant")
+    text = inference_text(b) if for_types else b
+    v = F.when(_first_char(b) == "{", _object(text)).otherwise(F.from_json(text, "variant"))
     elems = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     all_objects = F.forall(elems, lambda x: F.startswith(F.schema_of_variant(x), F.lit("OBJECT")))
     first = _first_char(b)
+    repeats_keys = F.col("_v").isNull() & (
+        ((first == "{") & F.from_json(b, "map<string,string>").isNotNull())
+        | ((first == "[") & F.forall(F.from_json(b, "array<map<string,string>>"), lambda x: x.isNotNull()))
+    )
     shape = (
         F.when(first == "", F.lit(_SHAPE_BLANK))
+        .when(repeats_keys, F.when(first == "{", F.lit(_SHAPE_OBJECT)).otherwise(F.lit(_SHAPE_ARRAY)))
         .when(F.col("_v").isNull(), F.lit(_SHAPE_CORRUPT))
         .when(first == "{", F.lit(_SHAPE_OBJECT))
         .when((first == "[") & F.coalesce(all_objects, F.lit(False)), F.lit(_SHAPE_ARRAY))
@@ -79,9 +103,11 @@ def variant_records(lines: DataFrame, keys: list[str], body: str = "body", for_t
     Corrupt lines give one record with a null ``rec``; blank lines give none.
     """
     c = classify_lines(lines.select(*keys, body), body, for_types)
+    text = inference_text(F.col(body)) if for_types else F.col(body)
+    array = F.coalesce(F.try_variant_get(F.col("_v"), "$", "array<variant>"), F.transform(_elements(text), _object))
     elems = (
         F.when(F.col("_shape") == _SHAPE_OBJECT, F.array(F.col("_v")))
-        .when(F.col("_shape") == _SHAPE_ARRAY, F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+        .when(F.col("_shape") == _SHAPE_ARRAY, array)
         .when(F.col("_shape") == _SHAPE_CORRUPT, F.array(F.lit(None).cast("variant")))
     )
     return c.select(
@@ -96,7 +122,7 @@ def record_frame(lines: DataFrame, keys: list[str], body: str = "body") -> DataF
     c = classify_lines(lines.select(*keys, body), body, for_types=False)
     n = (
         F.when(F.col("_shape") == _SHAPE_OBJECT, F.lit(1))
-        .when(F.col("_shape") == _SHAPE_ARRAY, F.array_size(F.try_variant_get(F.col("_v"), "$", "array<variant>")))
+        .when(F.col("_shape") == _SHAPE_ARRAY, F.array_size(_elements(F.col(body))))
         .when(F.col("_shape") == _SHAPE_CORRUPT, F.lit(1))
         .otherwise(F.lit(0))
     )
@@ -287,10 +313,7 @@ def parse_with_declared_schema(lines: DataFrame, schema: T.StructType, keys: lis
     c = classify_lines(lines.select(*keys, body), body, for_types=False)
     elems = (
         F.when(F.col("_shape") == _SHAPE_OBJECT, F.array(F.col(body)))
-        .when(
-            F.col("_shape") == _SHAPE_ARRAY,
-            F.transform(F.try_variant_get(F.col("_v"), "$", "array<variant>"), lambda x: F.to_json(x)),
-        )
+        .when(F.col("_shape") == _SHAPE_ARRAY, _elements(F.col(body)))
         .when(F.col("_shape") == _SHAPE_CORRUPT, F.array(F.lit(None).cast("string")))
     )
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}

@@ -1,6 +1,7 @@
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedload.jobs import batch, evolution, feeds, files
 from feedload.plans.oracle import ORACLE_SQL
@@ -41,6 +42,19 @@ def test_record_frame_positions(spark):
     assert not rows[(1, 0)].corrupt
 
 
+def test_repeated_keys_and_fractions_in_arrays(spark):
+    """Made-up lines: an object that repeats a key is one record, and a fraction in an array stays a fraction."""
+    lines = ['{"a":1,"a":2}', '[{"a":1,"a":2},{"b":3}]', '{"c":{"a":1,"a":2}}', '["{}"]', '[{"a":1},null]', '{"a":1,"a":}', '[{"a":5.0}]', '[{"a":5}]']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, body string")
+    got = sorted((r.line_id, r.pos, r.corrupt) for r in json_lines.record_frame(df, ["line_id"]).collect())
+    assert got == [(0, 0, False), (1, 0, False), (1, 1, False), (2, 0, False), (3, 0, True), (4, 0, True), (5, 0, True), (6, 0, False), (7, 0, False)]
+    recs = json_lines.variant_records(df, ["line_id"]).select("line_id", "pos", F.to_json("rec").alias("rec")).collect()
+    assert {(r.line_id, r.pos): r.rec for r in recs if r.line_id < 2} == {(0, 0): '{"a":2}', (1, 0): '{"a":2}', (1, 1): '{"b":3}'}
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    fit = {(r.line_id, r.pos): (r.a, r.corrupt) for r in json_lines.parse_with_declared_schema(df, schema, ["line_id"]).collect()}
+    assert (fit[0, 0], fit[6, 0], fit[7, 0]) == ((2, False), (None, True), (5, False))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_feed_inference_matches_reader_per_table(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
