@@ -235,6 +235,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a checksum of their text; rows equal in both count as one text and get the
     same spans. Null and short texts have no spans.
     """
+    return _with_repeats(docs, id_col, text_col).select("row.*", "repeats")
+
+
+def _with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(row, repeats), where ``row`` holds all columns of ``docs``; the text is carried only there."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = [F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.crc32(text.cast("binary")).alias("tag")]
     texts = docs.select(*key, text.alias("text"))
@@ -255,7 +260,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = whole.unionByName(edges).groupBy(F.col("id").alias("of"), F.col("tag").alias("of_tag")).agg(
         F.flatten(F.collect_list("spans")).alias("spans"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), *key, F.octet_length(text).alias("size")).join(spans, same, "left")
-    return rows.select("row.*", _joined("spans", "size").alias("repeats"))
+    return rows.select("row", _joined("spans", "size").alias("repeats"))
 
 
 def _joined(spans: str, size: str) -> Column:
@@ -280,16 +285,17 @@ def kept_bytes(text: str | Column, repeats: str | Column) -> Column:
     """The bytes of a text outside of ``repeats``. A character cut in part leaves some of its bytes."""
 
     def run(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        found = []
-        for text, spans in zip(texts, repeats):
-            raw, spans = (text.as_py() or "").encode(), spans.as_py() or []
-            starts, ends = [0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(raw)]
-            found.append(b"".join(raw[a:b] for a, b in zip(starts, ends)))
-        return pa.array(found, pa.binary())
+        return pa.array((_kept(t.as_py(), r.as_py()) for t, r in zip(texts, repeats)), pa.binary())
 
     return F.arrow_udf(run, "binary")(text, repeats)
 
 
+def _kept(text: str | None, spans: list[dict] | None) -> bytes:
+    raw, spans = (text or "").encode(), spans or []
+    starts, ends = [0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(raw)]
+    return b"".join(raw[a:b] for a, b in zip(starts, ends))
+
+
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size_col: str | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; rows of which nothing is left go.
 
@@ -297,13 +303,21 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     stay as they are. ``size_col`` names a column with the number of
     characters, to be kept right.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"))
-    rows = remove_repeats(rows, "own_id", "own_text")
-    left = F.when(F.size("repeats") > 0, _whole_characters(kept_bytes("own_text", "repeats"))).otherwise(F.col("own_text"))
-    rows = rows.select("row", left.alias("left"), (F.size("repeats") > 0).alias("cut")).where("not cut or left != ''")
+    rows = _with_repeats(docs, id_col, text_col).withColumn("cut", F.size("repeats") > 0)
+    rows = rows.select("row", "cut", _kept_text(F.when(F.col("cut"), F.col("row")[text_col]), F.col("repeats")).alias("left"))
+    rows = rows.where("not cut or left != ''")
     new = {text_col: F.col("left")} | ({size_col: F.char_length("left").cast(docs.schema[size_col].dataType)} if size_col else {})
     return rows.select(*(F.when(F.col("cut"), new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
 
 
-def _whole_characters(data: Column) -> Column:
-    return F.arrow_udf(lambda rows: pa.array([(r.as_py() or b"").decode(errors="ignore") for r in rows], pa.string()), "string")(data)
+def _kept_text(text: Column, repeats: Column) -> Column:
+    """The whole characters of a text outside of ``repeats``; null for null.
+
+    Declared nondeterministic so that a filter on the result does not make
+    Spark compute it twice.
+    """
+
+    def run(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        return pa.array((_kept(t.as_py(), r.as_py()).decode(errors="ignore") if t.is_valid else None for t, r in zip(texts, repeats)), pa.string())
+
+    return F.arrow_udf(run, "string").asNondeterministic()(text, repeats)

@@ -85,6 +85,16 @@ def test_repeats_equal_brute_force(spark, odd_docs):
     assert {r.doc_id: bytes(r.kept) for r in got.collect()} == expected
 
 
+def test_cut_texts_keep_columns_and_whole_characters(spark):
+    """Made-up texts: a copy goes, a repeated passage is cut, and empty and null texts stay."""
+    passage = prose(40, 31)
+    rows = [(1, passage, 0), (2, passage, 0), (3, "é" + passage + "日本", 0), (4, "", 0), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeats int")
+    cut = suffixes.cut_repeats(docs, size_col="repeats")
+    assert cut.columns == docs.columns
+    assert {tuple(r) for r in cut.collect()} == {(1, passage, 0), (3, "é日本", 3), (4, "", 0), (5, None, None)}
+
+
 def test_shards_merge_like_one_shard(spark, monkeypatch):
     """One passage in many documents, with differing text around it."""
     texts = [prose(20, 100 + k % 7) + prose(25, 9) + prose(20, 200 + k % 5) for k in range(60)]
