@@ -2,11 +2,14 @@
 
 Every token has one class. The model gives a token the probability of its
 class after the class before, times the probability of the token in its class.
-The CORE most frequent tokens are dealt into classes by exchange clustering:
+The HEAD most frequent tokens are dealt into classes by exchange clustering:
 each in turn moves to the class that raises the likelihood of neighbouring
-classes most. Less frequent tokens share classes with others of like
-frequency, and the tail of rare tokens has one class of its own, which also
-holds the unknown token. Counts cover all of the training texts.
+classes most. The CORE most frequent ones are clustered first, by themselves,
+and the others start among tokens of like frequency. Then all of them are
+exchanged in rounds: every task moves its share of the tokens, and the counts
+of neighbouring classes are taken anew between rounds. The tail of rare tokens
+has one class of its own, which also holds the unknown token. Counts cover all
+of the training texts.
 """
 
 from __future__ import annotations
@@ -27,9 +30,11 @@ END = b"\n"
 CORE = 500
 CORE_CLASSES = 40
 HEAD = 65_536
-BANDS = 8
+BANDS = 88
 SWEEPS = 5
+ROUNDS = 6
 HELD_WORDS = 200_000
+HELD_PAIRS = 2_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -56,6 +61,30 @@ def _entropy(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _exchange(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, loop: float, classes: int) -> int:
+    """Move a token of class ``old`` to the best of the first ``classes`` classes; changes ``table`` and returns the class.
+
+    ``table`` counts neighbouring classes. ``after`` and ``before`` count the
+    classes that follow and precede the token, without the ``loop`` times that
+    it follows itself.
+    """
+    table[old] -= after
+    table[:, old] -= before
+    table[old, old] -= loop
+    right, left = np.flatnonzero(after), np.flatnonzero(before)
+    columns, rows = table[:classes, right], table[left, :classes]
+    gain = (_entropy(columns + after[right]) - _entropy(columns)).sum(1) + (_entropy(rows + before[left, None]) - _entropy(rows)).sum(0)
+    cell, to, of = np.diag(table)[:classes], after[:classes], before[:classes]
+    gain += _entropy(cell + to + of + loop) - _entropy(cell + to) - _entropy(cell + of) + _entropy(cell)
+    for total, part in ((table.sum(1) + before, after.sum() + loop), (table.sum(0) + after, before.sum() + loop)):
+        gain -= _entropy(total[:classes] + part) - _entropy(total[:classes])
+    new = int(np.argmax(gain))
+    table[new] += after
+    table[:, new] += before
+    table[new, new] += loop
+    return new
+
+
 def cluster(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
     """Exchange clustering of tokens 0, 1, ... by their table of neighbours; the class of each."""
     size = len(pairs)
@@ -65,26 +94,13 @@ def cluster(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray
     for _ in range(sweeps):
         moved = 0
         for word in range(size):
-            old = own[word]
-            loop = pairs[word, word]
+            old, loop = own[word], pairs[word, word]
             after = np.bincount(own, pairs[word], classes)
             before = np.bincount(own, pairs[:, word], classes)
             after[old] -= loop
             before[old] -= loop
-            table[old] -= after
-            table[:, old] -= before
-            table[old, old] -= loop
-            gain = (_entropy(table + after) - _entropy(table)).sum(1) + (_entropy(table + before[:, None]) - _entropy(table)).sum(0)
-            cell = np.diag(table)
-            gain += _entropy(cell + after + before + loop) - _entropy(cell + after) - _entropy(cell + before) + _entropy(cell)
-            for total, part in ((table.sum(1) + before, after.sum() + loop), (table.sum(0) + after, before.sum() + loop)):
-                gain -= _entropy(total + part) - _entropy(total)
-            new = int(np.argmax(gain))
-            own[word] = new
-            table[new] += after
-            table[:, new] += before
-            table[new, new] += loop
-            moved += new != old
+            own[word] = _exchange(table, old, after, before, loop, classes)
+            moved += own[word] != old
         if not moved:
             break
     return own
@@ -107,22 +123,130 @@ class ClassModel:
     rare: DataFrame
 
 
-def _pair_counts(symbols: dict[bytes, int], size: int):
-    """Counts of neighbouring symbols; ``size`` - 1 is the symbol of every rare token."""
+def _summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of ``n`` for each."""
+    order = np.argsort(code, kind="stable")
+    code, n = code[order], n[order]
+    first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]][: len(code)])
+    return code[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _as_rows(code: np.ndarray, n: np.ndarray, size: int) -> pa.RecordBatch:
+    """One row (word, other, n) for each symbol, from sorted codes ``word * 2 * size + other``."""
+    word = code // (2 * size)
+    first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][: len(word)])
+    ends = pa.array(np.r_[first, len(word)], pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in ((code % (2 * size)).astype(np.int32), n.astype(np.int64))]
+    return pa.record_batch([pa.array(word[first].astype(np.int32)), *lists], ["word", "other", "n"])
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a batch of such rows, where the entries of each begin and end, and all entries (other, n)."""
+    other, n = batch.column(1), batch.column(2)
+    sizes = other.value_lengths().to_numpy(zero_copy_only=False)
+    return batch.column(0).to_numpy(), np.r_[0, np.cumsum(sizes)].astype(np.int64), other.flatten().to_numpy(), n.flatten().to_numpy()
+
+
+def neighbours(texts: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
+    """(word, other, n) for each symbol: the symbols next to it and how often each is.
+
+    Tokens without a symbol share the one after the last. With ``size``
+    symbols in all, entries from ``size`` on are symbols that come before the word.
+    """
+    rest, size, kind = len(symbols), len(symbols) + 1, "word int, other array<int>, n array<long>"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, end = symbols.get, symbols[END]
+        line = [end]
+
+        def out() -> pa.RecordBatch:
+            at = np.array(line, np.int64)
+            pair, n = np.unique(at[:-1] * size + at[1:], return_counts=True)
+            a, b = pair // size, pair % size
+            return _as_rows(*_summed(np.concatenate([a * 2 * size + b, b * 2 * size + size + a]), np.tile(n, 2)), size)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size * size, np.int64)
-        find, rest, end = symbols.get, size - 1, symbols[END]
         for batch in batches:
-            line = [end]
             for text in batch.column(0):
                 line += [find(word, rest) for word in tokens(text.as_py())]
-            line = np.array(line)
-            table += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
+                if len(line) > HELD_PAIRS:
+                    yield out()
+                    line = [end]
+        yield out()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, n = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            word, ends, other, more = _flat(batch)
+            code, n = _summed(np.r_[code, np.repeat(word.astype(np.int64), np.diff(ends)) * 2 * size + other], np.r_[n, more])
+            whole = int(np.searchsorted(code, code[-1] // (2 * size) * 2 * size)) if len(code) else 0
+            yield _as_rows(code[:whole], n[:whole], size)
+            code, n = code[whole:], n[whole:]
+        yield _as_rows(code, n, size)
+
+    parts = max(32, texts.sparkSession.sparkContext.defaultParallelism * 4)
+    rows = texts.mapInArrow(count, kind).repartition(parts, "word").sortWithinPartitions("word")
+    return stage(rows.mapInArrow(merge, kind))
+
+
+def class_table(pairs: DataFrame, own: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one, where ``own`` has the class of every symbol in ``pairs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(classes * classes)
+        for batch in batches:
+            word, ends, other, n = _flat(batch)
+            follows = other < len(own)
+            row = np.repeat(own[word], np.diff(ends))[follows]
+            table += np.bincount(row * classes + own[other[follows]], n[follows], classes * classes)
         at = np.flatnonzero(table)
-        yield pa.record_batch([pa.array(at), pa.array(table[at])], ["cell", "n"])
+        yield pa.record_batch([pa.array(at), pa.array(table[at].astype(np.int64))], ["cell", "n"])
+
+    cells = pairs.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(classes * classes)
+    table[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float)
+    return table.reshape(classes, classes)
 
-    return run
+
+def exchange(pairs: DataFrame, own: np.ndarray, classes: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Exchange clustering of all symbols but the last, from the classes ``own``; the best classes found and their table.
+
+    The last symbol stays alone in the last class. Tasks do not see each
+    other's moves until the round ends, so a round can lose likelihood; the
+    search then ends.
+    """
+
+    def moves(own: np.ndarray, table: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            now, counts = np.r_[own, own + classes], table.copy()
+            for batch in batches:
+                words, ends, others, n = _flat(batch)
+                found = []
+                for word, start, end in zip(words.tolist(), ends[:-1].tolist(), ends[1:].tolist()):
+                    old, other, times = int(now[word]), others[start:end], n[start:end]
+                    if word < len(own) - 1:
+                        near = np.bincount(now[other], times, 2 * classes)
+                        loop = float(times[other == word].sum())
+                        near[[old, classes + old]] -= loop
+                        old = _exchange(counts, old, near[:classes], near[classes:], loop, classes - 1)
+                        now[word], now[len(own) + word] = old, classes + old
+                    found.append(old)
+                yield pa.record_batch([pa.array(words), pa.array(found, pa.int32())], ["word", "class"])
+
+        return run
+
+    def likelihood(table: np.ndarray) -> float:
+        return float(_entropy(table).sum() - _entropy(table.sum(0)).sum() - _entropy(table.sum(1)).sum())
+
+    table = class_table(pairs, own, classes)
+    for _ in range(rounds):
+        moved = pairs.mapInArrow(moves(own, table), "word int, class int").toPandas()
+        new = own.copy()
+        new[moved["word"].to_numpy(np.int64)] = moved["class"].to_numpy(np.int64)
+        new_table = class_table(pairs, new, classes)
+        if likelihood(new_table) <= likelihood(table):
+            break
+        own, table = new, new_table
+    return own, table
 
 
 def fit(texts: DataFrame) -> ClassModel:
@@ -132,25 +256,20 @@ def fit(texts: DataFrame) -> ClassModel:
     head = words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HEAD).collect()
     names, counts = [bytes(r["word"]) for r in head] or [END], np.array([r["n"] for r in head] or [0], np.int64)
     all_of = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    core = min(CORE, len(names))
-    band = core + np.minimum(np.log2(np.arange(core, len(names)) / max(core, 1) + 1).astype(int), BANDS - 1)
-    symbol = np.concatenate([np.arange(core), band])
-    symbols = dict(zip(names, symbol.tolist()))
-    size = core + BANDS + 1
-    cells = texts.mapInArrow(_pair_counts(symbols, size), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float)
-    pairs = pairs.reshape(size, size)
-    own = np.concatenate([cluster(pairs[:core, :core], min(CORE_CLASSES, core)), CORE_CLASSES + np.arange(BANDS + 1)])
-    member = np.eye(CORE_CLASSES + BANDS + 1)[own]
-    steps = member.T @ pairs @ member
+    symbols = {name: i for i, name in enumerate(names)}
+    pairs = neighbours(texts, symbols)
+    core, tail = min(CORE, len(names)), CORE_CLASSES + BANDS
+    first = class_table(pairs, np.r_[np.arange(core), np.full(len(names) + 1 - core, core)], core + 1)[:core, :core]
+    rank = np.log(np.arange(core, len(names)) / core) / np.log(max(len(names) / core, 2))
+    own = np.r_[cluster(first, min(CORE_CLASSES, core)), CORE_CLASSES + np.minimum((rank * BANDS).astype(int), BANDS - 1), tail]
+    own, steps = exchange(pairs, own, tail + 1)
     share = (steps.sum(0) + 1) / (steps.sum() + len(steps))
     steps = (steps + 10 * share) / (steps.sum(1, keepdims=True) + 10)
-    classes = own[symbol]
+    classes = own[:-1]
     emit = np.maximum(counts, 1) / np.maximum(np.bincount(classes, np.maximum(counts, 1), len(steps)), 1)[classes]
     rare_total = int(all_of[0] - counts.sum())
     return ClassModel(
-        symbols={name: i for i, name in enumerate(names)}, counts=counts, classes=classes, steps=np.log10(steps), emit=np.log10(emit),
+        symbols=symbols, counts=counts, classes=classes, steps=np.log10(steps), emit=np.log10(emit),
         total=int(all_of[0]), distinct=int(all_of[1]), discount=all_of[2] / max(all_of[2] + 2 * all_of[3], 1) * 0.98 + 0.01,
         rare_total=rare_total, rare_distinct=int(all_of[1] - (counts > 0).sum()),
         rare=words.select("hash", "n"),

@@ -220,6 +220,31 @@ def test_class_model_scores(spark, odd_docs, monkeypatch):
         assert row.score < 0 and math.isfinite(row.score)
 
 
+def test_less_frequent_words_get_classes_by_their_neighbours(spark, monkeypatch):
+    """Made-up texts in which words of two groups take turns; all but three of the words are outside the core."""
+    for name, value in {"CORE": 4, "CORE_CLASSES": 2, "BANDS": 2}.items():
+        monkeypatch.setattr(class_lm, name, value)
+    pick = random.Random(8)
+    texts = [" ".join(f"{'xy'[k % 2]}{pick.randrange(20)}" for k in range(400)) for _ in range(20)]
+    model = class_lm.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    groups = [{int(model.classes[i]) for word, i in model.symbols.items() if word.startswith(g)} for g in (b"x", b"y")]
+    assert all(groups) and not groups[0] & groups[1]
+
+
+def test_neighbour_counts_equal_brute_force(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(class_lm, "HELD_PAIRS", 500)
+    symbols = {word: i for i, word in enumerate([class_lm.END, *(w.encode() for w in WORDS[:50])])}
+    size, expected = len(symbols) + 1, {}
+    for row in odd_docs.collect():
+        line = [symbols.get(word, size - 1) for word in [class_lm.END, *class_lm.tokens(row.text)]]
+        for a, b in zip(line, line[1:]):
+            for key in ((a, b), (b, size + a)):
+                expected[key] = expected.get(key, 0) + 1
+    rows = class_lm.neighbours(odd_docs.select("text"), symbols).collect()
+    assert len({r.word for r in rows}) == len(rows)
+    assert {(r.word, other): n for r in rows for other, n in zip(r.other, r.n)} == expected
+
+
 def test_neighbouring_words_get_their_own_classes():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:], pairs[3:, :3] = 50, 50
