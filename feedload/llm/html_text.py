@@ -3,8 +3,9 @@
 A page is read once as a stream of events and becomes lines, one for each
 block of text. What markup declares to be something else than the article is
 left out. Of the remaining lines, the ratio of characters to tags is smoothed
-along the page; lines that stay above a threshold cluster in the article, and
-the element that holds them is the selected region.
+along the page; lines that stay above a threshold cluster in the article. The
+element that holds most of them is widened to the whole article, so that
+headings, introductions and last sections outside of it are kept.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []
         self.text: list[str] = []
+        self.kinds: dict[int, str] = {}
         self.tags = self.regions = self.aside = 0
 
     def end_line(self) -> None:
@@ -68,6 +70,7 @@ class _Lines(HTMLParser):
         aside = tag in ASIDES or named or (tag == "header" and not any(t == "article" for t, _, _ in self.open))
         if aside or tag in REGIONS or self.aside:
             self.regions += 1
+            self.kinds[self.regions] = tag
             self.open.append((tag, self.regions if tag in REGIONS else 0, aside))
             self.aside += aside
 
@@ -88,6 +91,23 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+def _whole(region: int, lines: list[tuple[str, int, tuple[int, ...]]], dense: np.ndarray, kinds: dict[int, str]) -> int:
+    """The region of the whole article around ``region``; 0 is the page.
+
+    This is the main element around it, or the article element if the main
+    element holds other articles as well. Without either it is the smallest
+    region with all ``dense`` lines.
+    """
+    path = next(path for _, _, path in lines if region in path)
+    path = path[: path.index(region) + 1]
+    main, article = (next((r for r in path if kinds[r] == kind), 0) for kind in ("main", "article"))
+    if main:
+        articles = {next((r for r in other if kinds[r] == "article"), 0) for _, _, other in lines if main in other} - {0}
+        if not article or len(articles) == 1:
+            return min(main, article or main)
+    return article or max(set.intersection(*(set(lines[at][2]) for at in dense)), default=0)
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks, white space inside each made one space, joined by line breaks."""
     parser = _Lines()
@@ -109,6 +129,7 @@ def main_text(html: str) -> str:
             weight[region] = weight.get(region, 0) + len(lines[at][0])
     most = max(weight.values(), default=0)
     region = max((r for r, w in weight.items() if w >= 0.8 * most), default=0)
+    region = region and _whole(region, lines, dense, parser.kinds)
     return "\n".join(text for text, _, path in lines if not region or region in path)
 
 

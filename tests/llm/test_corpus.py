@@ -162,6 +162,19 @@ def test_page_text():
     assert [html_text.main_text(p) for p in ("", "<nav>x</nav>", "<", "plain &lt;text")] == ["", "", "<", "plain <text"]
 
 
+def test_page_text_outside_the_largest_block_stays():
+    """Made-up pages whose heading, introduction and last section stand beside the block with most of the text."""
+    long = "<div><p>" + "</p><p>".join(["Long text here. " * 20] * 5) + "</p></div>"
+    inside = "<h1>Title</h1><section><p>Intro.</p></section>" + long + "<section><p>The end.</p></section>"
+    whole = "\n".join(["Title", "Intro.", *[("Long text here. " * 20).strip()] * 5, "The end."])
+    teaser = "<article><a href=x>Another story</a></article>"
+    for page in (
+        f"<article>{inside}</article>", f"<main>{inside}</main>", f"<div>{inside}</div>", f"<main><article>{inside}</article>{teaser}</main>",
+        "<main><h1>Title</h1><article>" + inside.removeprefix("<h1>Title</h1>") + "</article></main>",
+    ):
+        assert html_text.main_text(f"<html><body><nav>menu</nav>{page}<footer>x</footer></body></html>") == whole
+
+
 def test_pieces_equal_the_library(spark, odd_docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)
