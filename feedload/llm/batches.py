@@ -48,9 +48,10 @@ def labelled_sample(
 ) -> tuple[list[str], np.ndarray]:
     """Texts and 0/1 labels of a bounded, repeatable sample for fitting a classifier.
 
-    Rows are taken whole in the order of a hash of their id, from each class,
-    until ``rows_per_class`` rows or ``bytes_per_class`` bytes of text are
-    reached. Only sizes are looked at before the choice is made.
+    The first ``rows_per_class`` rows of each class in the order of a hash of
+    their id are taken whole, but for those that would exceed
+    ``bytes_per_class`` bytes of text. Only sizes are looked at before the
+    choice is made.
     """
     key = F.xxhash64(F.col(id_col).cast("string"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
@@ -60,10 +61,9 @@ def labelled_sample(
     for label in (0, 1):
         total = 0
         for row in known.where(F.col("label") == label).orderBy("k", "size").limit(rows_per_class).collect():
-            total += row["size"]
-            if total > bytes_per_class:
-                break
-            chosen[row["id"]] = label
+            if total + row["size"] <= bytes_per_class:
+                total += row["size"]
+                chosen[row["id"]] = label
     if not chosen:
         return [], np.empty(0)
     spark = docs.sparkSession

@@ -11,7 +11,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from feedload.llm import chat, class_lm, components, decontaminate, html_text, phrases, pieces, quality, simhash, suffixes, toxicity
+from feedload.llm import batches, chat, class_lm, components, decontaminate, html_text, phrases, pieces, quality, simhash, suffixes, toxicity
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefghijklmnoprstuvwy", k=RANDOM.randint(2, 9))) for _ in range(4000)]
@@ -214,6 +214,15 @@ def test_classifiers_on_held_out_texts(spark):
     assert [s >= 0.5 for s in scores[:100]] == (good[200:] == 1).tolist() and all(0 <= s <= 1 for s in scores)
 
 
+def test_a_text_too_long_for_the_sample_does_not_end_it(spark):
+    """Made-up labels; each of the texts is once the one that is too long."""
+    labels = spark.createDataFrame([(k, k % 2) for k in range(8)], "doc_id long, toxic int")
+    for long in (0, 2, 4, 6):
+        docs = spark.createDataFrame([(k, "word " * (500 if k == long else 2)) for k in range(8)], "doc_id long, text string")
+        texts, toxic = batches.labelled_sample(docs, labels, "doc_id", "text", "toxic", 100, 1000)
+        assert (len(texts), toxic.sum()) == (7, 4)
+
+
 def test_class_model_scores(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(class_lm, "HEAD", 50)
     monkeypatch.setattr(class_lm, "CORE", 20)
