@@ -75,6 +75,12 @@ def labelled_sample(
     return [r["text"] for r in rows], np.array([chosen[r["id"]] for r in rows], float)
 
 
+def label_share(labels: DataFrame, label_col: str) -> float:
+    """Share of ones among all labels that are 0 or 1, with one of each added."""
+    known = labels.where(F.col(label_col).isin(0, 1))
+    return float(known.agg(F.coalesce((F.sum(label_col) + 1) / (F.count("*") + 2), F.lit(0.5))).first()[0])
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to one of ``folds`` parts, by the CRC-32 of its id written as text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))

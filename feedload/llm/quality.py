@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedload.llm.batches import labelled_sample, packed_bytes, sigmoid, utf8_chunks
+from feedload.llm.batches import label_share, labelled_sample, packed_bytes, sigmoid, utf8_chunks
 
 MEASURES = (
     "length", "upper", "digits", "stops", "symbols", "breaks", "beyond_ascii", "word_length", "distinct_words", "distinct_lines",
@@ -106,8 +106,7 @@ def fit(
     labels of one class or none, every text gets that share.
     """
     texts, good = labelled_sample(docs, labels, id_col, text_col, label_col, rows_per_class, bytes_per_class)
-    share = labels.where(F.col(label_col).isin(0, 1)).agg(F.coalesce((F.sum(label_col) + 1) / (F.count("*") + 2), F.lit(0.5))).first()[0]
-    return fit_texts(texts, good, float(share))
+    return fit_texts(texts, good, label_share(labels, label_col))
 
 
 def fit_texts(texts: list[str], good: np.ndarray, share: float) -> QualityModel:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedload.llm.batches import labelled_sample, packed_bytes, sigmoid, utf8_chunks
+from feedload.llm.batches import label_share, labelled_sample, packed_bytes, sigmoid, utf8_chunks
 
 GRAM_SIZES = (4, 5, 6)
 ROWS_PER_CLASS = 4_000
@@ -90,18 +90,24 @@ def fit(
     """Fit on the labelled rows; rows without a label, with a null label or without text teach nothing.
 
     At most ``rows_per_class`` texts and ``bytes_per_class`` bytes of each
-    class are used. Without both classes the model scores every text by the
-    share of toxic labels that it saw (0.5 without any).
+    class are used. The intercept is moved to the share of toxic texts among
+    all labels. Without both classes every text gets that share (0.5 without
+    any label).
     """
     texts, toxic = labelled_sample(docs, labels, id_col, text_col, label_col, rows_per_class, bytes_per_class)
-    return fit_texts(texts, toxic)
+    return fit_texts(texts, toxic, label_share(labels, label_col))
 
 
-def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit on texts at hand, ``toxic`` holding 1 for a toxic text and 0 for another."""
+def fit_texts(texts: list[str], toxic: np.ndarray, share: float | None = None) -> ToxicityModel:
+    """Fit on texts at hand, ``toxic`` holding 1 for a toxic text and 0 for another.
+
+    ``share`` is that of toxic texts where the model is used, by default that of these texts.
+    """
+    seen = (toxic.sum() + 1) / (len(toxic) + 2)
+    share = seen if share is None else share
+    prior = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
-        share = (toxic.sum() + 1) / (len(toxic) + 2)
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(share / (1 - share))))
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
     counts = {}
     for label in (0, 1):
         counts[label] = np.unique(np.concatenate([_distinct_grams(t) for t, y in zip(texts, toxic) if y == label]), return_counts=True)
@@ -122,7 +128,7 @@ def fit_texts(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     ends = np.cumsum([0, *(len(t.encode()) for t in texts)])
     row, gram, n = _present(data, ends, grams)
     weight, intercept = _logistic(row, gram, ratio[gram], toxic, len(grams))
-    return ToxicityModel(grams, weight * ratio, intercept)
+    return ToxicityModel(grams, weight * ratio, intercept + prior - float(np.log(seen / (1 - seen))))
 
 
 def _logistic(row, feature, value, label, n_features, rounds: int = 400, step: float = 0.05, ridge: float = 1e-4):

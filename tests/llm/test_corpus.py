@@ -223,6 +223,17 @@ def test_a_text_too_long_for_the_sample_does_not_end_it(spark):
         assert (len(texts), toxic.sum()) == (7, 4)
 
 
+def test_toxicity_intercept_follows_all_labels(spark):
+    """Made-up labels, one in ten toxic, of which the sample takes as many as of the others."""
+    docs = spark.createDataFrame([(k, prose(30, k) + (" blargh zonk" if k % 10 == 0 else "")) for k in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(400)], "doc_id long, toxic int")
+    even, whole = (toxicity.fit(docs, known, rows_per_class=40) for known in (labels.where("toxic = 1 or doc_id % 10 = 1"), labels))
+    texts, toxic = batches.labelled_sample(docs, labels, "doc_id", "text", "toxic", 40, 1 << 20)
+    sample = toxicity.fit_texts(texts, toxic)
+    assert toxic.mean() == 0.5 and even.intercept > whole.intercept
+    assert whole.intercept - sample.intercept == pytest.approx(math.log(41 / 361))
+
+
 def test_class_model_scores(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(class_lm, "HEAD", 50)
     monkeypatch.setattr(class_lm, "CORE", 20)
