@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedload.llm.batches import label_share, labelled_sample, packed_bytes, sigmoid, utf8_chunks
+from feedload.llm.batches import label_share, labelled_sample, sigmoid, utf8_chunks
 
 MEASURES = (
     "length", "upper", "digits", "stops", "symbols", "breaks", "beyond_ascii", "word_length", "distinct_words", "distinct_lines",
@@ -35,6 +35,8 @@ _KIND[list(b".,;:'\"()-?")] = 3
 _KIND[list(b"!#$%&*+/<=>@[\\]^_`{|}~")] = 4
 _KIND[list(b"\n\r")], _KIND[list(b" \t\v\f")] = 5, 6
 
+_BYTE_HASH = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
+
 
 def measure(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One row of MEASURES for each text between consecutive ``ends`` of ``data``; zeros for an empty text."""
@@ -49,14 +51,28 @@ def measure(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     word = ~blank & (first | np.r_[True, blank[:-1]][: len(data)])
     line = first | np.r_[True, kind[:-1] == 5][: len(data)]
     words = np.bincount(row[word], minlength=rows)
-    eight = packed_bytes(data)
+    word_ends = np.flatnonzero(~blank & np.r_[(blank | first)[1:], True][: len(data)]) + 1
+    line_ends = np.r_[np.flatnonzero(line), len(data)][1:]
+    line_ends = line_ends - (kind[line_ends - 1] == 5)
+    word_hash, line_hash = _hashes(data, (np.flatnonzero(word), word_ends), (np.flatnonzero(line), line_ends))
     return np.column_stack([
         np.log1p(sizes), share[:, 1], share[:, 2], share[:, 3], share[:, 4], share[:, 5], share[:, 7],
         sizes * (1 - share[:, 5] - share[:, 6]) / np.maximum(words, 1),
-        _distinct(row[word], eight[word], rows), _distinct(row[line], eight[line], rows),
+        _distinct(row[word], word_hash, rows), _distinct(row[line], line_hash, rows),
     ])
 
 
+def _hashes(data: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """For each (starts, ends), a polynomial hash of all bytes of each span, equal wherever the same bytes stand."""
+    power = np.full(len(data) + 1, 0x9E3779B97F4A7C15, np.uint64)
+    power[0] = 1
+    np.cumprod(power, out=power)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(_BYTE_HASH[data], power[:-1], out=total[1:])
+    np.cumsum(total, out=total)
+    return [(total[ends] - total[starts]) * power[len(data) - starts] for starts, ends in spans]
+
+
 def _distinct(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
     """For each row, the share of its values that are distinct."""
     order = np.lexsort((value, row))

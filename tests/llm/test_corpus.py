@@ -234,6 +234,14 @@ def test_toxicity_intercept_follows_all_labels(spark):
     assert whole.intercept - sample.intercept == pytest.approx(math.log(41 / 361))
 
 
+def test_distinct_words_and_lines_are_compared_whole():
+    """Made-up texts: dated lines that differ at their end, and short words that repeat."""
+    texts = ["2024-01-01 one\n2024-01-01 two\n2024-01-01 one", "a b a c", "", " x\n\n x", prose(50, 3) + "\n" + prose(50, 3)]
+    got = quality.measure(*next(batches.utf8_chunks(texts)))[:, -2:]
+    expected = [[len(set(part)) / max(len(part), 1) for part in (t.split(), t.split("\n") if t else [])] for t in texts]
+    assert got.tolist() == pytest.approx(np.array(expected))
+
+
 def test_class_model_scores(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(class_lm, "HEAD", 50)
     monkeypatch.setattr(class_lm, "CORE", 20)
