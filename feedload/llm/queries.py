@@ -7,12 +7,15 @@ the whole tables and returns one row per document, page or conversation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedload.llm import chat, class_lm, decontaminate, html_text, phrases, pieces, quality, simhash, suffixes, toxicity
+from feedload.llm import (
+    chat, class_lm, clustering, decontaminate, html_text, phrases, pieces, prefix_trie, quality, sharding, simhash, suffixes, toxicity,
+)
 from feedload.llm.batches import in_fold
 from feedload.session import stage
 
@@ -123,3 +126,32 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     model = class_lm.fit(docs.where(~held_out).select("text"))
     return class_lm.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.total).cast("long")})
+
+
+def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared or single beginning of conversations, with what lies under it."""
+    return prefix_trie.build(turns, conversations).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of eight centroids for every embedding after ten rounds, with the inertia of its cluster and of all."""
+    found, centroids = clustering.cluster(table(spark, folder, "embeddings"))
+    found = stage(found.select(F.col("id").alias("vec_id"), "cluster", "distance"))
+    inertia = {row["cluster"]: row["d"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("d")).collect()}
+    names = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    of = F.col("cluster") + 1
+    return found.withColumns({
+        "cluster_inertia": F.element_at(F.lit([inertia.get(i, 0) for i in range(len(names))]).cast("array<long>"), of),
+        "inertia": F.lit(sum(inertia.values())).cast("long"),
+        "centroid_sha256": F.element_at(F.lit(names).cast("array<string>"), of),
+    })
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in random order in 24 shards whose counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.shuffle_into_shards(docs, 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
