@@ -6,9 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedload.session import stage
+
 CHUNK_BYTES = 4 << 20
 
 
@@ -56,11 +58,11 @@ def labelled_sample(
     key = F.xxhash64(F.col(id_col).cast("string"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     sized = docs.select(F.col(id_col).alias("id"), F.octet_length(text_col).alias("size"), key.alias("k")).where("size > 0")
-    known = sized.join(known.groupBy("id").agg(F.max("label").alias("label")), "id")
+    known = stage(sized.join(known.groupBy("id").agg(F.max("label").alias("label")), "id"))
     chosen: dict[int, int] = {}
     for label in (0, 1):
         total = 0
-        for row in known.where(F.col("label") == label).orderBy("k", "size").limit(rows_per_class).collect():
+        for row in _least_hashes(known.where(F.col("label") == label), rows_per_class):
             if total + row["size"] <= bytes_per_class:
                 total += row["size"]
                 chosen[row["id"]] = label
@@ -75,6 +77,18 @@ def labelled_sample(
     return [r["text"] for r in rows], np.array([chosen[r["id"]] for r in rows], float)
 
 
+def _least_hashes(rows: DataFrame, count: int) -> list[Row]:
+    """The first ``count`` rows in the order of ``k``, a uniform 64-bit hash, then ``size``.
+
+    Only hashes that about twice as many rows should reach are sorted first,
+    so that tasks send few rows of no use; all are if these are too few.
+    """
+    share = min(2 * count / max(rows.count(), 1), 1)
+    first = rows.orderBy("k", "size").limit(count)
+    found = rows.where(F.col("k") < share * 2.0**64 - 2.0**63).orderBy("k", "size").limit(count).collect() if share < 1 else []
+    return found if len(found) == count else first.collect()
+
+
 def label_share(labels: DataFrame, label_col: str) -> float:
     """Share of ones among all labels that are 0 or 1, with one of each added."""
     known = labels.where(F.col(label_col).isin(0, 1))

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from feedload.llm import (
     chat, class_lm, clustering, decontaminate, html_text, phrases, pieces, prefix_trie, quality, sharding, simhash, suffixes, toxicity,
@@ -93,21 +94,24 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     return read.join(sizes, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
 
 
-def compare_fingerprints(pairs: DataFrame) -> DataFrame:
-    """Fingerprints of texts and of their edited versions, and how alike they are to these and to the next document's.
+def compare_fingerprints(texts: DataFrame, order: WindowSpec) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike they are to these and to the next text's.
 
-    ``pairs`` has doc_id, text, edited and next_id.
+    ``texts`` has doc_id, text and edited; other columns are kept. The next
+    text is that of the following row in ``order``; the last row has none, so
+    its near_next is null. Null texts are empty texts, repeated ids count as
+    rows of their own, and an empty table gives an empty result.
     """
-    own = stage(pairs.select(
-        "doc_id", "next_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        phrases.fingerprint("text").alias("fingerprint"), phrases.fingerprint("edited").alias("edited_fingerprint"),
-    ))
-    following = own.groupBy(F.col("doc_id").alias("id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    return own.join(following, F.col("next_id") == F.col("id")).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        phrases.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        phrases.likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+    own = texts.withColumns({
+        "n_chars": F.coalesce(F.char_length("text"), F.lit(0)).cast("long"), "edited_sha256": F.sha2(F.coalesce("edited", F.lit("")), 256),
+        "fingerprint": phrases.fingerprint("text"), "edited_fingerprint": phrases.fingerprint("edited"),
+    }).drop("text", "edited")
+    following = F.lead("fingerprint").over(order)
+    near = own.withColumn("next_fingerprint", following).withColumns({
+        "near_edited": phrases.likeness("fingerprint", "edited_fingerprint"),
+        "near_next": phrases.likeness("fingerprint", F.coalesce("next_fingerprint", "fingerprint")),
+    })
+    return near.withColumn("near_next", F.when(F.col("next_fingerprint").isNotNull(), F.col("near_next"))).drop("next_fingerprint")
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,6 +83,21 @@ def _distinct_grams(text: str) -> np.ndarray:
     return np.concatenate([np.unique(eight[: max(len(eight) - size + 1, 0)] & np.uint64((1 << 8 * size) - 1)) for size in GRAM_SIZES])
 
 
+def _texts_with(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(n-grams, number of texts that hold each), for n-grams of three texts at least. Texts are counted a few at a time."""
+    grams, counts, waiting = np.empty(0, np.uint64), np.empty(0, np.int64), []
+    for i, text in enumerate(texts, 1):
+        waiting.append(_distinct_grams(text))
+        if sum(map(len, waiting)) > 1 << 20 or i == len(texts):
+            new, times = np.unique(np.concatenate(waiting), return_counts=True)
+            every = np.union1d(grams, new)
+            total = np.zeros(len(every), np.int64)
+            total[np.searchsorted(every, grams)] = counts
+            total[np.searchsorted(every, new)] += times
+            grams, counts, waiting = every, total, []
+    return grams[counts >= 3], counts[counts >= 3]
+
+
 def fit(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     rows_per_class: int = ROWS_PER_CLASS, bytes_per_class: int = BYTES_PER_CLASS,
@@ -91,7 +106,8 @@ def fit(
 
     At most ``rows_per_class`` texts and ``bytes_per_class`` bytes of each
     class are used. The intercept is moved to the share of toxic texts among
-    all labels. Without both classes every text gets that share (0.5 without
+    all labels. The ``MAX_FEATURES`` n-grams that tell the classes apart best
+    are kept as features. Without both classes every text gets that share (0.5 without
     any label).
     """
     texts, toxic = labelled_sample(docs, labels, id_col, text_col, label_col, rows_per_class, bytes_per_class)
@@ -108,11 +124,7 @@ def fit_texts(texts: list[str], toxic: np.ndarray, share: float | None = None) -
     prior = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
-    counts = {}
-    for label in (0, 1):
-        counts[label] = np.unique(np.concatenate([_distinct_grams(t) for t, y in zip(texts, toxic) if y == label]), return_counts=True)
-        common = counts[label][1] >= 3
-        counts[label] = counts[label][0][common], counts[label][1][common]
+    counts = {label: _texts_with([t for t, y in zip(texts, toxic) if y == label]) for label in (0, 1)}
     grams = np.union1d(counts[0][0], counts[1][0])
     with_gram = np.zeros((2, len(grams)))
     for label in (0, 1):
@@ -124,9 +136,13 @@ def fit_texts(texts: list[str], toxic: np.ndarray, share: float | None = None) -
     grams, with_gram = grams[best], with_gram[:, best] + 1
     ratio = np.log(with_gram[1] / with_gram[1].sum()) - np.log(with_gram[0] / with_gram[0].sum())
 
-    data = np.frombuffer("".join(texts).encode(), np.uint8)
-    ends = np.cumsum([0, *(len(t.encode()) for t in texts)])
-    row, gram, n = _present(data, ends, grams)
+    row, gram, n = [], [], 0
+    for data, ends in utf8_chunks(texts, 1 << 20):
+        rows, held, more = _present(data, ends, grams)
+        row.append((rows + n).astype(np.int32))
+        gram.append(held.astype(np.int32))
+        n += more
+    row, gram = np.concatenate(row), np.concatenate(gram)
     weight, intercept = _logistic(row, gram, ratio[gram], toxic, len(grams))
     return ToxicityModel(grams, weight * ratio, intercept + prior - float(np.log(seen / (1 - seen))))
 
