@@ -43,7 +43,7 @@ class ToxicityModel:
         grams, weights, intercept = self.grams, self.weights, self.intercept
 
         def score(texts: pa.Array) -> pa.Array:
-            sums = [_present(data, ends, grams) for data, ends in utf8_chunks(texts)]
+            sums = (_present(data, ends, grams) for data, ends in utf8_chunks(texts, 1 << 18))
             sums = [np.bincount(row, weights[gram], n) for row, gram, n in sums]
             return pa.array(sigmoid(np.concatenate([*sums, np.empty(0)]) + intercept))
 
