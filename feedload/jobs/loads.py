@@ -9,7 +9,6 @@ from feedload.plans.ledger import interrupted_loads, pending_replays
 from feedload.plans.loader import MISSING, Loader, unrouted_paths, work_items
 from feedload.session import stage
 from feedload.sinks.warehouse import SOURCE_FILE, Warehouse
-from feedload.sources.routing import latest_listing
 from feedload.tables import FeedTables
 
 OUTCOME_COLUMNS = ["path", "target_table", "status", "rows_loaded"]
@@ -113,9 +112,7 @@ def bisect_failing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reload(spark: SparkSession, t: FeedTables, wh: Warehouse, pairs: DataFrame) -> DataFrame:
     """Load (path, target_table[, load_id]) pairs once each; unlisted paths are ``missing``."""
-    latest = latest_listing(t.feed_files.select("file_id", "path", "arrived_at"))
-    routes = t.feed_routes.select("target_table", "file_format", "transformers")
-    items = pairs.join(latest, "path").join(routes, "target_table")
+    items = work_items(t.feed_files, t.feed_routes).join(pairs, ["path", "target_table"])
     gone = pairs.join(items.select("path", "target_table"), ["path", "target_table"], "left_anti")
     out = Loader(spark, wh, t.feed_lines).load(items, skip_loaded=False)
     lid = F.col("load_id") if "load_id" in pairs.columns else F.lit(None).cast("string")

@@ -134,11 +134,15 @@ def chain_schema(names: Sequence[str] | None, schema: T.StructType) -> T.StructT
     return schema
 
 
-def preset_chain(names: Sequence[str] | None) -> list[Transformer]:
-    """The transformer chain a route names, in order."""
-    chain = []
+def transformer_chain(names: Sequence[str] | None, own: dict[str, Transformer]) -> list[Transformer]:
+    """The transformers a route names, in order; the caller's ``own`` come before presets of the same name."""
+    known = PRESETS | own
     for name in names or []:
-        if name not in PRESETS:
+        if name not in known:
             raise ValueError(f"unknown transformer {name!r}")
-        chain.append(PRESETS[name])
-    return chain
+    return [known[name] for name in names or []]
+
+
+def preset_chain(names: Sequence[str] | None) -> list[Transformer]:
+    """The chain of presets a route names, in order."""
+    return transformer_chain(names, {})

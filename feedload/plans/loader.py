@@ -17,9 +17,12 @@ together in a fixed number of Spark passes, whatever the number of files:
    type does not fit (a column null in every row is accepted).
 4. Each table gets the new columns of its loadable files in one
    ``ALTER TABLE`` (or is created), then the routes' rows are written
-   concurrently, each under its load id with a dynamic partition overwrite.
+   concurrently, each run into partitions of its own. What earlier attempts
+   left for the same files is removed after that.
 5. ``started`` ledger rows are written before any table changes, and
-   ``loaded`` / ``failed`` ledger rows plus audit rows after.
+   ``loaded`` / ``failed`` ledger rows plus audit rows after. A started row
+   also claims its file: another load leaves the file alone until the claim
+   ends or is older than ``lease``, when its load is taken to be dead.
 
 A file is judged alone, exactly as if it were loaded by itself, so one bad
 file never blocks the others and no bisection over file sets is needed.
@@ -27,23 +30,25 @@ file never blocks the others and no bisection over file sets is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedload.operators.presets import chain_schema, preset_chain
+from feedload.operators.presets import PRESETS, chain_schema, transformer_chain
 from feedload.operators.projection import FlattenCollisionError, MissingColumnError
-from feedload.operators.reshape import apply_chain
+from feedload.operators.reshape import Transformer, apply_chain
 from feedload.plans import evolve
 from feedload.plans.ledger import FAILED, LOADED, STARTED
 from feedload.session import new_run_id, quote_ident, release, stage
-from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, Warehouse, audit_clock
+from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, WRITE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
 from feedload.sources.routing import latest_listing, route_files, unrouted_files
 
@@ -55,6 +60,8 @@ OUTCOME_SCHEMA = (
 MAX_PARALLEL_WRITES = 8
 FILE_KEY = "__feedload_file_id"
 CSV_KEY = "csv"
+#: How long a load that began and has not ended is taken to be at work.
+LEASE = timedelta(hours=12)
 
 
 @dataclass
@@ -140,11 +147,22 @@ def _schema_parts(key: str) -> tuple[T.DataType | None, bool]:
 class Loader:
     """Loads work items into a warehouse, writing ledger and audit rows."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, lines: DataFrame, clock=audit_clock):
+    def __init__(
+        self, spark: SparkSession, warehouse: Warehouse, lines: DataFrame | Callable[[DataFrame], DataFrame],
+        clock=audit_clock, lease: timedelta = LEASE, transformers: dict[str, Transformer] | None = None,
+    ):
+        """``lines`` holds (line_id, file_id, body), or gives these for a table of file ids.
+
+        ``transformers`` are the caller's own, by the names that routes use,
+        beside the presets. They take and return a DataFrame and must keep
+        columns that they don't know.
+        """
         self.spark = spark
         self.wh = warehouse
         self.lines = lines
         self.clock = clock
+        self.lease = lease
+        self.transformers = transformers or {}
         self.run_id = new_run_id()
         self._staged: list[DataFrame] = []
 
@@ -161,20 +179,38 @@ class Loader:
         ``items`` needs path, file_id, target_table, file_format and
         transformers; an optional ``load_id`` column keeps given load ids
         (used to finish interrupted loads), else one id per route and run.
+        With ``skip_loaded`` files already loaded are left alone; those loaded
+        under the given load id are reported as loaded. Without it they are
+        loaded again, and a file that loads replaces its earlier rows. An
+        unknown transformer is refused before anything is written.
         """
         route_key = F.concat_ws("|", "target_table", "file_format", F.to_json("transformers"))
         if "load_id" not in items.columns:
             own = F.lower(F.hex(F.xxhash64(route_key)))
             items = items.withColumn("load_id", F.concat_ws("-", F.lit(self.run_id), F.col("target_table"), own))
         items = self._stage(items.withColumn("route_key", route_key))
+        for row in items.select(F.explode("transformers").alias("name")).distinct().collect():
+            if row["name"] not in PRESETS and row["name"] not in self.transformers:
+                raise ValueError(f"unknown transformer {row['name']!r}")
         outcomes = []
         if skip_loaded:
-            done = self.wh.table("load_ledger").where(F.col("status") == LOADED).select("path", "target_table").distinct()
-            outcomes.append(self._skipped(items.join(done, ["path", "target_table"], "left_semi")))
+            done = self.wh.table("load_ledger").where(F.col("status") == LOADED).groupBy("path", "target_table").agg(
+                F.collect_set("load_id").alias("loads"))
+            outcomes.append(self._already_loaded(items.join(done, ["path", "target_table"])))
             items = self._stage(items.join(done, ["path", "target_table"], "left_anti"))
-        self.wh.drop_unfinished(items)
+        held = self._stage(self._claimed_by_others(items))
+        outcomes.append(self._outcome(items.join(held, ["path", "target_table"], "left_semi"), SKIPPED, "another load is at it"))
+        items = self._stage(items.join(held, ["path", "target_table"], "left_anti"))
+        self._earlier = self._stage(self.wh.table("load_ledger").join(items.select("path", "target_table"), ["path", "target_table"], "left_semi"))
         self._ledger(items.select("path", "target_table", "load_id", F.lit(STARTED).alias("status"),
                                   F.lit(None).cast("string").alias("error")))
+        held = self._stage(self._claimed_by_others(items))
+        if not held.isEmpty():
+            both = "another load began at the same time"
+            lost = self._stage(items.join(held, ["path", "target_table"], "left_semi"))
+            self._ledger(lost.select("path", "target_table", "load_id", F.lit(FAILED).alias("status"), F.lit(both).alias("error")))
+            outcomes.append(self._outcome(lost, FAILED, both))
+            items = self._stage(items.join(held, ["path", "target_table"], "left_anti"))
 
         self._work_lines = self._lines_of_load(items)
         routes = items.select("route_key", "target_table", "file_format", "transformers").distinct().collect()
@@ -183,7 +219,7 @@ class Loader:
             mine = items.where(F.col("route_key") == r.route_key)
             if r.file_format in ("json", "csv"):
                 names = list(r.transformers or [])
-                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format, preset_chain(names), mine,
+                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format, transformer_chain(names, self.transformers), mine,
                                        self.wh.layout(r.target_table), names))
             else:
                 unreadable.append(self._unreadable(mine, f"no reader for file format {r.file_format!r}"))
@@ -197,6 +233,7 @@ class Loader:
                 hit = F.col("ok") & (F.col("route_key") == route_key)
                 judged = judged.withColumns({"error": F.when(hit, F.lit(error)).otherwise(F.col("error")), "ok": F.col("ok") & ~hit})
             verdict_parts.append(judged)
+            self._replace_earlier(plans, judged)
         if verdict_parts:
             outcomes.append(self._finish(verdict_parts, added_parts))
         out = outcomes[0] if outcomes else self.spark.createDataFrame([], OUTCOME_SCHEMA)
@@ -213,7 +250,7 @@ class Loader:
         They are dealt out by line, so that a very large file is in many tasks.
         """
         readable = items.where(F.col("file_format").isin("json", "csv")).select("file_id").distinct()
-        lines = self.lines.join(readable, "file_id", "left_semi")
+        lines = self.lines(readable) if callable(self.lines) else self.lines.join(readable, "file_id", "left_semi")
         return self._stage(lines.repartition("line_id"))
 
     # -- judging ------------------------------------------------------------
@@ -285,13 +322,20 @@ class Loader:
             v.error = f"keys differ only in case: {clash[0]}"
             return v
         try:
-            v.normalized = chain_schema(transformers, reader)
-        except (MissingColumnError, FlattenCollisionError) as e:
+            v.normalized = self._chain_schema(transformers, reader)
+        except (MissingColumnError, FlattenCollisionError, AnalysisException) as e:
             v.error = f"transformation failed: {e}"
             return v
         self._judge_columns(v, layout)
         return v
 
+    def _chain_schema(self, names: list[str], schema: T.StructType) -> T.StructType:
+        """Schema after a chain; only the caller's own transformers need Spark's analysis for it."""
+        for name in names:
+            own = self.transformers.get(name)
+            schema = chain_schema([name], schema) if own is None else own(self.spark.createDataFrame([], schema)).schema
+        return schema
+
     def _judge_columns(self, v: SchemaVerdict, layout) -> None:
         seen: dict[str, str] = {}
         for f in v.normalized.fields:
@@ -340,8 +384,8 @@ class Loader:
         if json_lines.case_conflicts(reader):
             return False
         try:
-            merged = {f.name: f.dataType for f in chain_schema(plan.transformers, reader).fields}
-        except (MissingColumnError, FlattenCollisionError):
+            merged = {f.name: f.dataType for f in self._chain_schema(plan.transformers, reader).fields}
+        except (MissingColumnError, FlattenCollisionError, AnalysisException):
             return False
         for k in members:
             for f in plan.verdicts[k].normalized.fields:
@@ -483,7 +527,7 @@ class Loader:
 
     def _write(self, plan: RoutePlan, judged: DataFrame) -> None:
         ok_files = judged.where(F.col("ok") & (F.col("route_key") == plan.route_key)).select(
-            "file_id", F.col("path").alias(SOURCE_FILE), F.col("load_id").alias(LOAD_ID))
+            "file_id", F.col("path").alias(SOURCE_FILE), F.col("load_id").alias(LOAD_ID), F.lit(self.run_id).alias(WRITE))
         batch = None
         for normalized, _ in plan.parts:
             part = normalized.join(ok_files, "file_id").drop("file_id")
@@ -493,12 +537,50 @@ class Loader:
 
     # -- outcomes, ledger and audit ---------------------------------------------
 
-    def _skipped(self, items: DataFrame) -> DataFrame:
+    def _claimed_by_others(self, items: DataFrame) -> DataFrame:
+        """(path, target_table) of items that another load began within the lease and has not ended."""
+        now = F.lit(self.clock()).cast("timestamp")
+        lease = F.make_dt_interval(secs=F.lit(self.lease.total_seconds()))
+        own = items.select("path", "target_table", F.col("load_id").alias("_own"))
+        claims = self.wh.table("load_ledger").join(own, ["path", "target_table"]).where("load_id != _own")
+        ended, since = F.max(F.col("status") != STARTED), F.max("at")
+        live = claims.groupBy("path", "target_table", "load_id").agg(ended.alias("ended"), since.alias("since")).where(
+            ~F.col("ended") & (F.col("since") > now - lease) & (F.col("since") <= now + F.expr("interval 1 hour")))
+        return live.select("path", "target_table").distinct()
+
+    def _replace_earlier(self, plans: list[RoutePlan], judged: DataFrame) -> None:
+        """Remove what earlier attempts left for the files of this load.
+
+        A file that failed now keeps its rows if an earlier load had ended well.
+        """
+        if self._earlier.isEmpty():
+            return
+        fine = self._earlier.groupBy("path", "target_table").agg(F.max(F.col("status") == LOADED).alias("fine"))
+        gone = judged.join(fine, ["path", "target_table"]).where("ok or not fine").select("path", "target_table")
+        gone = self._stage(self._earlier.select("path", "target_table", "load_id").distinct().join(gone, ["path", "target_table"], "left_semi"))
+        for table in sorted({plan.table for plan in plans}):
+            self.wh.remove_earlier_rows(table, gone.where(F.col("target_table") == table), self.run_id)
+
+    def _outcome(self, items: DataFrame, status: str, error: str | None = None) -> DataFrame:
         return items.select(
-            "path", "target_table", F.lit(SKIPPED).alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
-            "load_id", F.lit(None).cast("string").alias("error"),
+            "path", "target_table", F.lit(status).alias("status"), F.lit(None).cast("long").alias("rows_loaded"),
+            "load_id", F.lit(error).cast("string").alias("error"),
         )
 
+    def _already_loaded(self, items: DataFrame) -> DataFrame:
+        """Skipped items, but those that were loaded under their own load id with their rows."""
+        own = self._stage(items.where(F.array_contains("loads", F.col("load_id"))))
+        outcomes = self._outcome(items.where(~F.array_contains("loads", F.col("load_id"))), SKIPPED)
+        for row in own.select("target_table").distinct().collect():
+            mine = own.where(F.col("target_table") == row["target_table"])
+            told = self._outcome(mine, LOADED)
+            if self.wh.exists(row["target_table"]):
+                rows = self.wh.table(row["target_table"]).select(F.col(SOURCE_FILE).alias("path"), F.col(LOAD_ID).alias("load_id"))
+                counts = rows.join(mine.select("load_id").distinct(), "load_id", "left_semi").groupBy("path", "load_id").agg(F.count("*").alias("n"))
+                told = told.join(counts, ["path", "load_id"], "left").withColumn("rows_loaded", F.col("n"))
+            outcomes = outcomes.unionByName(told.select(outcomes.columns).fillna(0, ["rows_loaded"]))
+        return outcomes
+
     def _unreadable(self, items: DataFrame, error: str) -> DataFrame:
         """Fail every item of a route whose format has no reader."""
         return items.select(

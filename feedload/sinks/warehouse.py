@@ -1,10 +1,10 @@
-"""Catalog tables as the warehouse: create, widen, and replace-by-load-id appends.
+"""Catalog tables as the warehouse: create, widen, append, and replace the rows of single files.
 
-Every target table carries two reserved columns: ``_source_file`` (the
-landed path each row came from) and ``_load_id`` (the load that wrote it,
-the partition column). A load writes its rows with a dynamic partition
-overwrite of its own ``_load_id``, so re-running an interrupted load
-replaces what it wrote before instead of duplicating it.
+Every target table carries three reserved columns: ``_source_file`` (the
+landed path each row came from), ``_load_id`` (the load that brought it) and
+``_write`` (the run that wrote it). The last two are partition columns, so
+every run writes partitions of its own and never touches another's rows.
+Rows that an earlier run left for the same files are removed afterwards.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from feedload.session import new_run_id, quote_ident
 
 SOURCE_FILE = "_source_file"
 LOAD_ID = "_load_id"
-RESERVED = (SOURCE_FILE, LOAD_ID)
+WRITE = "_write"
+RESERVED = (SOURCE_FILE, LOAD_ID, WRITE)
+#: Joins the name of a write and that of the run which moved its remaining rows.
+MOVED = "~"
 
 LEDGER_SCHEMA = (
     "entry_id bigint, path string, target_table string, load_id string, "
@@ -38,6 +41,12 @@ def audit_clock() -> datetime:
     return datetime.now(timezone.utc).replace(second=0, microsecond=0)
 
 
+def _declared(name: str, ddl: str) -> str:
+    """One column of a CREATE or ALTER statement; strings keep their declared width."""
+    kind = ddl if ddl.upper().startswith("VARCHAR(") else spark_type_of_ddl(ddl).simpleString()
+    return f"{quote_ident(name)} {kind}"
+
+
 class Warehouse:
     """Target tables, ledger and audit tables of one catalog database."""
 
@@ -77,11 +86,10 @@ class Warehouse:
 
     def create_table(self, table: str, columns: list[tuple[str, str]]) -> None:
         """Create a target table from (name, DDL type) pairs plus the reserved columns."""
-        cols = [f"{quote_ident(n)} {spark_type_of_ddl(d).simpleString()}" for n, d in columns]
-        cols += [f"{quote_ident(SOURCE_FILE)} string", f"{quote_ident(LOAD_ID)} string"]
+        cols = [_declared(n, d) for n, d in columns] + [f"{quote_ident(n)} string" for n in RESERVED]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({', '.join(cols)}) "
-            f"USING parquet PARTITIONED BY ({quote_ident(LOAD_ID)})"
+            f"USING parquet PARTITIONED BY ({quote_ident(LOAD_ID)}, {quote_ident(WRITE)})"
         )
 
     def create_from_catalog(self, target_columns: DataFrame) -> dict[str, list[TargetColumn]]:
@@ -95,15 +103,15 @@ class Warehouse:
         """Add all new columns of a table in one statement; every identifier is quoted."""
         if not columns:
             return
-        spec = ", ".join(f"{quote_ident(n)} {spark_type_of_ddl(d).simpleString()}" for n, d in columns)
+        spec = ", ".join(_declared(n, d) for n, d in columns)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({spec})")
 
     def write_load(self, table: str, batch: DataFrame) -> None:
-        """Write a batch carrying ``_source_file`` and ``_load_id`` into a target table.
+        """Write a batch carrying the reserved columns into a target table.
 
         Columns are matched by name ignoring case and cast to the table's
-        types; table columns the batch lacks are null. Only the partitions
-        of the batch's load ids are replaced.
+        types; table columns the batch lacks are null. Only partitions of the
+        batch's own load ids and writes are replaced.
         """
         target = self.table(table).schema
         by_lower = {c.lower(): c for c in batch.columns}
@@ -115,27 +123,47 @@ class Warehouse:
         with self.dynamic_overwrite():
             batch.select(*out).write.mode("overwrite").insertInto(self.qualified(table))
 
-    def drop_unfinished(self, items: DataFrame) -> None:
-        """Remove the rows of loads of these (path, target_table) items that started and never ended.
+    def writes(self, table: str) -> DataFrame:
+        """(load_id, write) of every partition of a target table, from the catalog alone."""
+        spec = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
+        value = lambda i: F.url_decode(F.replace(F.split_part(F.split_part("partition", F.lit("/"), F.lit(i)), F.lit("="), F.lit(2)), F.lit("+"), F.lit("%2B")))
+        return spec.select(value(1).alias("load_id"), value(2).alias("write"))
 
-        Loading their files again then adds nothing twice.
+    def remove_earlier_rows(self, table: str, files: DataFrame, write: str) -> None:
+        """Remove what loads brought for ``files`` (path, load_id) before the run ``write``.
 
-        Only partitions that exist are compared with the ledger: their number
-        is that of loads, not of files.
+        ``files`` names the loads that ever began with each path. Partitions
+        that hold nothing else are dropped. Of others the remaining rows are
+        first written anew; should the run end in between, the copy is void and
+        dropped the next time.
         """
-        ended = F.max(F.col("status") != "started")
-        ledger = self.table("load_ledger")
-        again = ledger.join(items.select("path", "target_table"), ["path", "target_table"], "left_semi").select("target_table", "load_id").distinct()
-        open_loads = ledger.join(again, ["target_table", "load_id"], "left_semi")
-        open_loads = open_loads.groupBy("target_table", "load_id").agg(ended.alias("ended")).where("not ended")
-        for row in open_loads.select("target_table").distinct().collect():
-            table = row["target_table"]
-            if not self.exists(table) or LOAD_ID not in self.table(table).columns:
+        if not self.exists(table):
+            return
+        known = self.writes(table)
+        found = known.where(F.col("write") != write).join(files.select("load_id").distinct(), "load_id", "left_semi").collect()
+        if not found:
+            return
+        have = {tuple(row) for row in known.join(files.select("load_id").distinct(), "load_id", "left_semi").collect()}
+        for load_id, name in sorted(have):
+            if MOVED in name and (load_id, name.rsplit(MOVED, 1)[0]) in have:
+                self._drop_partition(table, load_id, name)
+                have.discard((load_id, name))
+        paths = files.select(F.col("path").alias(SOURCE_FILE)).distinct()
+        for load_id, name in sorted(have):
+            if name == write:
+                continue
+            rows = self.table(table).where((F.col(LOAD_ID) == load_id) & (F.col(WRITE) == name))
+            others = rows.join(paths, SOURCE_FILE, "left_anti")
+            if rows.join(paths, SOURCE_FILE, "left_semi").isEmpty():
                 continue
-            left = self.table(table).select(F.col(LOAD_ID).alias("load_id")).distinct()
-            for load in left.join(open_loads.where(F.col("target_table") == table), "load_id", "left_semi").collect():
-                value = load["load_id"].replace("\\", "\\\\").replace("'", "\\'")
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({quote_ident(LOAD_ID)} = '{value}')")
+            if not others.isEmpty():
+                self.write_load(table, others.withColumn(WRITE, F.lit(f"{name}{MOVED}{write}")))
+            self._drop_partition(table, load_id, name)
+
+    def _drop_partition(self, table: str, load_id: str, write: str) -> None:
+        load_id, write = (v.replace("\\", "\\\\").replace("'", "\\'") for v in (load_id, write))
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION "
+                       f"({quote_ident(LOAD_ID)} = '{load_id}', {quote_ident(WRITE)} = '{write}')")
 
     @contextmanager
     def dynamic_overwrite(self):
