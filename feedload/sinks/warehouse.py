@@ -63,6 +63,15 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name)}")
         return cls(spark, name)
 
+    @classmethod
+    def named(cls, spark: SparkSession, database: str) -> "Warehouse":
+        """The warehouse in a catalog database, which is created with its ledger and audit table where absent."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
+        warehouse = cls(spark, database)
+        warehouse.ensure_ledger()
+        warehouse.ensure_audit()
+        return warehouse
+
     def qualified(self, table: str) -> str:
         return f"{quote_ident(self.database)}.{quote_ident(table)}"
 
