@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedload import functions as FN
+from feedload.functions.time import utc_date
 from feedload.operators import presets, reshape
-from feedload.plans import reports
+from feedload.plans import reports, sessions
+from feedload.session import checkpoint_dir, new_run_id
+from feedload.sinks import extracts
 from feedload.tables import FeedTables
 
+MAIL_COLUMNS = ("sg_event_id", "event", "email", "timestamp", "category", "url", "url_offset__index", "url_offset__type",
+                "useragent", "ip", "reason", "sg_message_id")
+
 
 def normalize_tracking_events(spark: SparkSession, folder: str) -> DataFrame:
     """Tracking preset over the tracking events table."""
@@ -169,3 +175,24 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
 def find_duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Tracking events delivered more than once."""
     return reports.find_duplicate_events(FeedTables(spark, folder).tracking_events)
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of every user over all tracking collections, with their events and collections."""
+    return sessions.user_sessions(presets.normalize_tracking_events(FeedTables(spark, folder).tracking_events))
+
+
+def export_mail_extract(
+    spark: SparkSession, folder: str, target: str | None = None, file_format: str = "csv",
+    options: dict[str, str] = {"header": "true", "sep": ";", "compression": "gzip"},
+) -> DataFrame:
+    """Normalized email events written as daily files, read back from there.
+
+    ``target`` is the extract's folder, by default a new one in the session's
+    checkpoint or warehouse folder.
+    """
+    target = target or f"{checkpoint_dir(spark) or spark.conf.get('spark.sql.warehouse.dir')}/extract-{new_run_id()}"
+    events = presets.normalize_email_events(FeedTables(spark, folder).email_events)
+    events = events.select(utc_date(F.col("timestamp")).alias("day"), *MAIL_COLUMNS)
+    extracts.write_extract(events, target, "day", file_format, options)
+    return extracts.read_extract(spark, target, events.schema, file_format, options)

@@ -38,7 +38,7 @@ from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,9 @@ OUTCOME_SCHEMA = (
 MAX_PARALLEL_WRITES = 8
 FILE_KEY = "__feedload_file_id"
 CSV_KEY = "csv"
+#: Columns of a file that don't fit the target, with the type that the file's values have.
+MISFITS = "array<struct<column:string,type:string>>"
+CHECKED = f"route_key string, file_id bigint, rows bigint, data_error string, misfits {MISFITS}"
 #: How long a load that began and has not ended is taken to be at work.
 LEASE = timedelta(hours=12)
 
@@ -138,6 +141,10 @@ def _column_union(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
+def _route_key() -> Column:
+    return F.concat_ws("|", "target_table", "file_format", F.to_json("transformers"))
+
+
 @lru_cache(maxsize=4096)
 def _schema_parts(key: str) -> tuple[T.DataType | None, bool]:
     variant_schema, corrupt = key.rsplit("|", 1)
@@ -184,7 +191,7 @@ class Loader:
         loaded again, and a file that loads replaces its earlier rows. An
         unknown transformer is refused before anything is written.
         """
-        route_key = F.concat_ws("|", "target_table", "file_format", F.to_json("transformers"))
+        route_key = _route_key()
         if "load_id" not in items.columns:
             own = F.lower(F.hex(F.xxhash64(route_key)))
             items = items.withColumn("load_id", F.concat_ws("-", F.lit(self.run_id), F.col("target_table"), own))
@@ -213,17 +220,7 @@ class Loader:
             items = self._stage(items.join(held, ["path", "target_table"], "left_anti"))
 
         self._work_lines = self._lines_of_load(items)
-        routes = items.select("route_key", "target_table", "file_format", "transformers").distinct().collect()
-        plans, unreadable = [], []
-        for r in routes:
-            mine = items.where(F.col("route_key") == r.route_key)
-            if r.file_format in ("json", "csv"):
-                names = list(r.transformers or [])
-                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format, transformer_chain(names, self.transformers), mine,
-                                       self.wh.layout(r.target_table), names))
-            else:
-                unreadable.append(self._unreadable(mine, f"no reader for file format {r.file_format!r}"))
-
+        plans, unreadable = self._plans(items)
         verdict_parts = list(unreadable)
         added_parts = []
         if plans:
@@ -244,6 +241,37 @@ class Loader:
         self._staged = []
         return out
 
+    def judge(self, items: DataFrame) -> DataFrame:
+        """What loading each item alone would meet, without writing anything or asking the ledger.
+
+        One row per item with its error (null if it would load) and misfits
+        (column, type): columns whose values don't fit the target's type.
+        ``broken`` items break another rule as well.
+        """
+        items = self._stage(items.withColumns({"route_key": _route_key(), "load_id": F.lit("")}))
+        self._work_lines = self._lines_of_load(items)
+        plans, unreadable = self._plans(items)
+        judged = self._judge_routes(items, plans).select("path", "target_table", "error", "broken", "misfits") if plans else None
+        for part in unreadable:
+            part = part.select("path", "target_table", "error", F.lit(True).alias("broken"), F.array().cast(MISFITS).alias("misfits"))
+            judged = part if judged is None else judged.unionByName(part)
+        if judged is None:
+            judged = self.spark.createDataFrame([], f"path string, target_table string, error string, broken boolean, misfits {MISFITS}")
+        return judged
+
+    def _plans(self, items: DataFrame) -> tuple[list[RoutePlan], list[DataFrame]]:
+        """A plan for each route that can be read, and failed outcomes of the others' items."""
+        plans, unreadable = [], []
+        for r in items.select("route_key", "target_table", "file_format", "transformers").distinct().collect():
+            mine = items.where(F.col("route_key") == r.route_key)
+            if r.file_format in ("json", "csv"):
+                names = list(r.transformers or [])
+                plans.append(RoutePlan(r.route_key, r.target_table, r.file_format, transformer_chain(names, self.transformers), mine,
+                                       self.wh.layout(r.target_table), names))
+            else:
+                unreadable.append(self._unreadable(mine, f"no reader for file format {r.file_format!r}"))
+        return plans, unreadable
+
     def _lines_of_load(self, items: DataFrame) -> DataFrame:
         """Lines of the files this load reads, written once for all the passes below.
 
@@ -301,14 +329,16 @@ class Loader:
 
         schema_errors = self.spark.createDataFrame(errors, "route_key string, schema_key string, schema_error string")
         judged = files.join(schema_errors, ["route_key", "schema_key"], "left")
-        data_schema = "route_key string, file_id bigint, rows bigint, data_error string"
-        data = checks[0] if checks else self.spark.createDataFrame([], data_schema)
+        data = checks[0] if checks else self.spark.createDataFrame([], CHECKED)
         for c in checks[1:]:
             data = data.unionByName(c)
         judged = judged.join(data, ["route_key", "file_id"], "left").select(
             "route_key", "path", "file_id", "target_table", "load_id", "schema_key",
             F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce("schema_error", "data_error").alias("error"),
+            F.coalesce("schema_error", "data_error", F.concat(
+                F.lit("column '"), F.get("misfits", 0)["column"], F.lit("' does not fit the target type"))).alias("error"),
+            F.coalesce("schema_error", "data_error").isNotNull().alias("broken"),
+            F.coalesce("misfits", F.array().cast(MISFITS)).alias("misfits"),
         ).withColumn("ok", F.col("error").isNull())
         return self._stage(judged)
 
@@ -427,7 +457,7 @@ class Loader:
         self._judge_columns(v, plan.layout)
         plan.verdicts[CSV_KEY] = v
         if v.error is not None:
-            return self.spark.createDataFrame([], "route_key string, file_id bigint, rows bigint, data_error string")
+            return self.spark.createDataFrame([], CHECKED)
         plan.parts.append((normalized, [CSV_KEY]))
         return self._data_checks(plan, normalized, [CSV_KEY], ids)
 
@@ -449,13 +479,19 @@ class Loader:
         limit = evolve.STRING_WIDTH_BYTES
         reasons = [F.when(F.col("max_bytes") > limit, F.concat(
             F.lit(f"string value over {limit} bytes: "), F.col("max_bytes").cast("string"), F.lit(" bytes")))]
+        misfits = []
         for i, c in enumerate(conflict_cols):
-            owners = [k for k in group if c in plan.verdicts[k].conflicts]
-            reasons.append(F.when(F.col("schema_key").isin(owners) & (F.col(f"nn{i}") > 0),
-                                  F.lit(f"column {c!r} does not fit the target type")))
+            types = {}
+            for k in group:
+                if c in plan.verdicts[k].conflicts:
+                    types.setdefault(plan.verdicts[k].normalized[c].dataType.simpleString(), []).append(k)
+            for name, owners in types.items():
+                misfits.append(F.when(F.col("schema_key").isin(owners) & (F.col(f"nn{i}") > 0), F.struct(
+                    F.lit(c).alias("column"), F.lit(name).alias("type"))))
         return per.select(
             F.lit(plan.route_key).alias("route_key"), "file_id", F.col("rows").cast("long").alias("rows"),
             F.coalesce(*reasons, F.lit(None).cast("string")).alias("data_error"),
+            F.array_compact(F.array(*misfits)).cast(MISFITS).alias("misfits"),
         )
 
     # -- widening and writing -------------------------------------------------

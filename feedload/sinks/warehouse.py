@@ -115,6 +115,28 @@ class Warehouse:
         spec = ", ".join(_declared(n, d) for n, d in columns)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({spec})")
 
+    def change_types(self, table: str, types: dict[str, str]) -> str:
+        """Give columns (by lower-case name) new DDL types, all together or none; returns the name of the earlier table.
+
+        A copy is written first and takes the table's place only when it is
+        whole. The earlier table stays, to be dropped by its owner.
+        """
+        run = new_run_id()
+        copy, earlier = f"{table}__new_{run}", f"{table}__before_{run}"
+        self.create_table(copy, [(c.name, types.get(c.name.lower(), c.ddl)) for c in self.layout(table)])
+        try:
+            self.write_load(copy, self.table(table))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(earlier)}")
+        except Exception:
+            self.spark.sql(f"DROP TABLE {self.qualified(copy)}")
+            raise
+        try:
+            self.spark.sql(f"ALTER TABLE {self.qualified(copy)} RENAME TO {self.qualified(table)}")
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {self.qualified(earlier)} RENAME TO {self.qualified(table)}")
+            raise
+        return earlier
+
     def write_load(self, table: str, batch: DataFrame) -> None:
         """Write a batch carrying the reserved columns into a target table.
 
