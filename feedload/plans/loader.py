@@ -50,6 +50,7 @@ from feedload.plans.ledger import FAILED, LOADED, STARTED
 from feedload.session import new_run_id, quote_ident, release, stage
 from feedload.sinks.warehouse import LOAD_ID, SOURCE_FILE, WRITE, Warehouse, audit_clock
 from feedload.sources import csv_lines, json_lines
+from feedload.sources.records import REASON, SOURCE_LINE
 from feedload.sources.routing import latest_listing, route_files, unrouted_files
 
 SKIPPED, UNROUTED, MISSING = "skipped", "unrouted", "missing"
@@ -60,6 +61,7 @@ OUTCOME_SCHEMA = (
 MAX_PARALLEL_WRITES = 8
 FILE_KEY = "__feedload_file_id"
 CSV_KEY = "csv"
+Reader = Callable[[DataFrame], DataFrame]
 #: Columns of a file that don't fit the target, with the type that the file's values have.
 MISFITS = "array<struct<column:string,type:string>>"
 CHECKED = f"route_key string, file_id bigint, rows bigint, data_error string, misfits {MISFITS}"
@@ -157,12 +159,19 @@ class Loader:
     def __init__(
         self, spark: SparkSession, warehouse: Warehouse, lines: DataFrame | Callable[[DataFrame], DataFrame],
         clock=audit_clock, lease: timedelta = LEASE, transformers: dict[str, Transformer] | None = None,
+        readers: dict[str, Reader] | None = None,
     ):
         """``lines`` holds (line_id, file_id, body), or gives these for a table of file ids.
 
         ``transformers`` are the caller's own, by the names that routes use,
         beside the presets. They take and return a DataFrame and must keep
         columns that they don't know.
+
+        ``readers`` read file formats by a declared layout, by the names of the
+        formats, and may replace the CSV reader. They take lines and return
+        typed records with their file, line and the reason why a record can't
+        be loaded. Such lines, and those with an over-wide string, go to the
+        table ``rejected_lines``; the file's other lines load.
         """
         self.spark = spark
         self.wh = warehouse
@@ -170,6 +179,8 @@ class Loader:
         self.clock = clock
         self.lease = lease
         self.transformers = transformers or {}
+        self.readers = readers or {}
+        self.formats = ["json", "csv", *self.readers]
         self.run_id = new_run_id()
         self._staged: list[DataFrame] = []
 
@@ -219,7 +230,7 @@ class Loader:
             outcomes.append(self._outcome(lost, FAILED, both))
             items = self._stage(items.join(held, ["path", "target_table"], "left_anti"))
 
-        self._work_lines = self._lines_of_load(items)
+        self._work_lines, self._keep_rejected = self._lines_of_load(items), True
         plans, unreadable = self._plans(items)
         verdict_parts = list(unreadable)
         added_parts = []
@@ -249,7 +260,7 @@ class Loader:
         ``broken`` items break another rule as well.
         """
         items = self._stage(items.withColumns({"route_key": _route_key(), "load_id": F.lit("")}))
-        self._work_lines = self._lines_of_load(items)
+        self._work_lines, self._keep_rejected = self._lines_of_load(items), False
         plans, unreadable = self._plans(items)
         judged = self._judge_routes(items, plans).select("path", "target_table", "error", "broken", "misfits") if plans else None
         for part in unreadable:
@@ -264,7 +275,7 @@ class Loader:
         plans, unreadable = [], []
         for r in items.select("route_key", "target_table", "file_format", "transformers").distinct().collect():
             mine = items.where(F.col("route_key") == r.route_key)
-            if r.file_format in ("json", "csv"):
+            if r.file_format in self.formats:
                 names = list(r.transformers or [])
                 plans.append(RoutePlan(r.route_key, r.target_table, r.file_format, transformer_chain(names, self.transformers), mine,
                                        self.wh.layout(r.target_table), names))
@@ -277,14 +288,14 @@ class Loader:
 
         They are dealt out by line, so that a very large file is in many tasks.
         """
-        readable = items.where(F.col("file_format").isin("json", "csv")).select("file_id").distinct()
+        readable = items.where(F.col("file_format").isin(self.formats)).select("file_id").distinct()
         lines = self.lines(readable) if callable(self.lines) else self.lines.join(readable, "file_id", "left_semi")
         return self._stage(lines.repartition("line_id"))
 
     # -- judging ------------------------------------------------------------
 
     def _judge_routes(self, items: DataFrame, plans: list[RoutePlan]) -> DataFrame:
-        """One row per item: rows, error and ok, for every JSON and CSV route."""
+        """One row per item: rows, error and ok, for every route that can be read."""
         json_plans = [p for p in plans if p.file_format == "json"]
         files = items.where(F.col("route_key").isin([p.route_key for p in plans])).select(
             "route_key", "path", "file_id", "target_table", "load_id")
@@ -302,7 +313,7 @@ class Loader:
             files = files.withColumn("records", F.lit(0)).withColumn("schema_key", F.lit(""))
         files = files.withColumn(
             "schema_key",
-            F.when(F.col("route_key").isin([p.route_key for p in plans if p.file_format == "csv"]), F.lit(CSV_KEY))
+            F.when(F.col("route_key").isin([p.route_key for p in plans if p.file_format != "json"]), F.lit(CSV_KEY))
             .otherwise(F.col("schema_key")),
         )
         files = self._stage(files)
@@ -448,11 +459,14 @@ class Loader:
         return self._data_checks(plan, normalized, group, gfiles)
 
     def _csv_batch(self, plan: RoutePlan, files: DataFrame) -> DataFrame:
-        """Parse, normalize and check a CSV route's files as one batch."""
+        """Parse, normalize and check the files of a CSV or declared route as one batch."""
         ids = files.where(F.col("route_key") == plan.route_key).select("file_id", "schema_key")
         lines = self._work_lines.join(ids.select("file_id"), "file_id", "left_semi")
-        width = csv_lines.csv_width(lines)
-        normalized = self._normalize(csv_lines.parse_csv_lines(lines, width, ["file_id"]), plan.chain)
+        if plan.file_format in self.readers:
+            parsed = self._declared_records(plan, lines)
+        else:
+            parsed = csv_lines.parse_csv_lines(lines, csv_lines.csv_width(lines), ["file_id"])
+        normalized = self._normalize(parsed, plan.chain)
         v = SchemaVerdict(CSV_KEY, normalized=T.StructType([f for f in normalized.schema.fields if f.name != "file_id"]))
         self._judge_columns(v, plan.layout)
         plan.verdicts[CSV_KEY] = v
@@ -461,6 +475,19 @@ class Loader:
         plan.parts.append((normalized, [CSV_KEY]))
         return self._data_checks(plan, normalized, [CSV_KEY], ids)
 
+    def _declared_records(self, plan: RoutePlan, lines: DataFrame) -> DataFrame:
+        """Records of a route with a reader of its own, read once; lines that can't be loaded are set aside."""
+        records = self.readers[plan.file_format](lines)
+        limit = evolve.STRING_WIDTH_BYTES
+        wide = [F.when(F.octet_length(F.col(quote_ident(f.name))) > limit, F.lit(f"{f.name} is over {limit} bytes"))
+                for f in records.schema.fields if isinstance(f.dataType, T.StringType) and f.name != REASON]
+        records = self._stage(records.withColumn(REASON, F.coalesce(F.col(REASON), *wide)))
+        if self._keep_rejected:
+            bad = records.where(F.col(REASON).isNotNull()).select("file_id", F.col(SOURCE_LINE).alias("line_id"), F.col(REASON).alias("reason"))
+            rejected = bad.join(lines.select("file_id", "line_id", "body"), ["file_id", "line_id"]).join(plan.items, "file_id")
+            self.wh.append_rows("rejected_lines", rejected.select("path", "target_table", "load_id", "line_id", "body", "reason"))
+        return records.where(F.col(REASON).isNull()).drop(REASON)
+
     def _data_checks(self, plan: RoutePlan, normalized: DataFrame, group, gfiles: DataFrame) -> DataFrame:
         """Per file: rows, and the first broken data rule (over-wide string, non-null misfit).
 
