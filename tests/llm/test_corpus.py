@@ -175,6 +175,29 @@ def test_page_text_outside_the_largest_block_stays():
         assert html_text.main_text(f"<html><body><nav>menu</nav>{page}<footer>x</footer></body></html>") == whole
 
 
+PROSE = ("Long text of an article, with some words. " * 8).strip()
+
+
+def test_page_text_after_elements_left_open():
+    """Made-up pages that leave out end tags, as HTML allows; an advert ends where the next block begins."""
+    for page in (
+        f"<h1>T</h1><p>{PROSE}<p class=ad>Buy<p>{PROSE}", f"<h1>T</h1><ul><li class=ad>Buy</ul><p>{PROSE}<p>{PROSE}",
+        f"<h1>T</h1><p>{PROSE}<table><tr><td class=ad>Buy<td>{PROSE}</table>", f"<h1>T</h1><p>{PROSE}<dl><dt class=ad>Buy<dd>{PROSE}</dl>",
+        f"<h1>T</h1><p>{PROSE}<blockquote><p class=ad>Buy</blockquote>{PROSE}", f"<h1>T</h1>{PROSE}<ul><li class=ad>Buy<ul><li>now</ul><li>{PROSE}</ul>",
+    ):
+        assert html_text.main_text(f"<body><article>{page}</article>") == f"T\n{PROSE}\n{PROSE}", page
+    assert html_text.main_text(f"<p>{PROSE}" + "<b></i>" * 50_000) == PROSE
+
+
+def test_ratio_of_text_to_tags_decides():
+    """Made-up pages without telling names, or with one that can name a part of the article."""
+    links = "<ul>" + "<li><a href=x>Short link</a>" * 12 + "</ul>"
+    plain = f"<body><div>{links}</div><div><h1>T</h1><p>{PROSE}<p>{PROSE}<p>{PROSE}</div><div>{links}</div>"
+    assert html_text.main_text(plain) == "\n".join(["T", PROSE, PROSE, PROSE])
+    related = f"<article><h1>T</h1><p>{PROSE}<section class='related work'><h2>Related work</h2><p>{PROSE}</section><div class=related>{links}</div></article>"
+    assert html_text.main_text(related) == "\n".join(["T", PROSE, "Related work", PROSE])
+
+
 def test_pieces_equal_the_library(spark, odd_docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)
