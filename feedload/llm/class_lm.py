@@ -2,14 +2,15 @@
 
 Every token has one class. The model gives a token the probability of its
 class after the class before, times the probability of the token in its class.
-The HEAD most frequent tokens are dealt into classes by exchange clustering:
+The most frequent tokens, HEAD at most, are dealt into classes by exchange clustering:
 each in turn moves to the class that raises the likelihood of neighbouring
 classes most. The CORE most frequent ones are clustered first, by themselves,
 and the others start among tokens of like frequency. Then all of them are
 exchanged in rounds: every task moves its share of the tokens, and the counts
 of neighbouring classes are taken anew between rounds. The tail of rare tokens
-has one class of its own, which also holds the unknown token. Counts cover all
-of the training texts.
+has one class of its own, which also holds all unseen ones. These share what is
+kept for them as if they were as many as the tokens seen, and none is likelier
+than half of a token seen once. Counts cover all of the training texts.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def cluster(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray
 
 @dataclass
 class ClassModel:
-    """Tables for the HEAD most frequent tokens; ``rare`` holds (word hash, count) of all others."""
+    """Tables for the most frequent tokens; ``rare`` holds (word hash, count) of all others."""
 
     symbols: dict[bytes, int]
     counts: np.ndarray
@@ -249,12 +250,21 @@ def exchange(pairs: DataFrame, own: np.ndarray, classes: int, rounds: int = ROUN
     return own, table
 
 
+def frequent(words: DataFrame, size: int) -> list[tuple[bytes, int]]:
+    """The end and the ``size`` most frequent tokens, most frequent first; tokens of the last count that would be split stay out."""
+    of_count = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    least = of_count["n"][of_count["words"].cumsum() <= size].min()
+    wanted = F.col("word") == F.lit(END)
+    head = words.where(wanted if np.isnan(least) else wanted | (F.col("n") >= int(least))).select("word", "n").collect()
+    return sorted(((bytes(r["word"]), r["n"]) for r in head), key=lambda row: (row[0] != END, -row[1], row[0]))
+
+
 def fit(texts: DataFrame) -> ClassModel:
     """Fit on every row of ``texts`` (text). Null texts are an end alone; without rows every token is unknown."""
     words = texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = stage(words.select("word", F.xxhash64("word").alias("hash"), "n"))
-    head = words.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(HEAD).collect()
-    names, counts = [bytes(r["word"]) for r in head] or [END], np.array([r["n"] for r in head] or [0], np.int64)
+    head = frequent(words, HEAD) or [(END, 0)]
+    names, counts = [name for name, _ in head], np.array([n for _, n in head], np.int64)
     all_of = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     symbols = {name: i for i, name in enumerate(names)}
     pairs = neighbours(texts, symbols)
@@ -308,11 +318,12 @@ def score(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col:
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.arrow_udf(run, kind)(docs[text_col]).alias("of")))
     rare = own.groupBy("text_hash").agg(F.first("of.rare").alias("rare")).select("text_hash", F.explode("rare").alias("hash"))
     total, mass = F.lit(model.total + model.distinct + 1), F.lit(model.rare_total + 1.0)
-    unknown = (model.discount * model.rare_distinct + 1) / (model.rare_total + 1)
+    kept = (model.discount * model.rare_distinct + 1) / (model.rare_total + 1)
+    unseen = min(kept / (model.distinct + 1), (1 - model.discount) / (2 * (model.rare_total + 1)))
     rare = rare.groupBy("text_hash", "hash").count().join(model.rare, "hash", "left").groupBy("text_hash").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("count")).otherwise(0)).alias("known"),
         F.sum(F.col("count") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("base"),
-        F.sum(F.col("count") * F.coalesce(F.log10((F.col("n") - model.discount) / mass), F.lit(float(np.log10(unknown))))).alias("emit"),
+        F.sum(F.col("count") * F.coalesce(F.log10((F.col("n") - model.discount) / mass), F.lit(float(np.log10(unseen))))).alias("emit"),
     )
     return own.join(rare, "text_hash", "left").select(
         F.col("id").alias(id_col), "of.n_tokens", (F.col("of.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),

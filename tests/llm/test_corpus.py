@@ -281,7 +281,46 @@ def test_class_model_scores(spark, odd_docs, monkeypatch):
         own = texts[row.doc_id]
         assert (row.n_tokens, row.n_known) == (len(own), sum(w in counts for w in own))
         assert row.base_score == pytest.approx(sum(math.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in own))
-        assert row.score < 0 and math.isfinite(row.score)
+        assert row.score == pytest.approx(_class_score(own, model, counts))
+
+
+def _class_score(words, model, counts):
+    """log10 probability of a text, one token after the other."""
+    rare, tail, last, total = model.rare_total + 1, len(model.steps) - 1, model.classes[model.symbols[class_lm.END]], 0.0
+    once = (1 - model.discount) / rare
+    for word in words:
+        at = model.symbols.get(word)
+        own = tail if at is None else model.classes[at]
+        if at is not None:
+            of = 10 ** model.emit[at]
+        elif word in counts:
+            of = (counts[word] - model.discount) / rare
+        else:
+            of = min((model.discount * model.rare_distinct + 1) / rare / (len(counts) + 1), once / 2)
+        total += model.steps[last, own] + math.log10(of)
+        last = own
+    return total
+
+
+@pytest.mark.parametrize("head", [50, 65_536])
+def test_unseen_words_score_below_known_ones(spark, monkeypatch, head):
+    """Made-up training texts of 300 frequent and 200 single words; a small head leaves most of them to the tail."""
+    monkeypatch.setattr(class_lm, "HEAD", head)
+    pick = random.Random(3)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.7)) % 300}" for _ in range(300)) + f" once{k}" for k in range(200)]
+    model = class_lm.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    asked = spark.createDataFrame([(1, "once1 once2 once3 once4"), (2, "qzx vvk jjq wwp"), (3, "w1 w2 w3 w4")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in class_lm.score(asked, model).collect()}
+    assert score[2] < score[1] < score[3]
+
+
+def test_frequent_words_are_chosen_by_count(spark):
+    rows = [(b"a", 5), (b"b", 3), (b"c", 3), (b"d", 2), (b"e", 2), (class_lm.END, 1)]
+    words = spark.createDataFrame(rows, "word binary, n long")
+    assert [w for w, _ in class_lm.frequent(words, 4)] == [class_lm.END, b"a", b"b", b"c"]
+    assert [w for w, _ in class_lm.frequent(words, 2)] == [class_lm.END, b"a"]
+    assert len(class_lm.frequent(words, 6)) == 6 and len(class_lm.frequent(words, 0)) == 1
+    assert class_lm.frequent(words.limit(0), 4) == []
 
 
 def test_less_frequent_words_get_classes_by_their_neighbours(spark, monkeypatch):
