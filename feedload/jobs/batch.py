@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedload import functions as FN
 from feedload.functions.time import utc_date
 from feedload.operators import presets, reshape
-from feedload.plans import reports, sessions
+from feedload.plans import engagement, reports, sessions
 from feedload.session import checkpoint_dir, new_run_id
 from feedload.sinks import extracts
 from feedload.tables import FeedTables
@@ -182,6 +182,16 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.user_sessions(presets.normalize_tracking_events(FeedTables(spark, folder).tracking_events))
 
 
+def page_views_after_push(spark: SparkSession, folder: str) -> DataFrame:
+    """Opened notifications per UTC day, and the page views that followed them."""
+    return engagement.page_views_after_push(presets.normalize_tracking_events(FeedTables(spark, folder).tracking_events))
+
+
+def mail_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that must get no more mail, why and since when, and mails sent after that."""
+    return engagement.mail_suppression_list(presets.normalize_email_events(FeedTables(spark, folder).email_events))
+
+
 def export_mail_extract(
     spark: SparkSession, folder: str, target: str | None = None, file_format: str = "csv",
     options: dict[str, str] = {"header": "true", "sep": ";", "compression": "gzip"},

@@ -111,6 +111,21 @@ def normalize_file_uris(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def failures_by_cause(ledger: DataFrame) -> DataFrame:
+    """Failed loads grouped by target table and cause, with the paths that each cause still holds back.
+
+    The cause is the first line of the error with numbers made ``#``, so that
+    messages differing only in numbers fall together; failures without an error share a null cause.
+    """
+    line = F.regexp_replace(F.split_part("error", F.lit("\n"), F.lit(1)), r"^\s+|\s+$", "")
+    failed = ledger.where(F.col("status") == FAILED).groupBy("target_table", F.regexp_replace(line, "[0-9]+", "#").alias("cause"), "path").agg(
+        F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    loaded = ledger.where(F.col("status") == LOADED).select("target_table", "path", F.lit(True).alias("loaded")).distinct()
+    return failed.join(loaded, ["target_table", "path"], "left").groupBy("target_table", "cause").agg(
+        F.sum("n").alias("failures"), F.count("*").alias("paths"), F.count_if(F.col("loaded").isNull()).alias("still_waiting"),
+        F.min("first").alias("first_at"), F.max("last").alias("last_at"))
+
+
 def file_load_latency(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Seconds from a path's first arrival to its first successful load, per table and day."""
     first_load = ledger.where(F.col("status") == LOADED).groupBy("path", "target_table").agg(
@@ -191,3 +206,13 @@ SELECT f.file_id, f.path, regexp_replace(f.path, '^s3[an]://', 's3://') AS canon
        coalesce(c.loaded_tables, []::VARCHAR[]) AS loaded_tables
 FROM feed_files f LEFT JOIN c ON c.canonical_path = regexp_replace(f.path, '^s3[an]://', 's3://')
 """
+
+# Failed ledger rows by the first line of their error, digits masked.
+FAILURES_BY_CAUSE_SQL = """
+SELECT l.target_table, regexp_replace(trim(split_part(l.error, chr(10), 1), ' ' || chr(9) || chr(13)), '[0-9]+', '#', 'g') AS cause,
+       count(*) AS failures, count(DISTINCT l.path) AS paths,
+       count(DISTINCT l.path) FILTER (NOT EXISTS (
+         SELECT 1 FROM load_ledger o WHERE o.path = l.path AND o.target_table = l.target_table AND o.status = 'loaded')) AS still_waiting,
+       min(l.at) AS first_at, max(l.at) AS last_at
+FROM load_ledger l WHERE l.status = 'failed' GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedload.functions.time import utc_date
@@ -65,6 +65,20 @@ def feed_freshness(files: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def landing_gaps(files: DataFrame, routes: DataFrame) -> DataFrame:
+    """Longest runs of hours without a file, between the first and last folder hour of each route.
+
+    The hour comes from the path, so a file that lands late still fills it.
+    """
+    hours = route_files(files.select("path"), routes, ["route_id", "dir", "target_table"]).select(
+        "route_id", "target_table", folder_hour(F.col("path")).alias("hour")).where("hour is not null").distinct()
+    following = F.lead("hour").over(Window.partitionBy("route_id", "target_table").orderBy("hour"))
+    missing = F.floor((F.unix_seconds("following") - F.unix_seconds("hour")) / 3600) - 1
+    return hours.withColumn("following", following).select(
+        "route_id", "target_table", F.timestamp_seconds(F.unix_seconds("hour") + 3600).alias("gap_start"), missing.cast("long").alias("hours"),
+    ).where("hours > 0")
+
+
 def file_size_quantiles(files: DataFrame, routes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p25, p50, p75 and p99 of file sizes per target table.
 
@@ -121,3 +135,19 @@ SELECT r.route_id, r.target_table, count(m.file_id) AS files, max(m.arrived_at)
 FROM feed_routes r LEFT JOIN m USING (route_id)
 GROUP BY r.route_id, r.target_table
 """
+
+# Every hour between a route's first and last folder hour, less those with a file; runs of the rest are gaps.
+LANDING_GAPS_SQL = """
+WITH parts AS (
+  SELECT r.route_id, r.target_table, regexp_extract(f.path, '/(\\d{4}/\\d{2}/\\d{2}/\\d{2})/', 1) AS p
+  FROM feed_files f JOIN feed_routes r ON strpos(f.path, r.dir) > 0
+), seen AS (
+  SELECT DISTINCT route_id, target_table, try_strptime(p, '%Y/%m/%d/%H') AS h FROM parts WHERE try_strptime(p, '%Y/%m/%d/%H') IS NOT NULL
+), every AS (
+  SELECT route_id, target_table, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM seen GROUP BY route_id, target_table
+), missing AS (
+  SELECT *, h - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY route_id, target_table ORDER BY h) AS run
+  FROM every ANTI JOIN seen USING (route_id, target_table, h)
+)
+SELECT route_id, target_table, min(h) AT TIME ZONE 'UTC' AS gap_start, count(*) AS hours FROM missing GROUP BY route_id, target_table, run
+"""

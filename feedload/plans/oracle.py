@@ -4,7 +4,7 @@ The statements live beside the code of each query; this module only
 collects them for comparison runs (DuckDB over the same tables).
 """
 
-from feedload.plans import ledger, monitor, reports
+from feedload.plans import engagement, ledger, monitor, reports
 from feedload.sources import routing
 from feedload.streaming import feeds as streaming
 
@@ -13,6 +13,9 @@ ORACLE_SQL = {
     "volume_by_route_day": monitor.VOLUME_BY_ROUTE_DAY_SQL,
     "list_unrouted_files": monitor.LIST_UNROUTED_FILES_SQL,
     "feed_freshness": monitor.FEED_FRESHNESS_SQL,
+    "landing_gaps": monitor.LANDING_GAPS_SQL,
+    "failures_by_cause": ledger.FAILURES_BY_CAUSE_SQL,
+    "mail_suppression_list": engagement.MAIL_SUPPRESSION_LIST_SQL,
     "pending_replays": ledger.PENDING_REPLAYS_SQL,
     "stuck_loads": ledger.STUCK_LOADS_SQL,
     "ledger_current_status": ledger.LEDGER_CURRENT_STATUS_SQL,
