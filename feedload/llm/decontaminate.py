@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedload.llm.rows import row_columns, whole_row
+
 WINDOW = 13
 GRAM = 4
 #: Benchmarks of more distinct windows than this are joined by a shuffle instead of a broadcast.
@@ -78,7 +80,7 @@ def contamination(
 
     A word is hit if it lies in any occurrence of a benchmark window. Rows
     that share an id are each judged by their own text; null and empty texts
-    have no words. Whatever other columns ``docs`` has are kept.
+    have no words. Whatever other columns ``docs`` has are kept, but for one that has the new name already.
     """
     windows = benchmark_windows(benchmark, item_col, item_text_col)
     # A bounded set: the sizes below WINDOW that items have.
@@ -99,7 +101,7 @@ def contamination(
         .join(by_key, "key").groupBy("id").agg(F.flatten(F.collect_set("windows")).alias("windows"))
     )
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
+    rows = docs.select(whole_row(docs), F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
     rows = rows.join(found, F.col("own_id").eqNullSafe(F.col("id")), "left")
     rows = rows.withColumn("words", F.when(F.col("windows").isNotNull(), words(F.col("text"))))
 
@@ -114,7 +116,7 @@ def contamination(
     hit = F.size(F.array_distinct(F.flatten(F.transform("hits", lambda w: F.sequence(w.at, w.at + w.size - 1)))))
     items = _once(F.array_distinct("hits.text"), lambda texts: F.flatten(
         F.transform(F.filter("windows", lambda w: F.array_contains(texts, w.text)), lambda w: w["items"])))
-    return rows.select("row.*", F.struct(
+    return rows.select(*row_columns(docs, without="contamination"), F.struct(
         F.size(_parts(F.col("text"))).alias("n_words"), F.coalesce(hit, F.lit(0)).alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(items)), F.array().cast("array<string>")).alias("items"),
     ).alias("contamination"))
@@ -127,5 +129,5 @@ def is_contaminated(found: Column, least_share: int = 20) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` that are not contaminated by the benchmark, with all their columns."""
-    found = contamination(docs.select(F.struct(*docs.columns).alias("row"), id_col, text_col), benchmark, id_col, text_col)
+    found = contamination(docs.select(whole_row(docs), F.col(id_col).alias("id"), F.col(text_col).alias("text")), benchmark, "id", "text")
     return found.where(~is_contaminated(F.col("contamination"))).select("row.*")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedload.llm.components import components
+from feedload.llm.rows import whole_row
 from feedload.session import stage
 
 SHINGLE_WORDS = 3
@@ -161,28 +162,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint 0 and are linked like any others. Null ids are never chosen
     as component_id unless the group has no other.
     """
+    return _groups(docs, id_col, text_col, shingle_words).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """(value, id, root, component_id) for every row: its fingerprint and id, and the fingerprint and least id of its group."""
     prints = stage(docs.select(F.col(id_col).alias("id"), fingerprint(docs[text_col], shingle_words).alias("value")))
     firsts = prints.groupBy("value").agg(F.min("id").alias("first"))
     groups = components(close_links(firsts.select("value")))
     rooted = firsts.join(groups, F.col("value") == F.col("node"), "left").select("value", "first", F.coalesce("component", "value").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("value", "component_id")
-    return prints.join(named, "value").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    named = rooted.join(least, "root").select("value", "root", "component_id")
+    return prints.join(named, "value")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of every group of near-duplicates, with all its columns: the row whose id is the group's least.
 
-    Rows that repeat that id are reduced to the one with the least text. Rows
-    without an id cannot be told apart and are all kept.
+    Rows of one group that repeat that id are reduced to the one with the least
+    text; rows that share an id but not a group are judged apart. Rows without
+    an id cannot be told apart and are all kept.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    kept = docs.join(kept, docs[id_col] == F.col("_kept_id"), "left_semi")
-    repeated = kept.groupBy(id_col).agg(F.count("*").alias("n")).where("n > 1").select(id_col)
-    once = kept.join(repeated, id_col, "left_anti").select(docs.columns)
-    again = kept.join(repeated, id_col, "left_semi").select(F.struct(F.col(text_col), F.struct(*docs.columns)).alias("row"), id_col)
-    again = again.groupBy(id_col).agg(F.min("row").alias("row")).select("row.col2.*")
-    return once.unionByName(again).unionByName(docs.where(F.col(id_col).isNull()))
+    found = stage(_groups(docs, id_col, text_col, shingle_words))
+    chosen = F.col("id") == F.col("component_id")
+    ids = found.groupBy("id").agg(F.count("*").alias("rows"), F.max(chosen).alias("chosen")).where("chosen")
+    rows = docs.select(whole_row(docs), F.col(id_col).alias("id"))
+    once = rows.join(ids.where("rows = 1"), "id", "left_semi")
+    again = rows.join(ids.where("rows > 1"), "id", "left_semi")
+    again = again.withColumn("value", fingerprint(F.col("row")[text_col], shingle_words))
+    again = again.join(found.where(chosen).select("id", "value", "root").distinct(), ["id", "value"])
+    again = again.groupBy("id", "root").agg(F.min(F.struct(F.col("row")[text_col].alias("text"), "row")).alias("least"))
+    return once.select("row.*").unionByName(again.select("least.row.*")).unionByName(docs.where(F.col(id_col).isNull()))

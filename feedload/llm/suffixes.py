@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedload.llm.batches import packed_bytes, utf8_chunks
+from feedload.llm.rows import row_columns, whole_row
 from feedload.session import stage
 
 LENGTH = 100
@@ -94,9 +95,13 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, gram, row, first, last = at[use], gram[use], row[use], first[use], last[use]
             raw, digest = data.tobytes(), xxhash.xxh3_64_intdigest
             around = np.array([digest(raw[a:b], b - p) for a, b, p in zip(first.tolist(), last.tolist(), at.tolist())], np.uint64)
-            order = np.lexsort((at, tags[row], ids[row], around))
+            place = np.stack([ids[row], tags[row], at - ends[row]])
+            order = np.lexsort((*place[::-1], around))
+            heads = np.flatnonzero(np.r_[True, around[order[1:]] != around[order[:-1]]][: len(at)])
+            first = np.repeat(order[heads], np.diff(np.r_[heads, len(at)]))
             known = np.zeros(len(at), bool)
-            known[order[1:]] = around[order[1:]] == around[order[:-1]]
+            # A repeated row has the same places; it does not repeat itself.
+            known[order] = (place[:, order] != place[:, first]).any(0)
             # Settled rows need no meeting with others; a key of their own spreads them.
             gram = np.where(known, around + at.astype(np.uint64), gram)
             yield pa.record_batch(
@@ -213,11 +218,13 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     """
     by_gram = Window.partitionBy("gram")
     rows = docs.mapInArrow(_anchor_rows, "gram long, around long, id long, tag long, at int, known boolean")
-    rows = rows.withColumns({
-        "before": F.lag("around").over(by_gram.orderBy("around", "id", "tag", "at")),
+    in_order, place = by_gram.orderBy("around", "id", "tag", "at"), F.struct("id", "tag", "at")
+    begins = F.when(~F.col("around").eqNullSafe(F.lag("around").over(in_order)), place)
+    rows = rows.withColumn("begins", begins).withColumns({
+        "first": F.last("begins", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         "least": F.min("around").over(by_gram), "most": F.max("around").over(by_gram),
     })
-    settled = F.col("known") | F.col("around").eqNullSafe(F.col("before"))
+    settled = F.col("known") | (F.col("first") != place)
     shards = F.ceil(F.count_if(~settled).over(by_gram) / SHARD_ROWS)
     shard = F.when(shards > 1, F.pmod(F.xxhash64("id", "tag", "at"), shards) + 1).otherwise(0).cast("int")
     return rows.where(settled | (F.col("least") != F.col("most"))).withColumn("shard", shard).groupBy("id", "tag").agg(
@@ -233,9 +240,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with a smaller id, or further ahead in the same text. Ids are whole
     numbers; rows without one come first. Rows that share an id are ordered by
     a checksum of their text; rows equal in both count as one text and get the
-    same spans. Null and short texts have no spans.
+    same spans. Null and short texts have no spans. A column that has the new name already is replaced.
     """
-    return _with_repeats(docs, id_col, text_col).select("row.*", "repeats")
+    return _with_repeats(docs, id_col, text_col).select(*row_columns(docs, without="repeats"), "repeats")
 
 
 def _with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -259,7 +266,7 @@ def _with_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     edges = edges.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = whole.unionByName(edges).groupBy(F.col("id").alias("of"), F.col("tag").alias("of_tag")).agg(
         F.flatten(F.collect_list("spans")).alias("spans"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), *key, F.octet_length(text).alias("size")).join(spans, same, "left")
+    rows = docs.select(whole_row(docs), *key, F.octet_length(text).alias("size")).join(spans, same, "left")
     return rows.select("row", _joined("spans", "size").alias("repeats"))
 
 

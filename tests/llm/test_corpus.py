@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedload.llm import batches, chat, class_lm, components, decontaminate, html_text, phrases, pieces, quality, simhash, suffixes, toxicity
 
@@ -365,3 +366,23 @@ def test_empty_tables(spark, odd_docs):
     assert odd_docs.select(model.score("text").alias("s")).agg(F.min("s"), F.max("s")).first() == (0.5, 0.5)
     assert chat.format_conversations(
         spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_odd_rows_and_names_survive_every_filter(spark):
+    """Made-up rows: an id shared by unrelated texts, no id, and columns named like those that the operators add."""
+    pick = random.Random(4)
+    one, two, three = (" ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
+    docs = spark.createDataFrame([(1, one, 5), (1, two, 6), (1, one, 4), (2, one, 7), (3, three, 8), (None, None, 9)], "doc_id long, text string, `a.b` int")
+    names = "_kept_id repeats contamination row id tag cut left size own_id value root component_id words hits key least".split()
+    docs = docs.select("*", *(F.lit(k).alias(name) for k, name in enumerate(names)))
+    benchmark = spark.createDataFrame([(1, two)], "item_id long, text string")
+    for kept, expected in (
+        (simhash.drop_near_duplicates(docs), {(1, one, 4), (1, two, 6), (3, three, 8), (None, None, 9)}),
+        (decontaminate.drop_contaminated(docs, benchmark), {(1, one, 5), (1, one, 4), (2, one, 7), (3, three, 8), (None, None, 9)}),
+        (suffixes.cut_repeats(docs), {(1, one, 5), (1, two, 6), (1, one, 4), (3, three, 8), (None, None, 9)}),
+    ):
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert {tuple(r)[:3] for r in rows} == expected and {tuple(r)[3:] for r in rows} == {tuple(range(len(names)))}
+    for found, name in ((suffixes.remove_repeats(docs), "repeats"), (decontaminate.contamination(docs, benchmark), "contamination")):
+        assert sorted(found.columns) == sorted(docs.columns) and found.count() == 6 and isinstance(found.schema[name].dataType, (T.ArrayType, T.StructType))
