@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from feedload.session import freed_shuffles
 from feedload.sources.feeds import LINES_TOGETHER, lines_by_file, lines_of, together
 
 
@@ -26,3 +27,11 @@ def test_lines_of_a_very_large_file_are_joined_by_many_tasks(spark, large_tables
     counts = joined.groupBy("file_id", "route", "path").agg(F.count("*"), F.count_distinct("line_id"), F.count_distinct("task")).collect()
     assert {tuple(r)[:5] for r in counts} == {(1, "a", "s3://b/1", n, n), (1, "b", "s3://b/1", n, n), (2, "a", "s3://b/2", 200, 200)}
     assert {r.file_id: r[5] > 1 for r in counts} == {1: True, 2: False}
+
+
+def test_shuffle_files_go_when_a_query_ends(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    with freed_shuffles(spark):
+        assert spark.conf.get(key) == "true"
+    assert spark.conf.get(key) == before
