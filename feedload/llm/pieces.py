@@ -22,8 +22,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 CUT = "\0"
-CACHED_STRINGS = 150_000
-BATCH_BYTES = 2 << 20
+CACHED_STRINGS = 50_000
+BATCH_BYTES = 1 << 19
 
 
 class CharacterMap:
@@ -72,20 +72,23 @@ def _stretches(names: list[str]) -> re.Pattern:
 
 
 class Seen:
-    """What was last found for strings, up to about twice CACHED_STRINGS of them; ``find`` handles the others together."""
+    """What was last found for strings, up to about twice CACHED_STRINGS of them.
 
-    def __init__(self, find: Callable[[list[str]], Iterable[bytes]]):
-        self.find, self.known, self.older = find, {}, {}
+    It doesn't refer to its owner, so both are freed as soon as a task ends.
+    """
+
+    def __init__(self):
+        self.known, self.older = {}, {}
 
-    def look_up(self, strings: set[str]) -> dict[str, bytes]:
-        """A mapping that holds all of ``strings``."""
+    def look_up(self, strings: set[str], find: Callable[[list[str]], Iterable[bytes]]) -> dict[str, bytes]:
+        """A mapping that holds all of ``strings``; ``find`` handles those not seen lately together."""
         if len(self.known) > CACHED_STRINGS:
             self.known, self.older = {}, self.known
         new = strings.difference(self.known)
         seen = new.intersection(self.older)
         self.known.update(zip(seen, map(self.older.__getitem__, seen)))
         new = list(new - seen)
-        self.known.update(zip(new, self.find(new)))
+        self.known.update(zip(new, find(new)))
         return self.known
 
 
@@ -113,7 +116,7 @@ class PieceCodec:
         spec.Clear()
         spec.name, spec.add_dummy_prefix, spec.remove_extra_whitespaces = "identity", False, False
         self.plain = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.stretches, self.words = Seen(self._encode_stretches), Seen(self._encode_words)
+        self.stretches, self.words = Seen(), Seen()
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text and, for each of its bytes and its end, the byte offset in ``text`` it comes from."""
@@ -155,7 +158,7 @@ class PieceCodec:
         """
         normal = [self.normalise(text) for text in texts]
         words = [self._words(text) for text, _ in normal]
-        known, found = self.words.look_up(set().union(*words)), []
+        known, found = self.words.look_up(set().union(*words), self._encode_words), []
         for own, (_, origin) in zip(words, normal):
             ids = np.frombuffer(b"".join([known[w] for w in own]), np.int32)
             found.append((ids, origin[np.minimum(np.cumsum(self.sizes[ids]), len(origin) - 1)]))
@@ -167,7 +170,7 @@ class PieceCodec:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         parts = [self.stretch.findall(word) for word in words]
-        known = self.stretches.look_up(set().union(*parts))
+        known = self.stretches.look_up(set().union(*parts), self._encode_stretches)
         return [b"".join([known[p] for p in own]) for own in parts]
 
     def _encode_stretches(self, stretches: list[str]) -> list[bytes]:

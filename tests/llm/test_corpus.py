@@ -1,9 +1,11 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small rows made up here."""
 
+import gc
 import math
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -213,6 +215,18 @@ def test_pieces_equal_the_library(spark, odd_docs):
     assert b"".join("Añb  cd".encode()[a:b] for a, b in zip(starts, ends)).decode() == "Añb  cd"
 
 
+def test_piece_codec_is_freed_with_its_task():
+    codec = pieces.PieceCodec(open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read())
+    codec.encode(["some words"])
+    gone = weakref.ref(codec)
+    gc.disable()
+    try:
+        del codec
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
 def test_equal_passages_share_phrases(spark):
     body = prose(600, 11)
     rows = [(1, body, body), (2, body, "shift " + body), (3, body, prose(600, 12)), (4, "", None), (5, "a" * 3000, "a" * 3000)]
